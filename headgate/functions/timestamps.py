@@ -75,6 +75,6 @@ def parse_plain_time(text: Column) -> Column:
 def parse_zoned_time(text: Column) -> Column:
     """Read `YYYY-MM-DDTHH:MM:SS[.ffffff]` with `Z` or an offset, as UTC; null for anything else."""
     offset = F.concat(F.right(text, F.lit(6)), F.lit(":00")).try_cast("interval hour to second")
-    # The cast to timestamp_ntz keeps the wall-clock time and ignores the zone.
-    wall_clock = text.try_cast("timestamp_ntz")
-    return F.when(text.rlike(_ZONED_TIME), F.when(text.endswith("Z"), wall_clock).otherwise(wall_clock - offset))
+    local_time = F.left(text, F.length(text) - 6).try_cast("timestamp_ntz")
+    in_utc = F.when(text.endswith("Z"), text.try_cast("timestamp_ntz")).otherwise(local_time - offset)
+    return F.when(text.rlike(_ZONED_TIME), in_utc)

@@ -38,7 +38,7 @@ from headgate.plans.customers.validation import (
     hourly_validation,
 )
 from headgate.plans.features.incremental import user_features_incremental
-from headgate.plans.features.monitoring import feature_drift, feature_freshness_check
+from headgate.plans.features.monitoring import feature_drift, feature_freshness_check, feature_quantiles_approx
 from headgate.plans.features.over_time import (
     user_features_at_purchase,
     user_features_backfill,
@@ -100,6 +100,7 @@ JOBS = (
     user_features_incremental,
     feature_freshness_check,
     feature_drift,
+    feature_quantiles_approx,
     user_features_backfill,
     user_features_recent,
     user_features_at_purchase,

@@ -90,8 +90,7 @@ def evaluate_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def _verdict(rule: Rule, observed: Column) -> Column:
     passed = F.coalesce(observed >= rule.threshold if rule.is_minimum else observed <= rule.threshold, F.lit(False))
-    expected = f"{'at least' if rule.is_minimum else 'at most'} {rule.threshold}"
-    message = F.format_string("%s is %s but should be %s", F.lit(rule.name), observed, F.lit(expected))
+    message = f"{rule.name} should be {'at least' if rule.is_minimum else 'at most'} {rule.threshold}"
     return F.struct(
         F.lit(rule.name).alias("rule"),
         observed.alias("observed"),

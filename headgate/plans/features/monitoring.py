@@ -1,5 +1,6 @@
 """Deciding whether features may be trained on, and whether they have moved enough to retrain."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -7,9 +8,10 @@ from pyspark.sql import functions as F
 
 from headgate.functions.timestamps import DAY, WEEK
 from headgate.operators.feature_checks import population_stability, readiness
-from headgate.operators.features import build_features
+from headgate.operators.features import COUNT_FEATURES, build_features
 from headgate.operators.frames import union_all
 from headgate.operators.quality import CheckFailed
+from headgate.operators.sketches import quantile_estimates
 from headgate.plans.defaults import RUN_TIME
 from headgate.plans.features.table import FEATURE_TABLE
 from headgate.sources.tables import read_all_events, read_table
@@ -60,6 +62,13 @@ def feature_drift(
     return population_stability(read_table(spark, source, "clickstream_raw"), run_time, span, max_psi)
 
 
+def feature_quantiles_approx(
+    spark: SparkSession, source: str, *, percentiles: Sequence[int] = (1, 25, 50, 75, 95, 99)
+) -> DataFrame:
+    """Estimate quantiles of each count feature over all users, to spot outliers and choose clipping limits."""
+    return quantile_estimates(build_features(read_table(spark, source, "clickstream_raw")), COUNT_FEATURES, percentiles)
+
+
 def _act_on(warehouse: Warehouse, verdict: Row, *, strict: bool) -> None:
     warehouse.log.report("check_features", table=FEATURE_TABLE, **verdict.asDict())
     if strict and not verdict.ready:

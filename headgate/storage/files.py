@@ -61,6 +61,7 @@ class Journal:
     def __init__(self, spark: SparkSession, location: str):
         self._folder = Folder(spark, location)
         self._known_length = 0
+        self.location = self._folder.uri
 
     def length(self) -> int:
         """The number of the last entry, found by doubling steps rather than by listing a long history."""
