@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
+from threading import current_thread, main_thread
 from unittest.mock import patch
 
 import duckdb
@@ -30,6 +31,10 @@ class Stopped(BaseException):
     """Stands for the death of the process, which no `except Exception` can catch."""
 
 
+class StreamStopped(Exception):
+    """`Stopped` inside a stream's batch. Spark is told of ordinary exceptions only, and would wait for any other."""
+
+
 def arrow_table(rows: Sequence[Sequence], columns: str) -> pa.Table:
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, columns.split(","))])
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
@@ -105,7 +110,7 @@ def run_with_a_stop_after_every_commit(run: Callable[[], DataFrame]) -> tuple[Da
             if "body" not in entry:
                 made.append(f"{journal.location} {entry.get('loads')}")
                 if made.count(made[-1]) > repeated.count(made[-1]):
-                    raise Stopped
+                    raise Stopped if current_thread() is main_thread() else StreamStopped
             return number
 
         try:
