@@ -4,12 +4,12 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headgate.functions.timestamps import WEEK, instant
 from headgate.operators.events import attributable
-from headgate.operators.features import COUNT_FEATURES, build_features, feature_aggregates
+from headgate.operators.features import COUNT_FEATURES, build_features, feature_aggregates, feature_snapshots
 from headgate.operators.frames import named
 
 # A user without any event for this long has churned.
@@ -49,6 +49,19 @@ def labelled_examples(events: DataFrame, cutoff: datetime, horizon: timedelta =
     )
 
 
+def examples_by_cutoff(events: DataFrame, first_cutoff: datetime, cutoffs: int, horizon: timedelta) -> DataFrame:
+    """`labelled_examples` for several cutoffs, one `horizon` apart, without reading the events again for each.
+
+    A user has churned if the next snapshot counts no further event.
+    """
+    events_by_next = F.lead("total_events").over(Window.partitionBy("user_id").orderBy("as_of"))
+    return (
+        feature_snapshots(attributable(events), first_cutoff, cutoffs + 1, horizon)
+        .withColumn("label", (events_by_next == F.col("total_events")).cast("int"))
+        .where(F.col("label").isNotNull())
+    )
+
+
 def user_fold(folds: int) -> Column:
     """A number below `folds` that depends on the user id alone, so splits are the same in every run."""
     return F.crc32(F.col("user_id").cast("binary")) % folds

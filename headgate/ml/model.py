@@ -16,6 +16,11 @@ from headgate.ml.examples import INPUTS, LabelCounts
 
 PENALTY = 0.01
 
+# Scores have settled to six digits at the first tolerance. The weights of correlated inputs still move after that,
+# so a fit whose weights are reported goes on until rounding stops it, which takes about twice the passes.
+SCORE_TOLERANCE = 1e-7
+WEIGHT_TOLERANCE = 1e-12
+
 # A fit is a chain of short Spark jobs, so a few independent fits run side by side.
 PARALLEL_FITS = 6
 
@@ -56,7 +61,7 @@ class ChurnModel:
         )
 
 
-def train(examples: DataFrame, penalty: float = PENALTY) -> ChurnModel:
+def train(examples: DataFrame, penalty: float = PENALTY, tolerance: float = SCORE_TOLERANCE) -> ChurnModel:
     """Minimize mean log loss plus `penalty / 2` times the squared weights, to convergence.
 
     `examples` are read several times, so they should be stored rather than derived from events.
@@ -73,7 +78,7 @@ def train(examples: DataFrame, penalty: float = PENALTY) -> ChurnModel:
             probabilityCol="probabilities",
             # Spark standardizes by the sample deviation; this factor turns that into the population deviation.
             regParam=penalty * (counts.users - 1) / counts.users,
-            tol=1e-12,
+            tol=tolerance,
             maxIter=300,
         ),
     ]

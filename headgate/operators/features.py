@@ -6,7 +6,7 @@ many tasks and no set of pages is ever held in memory.
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,22 +75,22 @@ def merge_features(parts: Sequence[DataFrame], *by: str) -> DataFrame:
     return union_all(parts).groupBy("user_id", *by).agg(*[merge(name).alias(name) for name, merge in MERGE.items()])
 
 
-def daily_snapshots(events: DataFrame, first_run: datetime, days: int) -> DataFrame:
-    """The features of every user seen so far, as of each of `days` daily runs.
+def feature_snapshots(events: DataFrame, first_run: datetime, runs: int, step: timedelta = DAY) -> DataFrame:
+    """The features of every user seen so far, as of each of `runs` runs that lie `step` apart.
 
-    An event is counted once, in the first run that sees it. The snapshots are running totals over at most `days`
-    rows per user, and a row is repeated for the idle days that follow it.
+    An event is counted once, in the first run that sees it. The snapshots are running totals over at most `runs`
+    rows per user, and a row is repeated for the runs after it that find nothing new.
     """
-    first, end = instant(first_run), instant(first_run + days * DAY)
-    seen = events.where(F.col("event_timestamp") <= end - F.lit(DAY))
-    per_run = _increments_at(seen, F.greatest(ceil_to(F.col("event_timestamp"), DAY, first_run), first))
+    first, end = instant(first_run), instant(first_run + runs * step)
+    seen = events.where(F.col("event_timestamp") <= end - F.lit(step))
+    per_run = _increments_at(seen, F.greatest(ceil_to(F.col("event_timestamp"), step, first_run), first))
     in_order = Window.partitionBy("user_id").orderBy("moment")
-    days_valid = elapsed(F.col("moment"), F.coalesce(F.lead("moment").over(in_order), end), DAY).cast("int")
+    runs_valid = elapsed(F.col("moment"), F.coalesce(F.lead("moment").over(in_order), end), step).cast("int")
     totals = {name: merge(name).over(in_order) for name, merge in MERGE.items()}
     return (
-        per_run.withColumns({**totals, "days_valid": days_valid})
-        .withColumn("day", F.explode(F.sequence(F.lit(0), F.col("days_valid") - 1)))
-        .select((F.col("moment") + F.lit(DAY) * F.col("day")).alias("as_of"), "user_id", *FEATURES)
+        per_run.withColumns({**totals, "runs_valid": runs_valid})
+        .withColumn("run", F.explode(F.sequence(F.lit(0), F.col("runs_valid") - 1)))
+        .select((F.col("moment") + F.lit(step) * F.col("run")).alias("as_of"), "user_id", *FEATURES)
     )
 
 

@@ -34,19 +34,20 @@ def without_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFra
 def greatest_per(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], *extra: Column) -> DataFrame:
     """Per key, the whole row that is greatest by `order` (nulls least), and any `extra` aggregates.
 
-    This is an aggregate rather than a window, so each task sends one row per key into the shuffle.
+    This is an aggregate rather than a window, so each task sends one row per key into the shuffle. The other columns
+    settle ties, so a task that is run again picks the same row.
     """
-    return _pick(F.max_by, rows, key, order, extra)
+    return _pick(F.max, rows, key, order, extra)
 
 
 def least_per(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], *extra: Column) -> DataFrame:
     """Like `greatest_per`, for the least row."""
-    return _pick(F.min_by, rows, key, order, extra)
+    return _pick(F.min, rows, key, order, extra)
 
 
-def nulls_last(*names: str) -> list[Column]:
+def nulls_last(*names: str) -> list[Column | str]:
     """An `order` on these columns in which null is greater than every value."""
-    return [part for name in names for part in (F.col(name).isNull(), F.col(name))]
+    return [part for name in names for part in (F.col(name).isNull(), name)]
 
 
 def changes_between(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -64,13 +65,13 @@ def changes_between(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataF
 
 
 def _pick(
-    choose: Callable[[Column, Column], Column],
+    choose: Callable[[Column], Column],
     rows: DataFrame,
     key: Sequence[str],
     order: Sequence[Column | str],
     extra: Sequence[Column],
 ) -> DataFrame:
-    values = [name for name in rows.columns if name not in key]
-    picked = rows.groupBy(*key).agg(choose(F.struct(*values), F.struct(*order)).alias("_row"), *extra)
+    others = rows.drop(*key, *[name for name in order if isinstance(name, str)]).columns
+    picked = rows.groupBy(*key).agg(choose(F.struct(*order, *others)).alias("_row"), *extra)
     in_order = [name if name in key else f"_row.{name}" for name in rows.columns]
     return picked.select(*in_order, *picked.columns[len(key) + 1 :])

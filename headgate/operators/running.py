@@ -63,15 +63,14 @@ class OrderedRows:
     def with_running(self, measures: Mapping[str, Running]) -> Self:
         """Add or replace one column per measure."""
         group = [*self.key, _CHUNK]
-        results = {
-            name: _COMBINE[measure.aggregate](
-                F.col(_carried(name)), measure.aggregate(measure.value).over(_other_rows(group, self.order, measure))
-            )
+        in_chunk = {
+            name: measure.aggregate(measure.value).over(_other_rows(group, self.order, measure))
             for name, measure in measures.items()
         }
+        totals = {name: _COMBINE[measure.aggregate](name, _carried(name)) for name, measure in measures.items()}
         # One key at most crosses each chunk boundary, so there are no more than two carried rows per chunk.
-        joined = join_on(self.chunks, F.broadcast(self._carried_in(measures)), group, "left")
-        return replace(self, chunks=joined.withColumns(results).drop(*map(_carried, measures)))
+        joined = join_on(self.chunks.withColumns(in_chunk), F.broadcast(self._carried_in(measures)), group, "left")
+        return replace(self, chunks=joined.withColumns(totals).drop(*map(_carried, measures)))
 
     def _carried_in(self, measures: Mapping[str, Running]) -> DataFrame:
         """For keys that span several chunks, what the other chunks add to each of them."""

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from headgate.ml.evaluation import lift_by_decile, out_of_fold_scores, roc_area, single_input_statistics
 from headgate.ml.examples import HORIZON, LabelCounts, labelled_examples, user_fold
-from headgate.ml.model import PENALTY, train, train_each
+from headgate.ml.model import PENALTY, WEIGHT_TOLERANCE, train, train_each
 from headgate.ml.registry import ModelRegistry
 from headgate.operators.frames import literal_frame, union_all
-from headgate.plans.churn.training import stored_examples
+from headgate.plans.churn.training import stored_example_series, stored_examples
 from headgate.plans.defaults import CUTOFF
 from headgate.sources.tables import read_table
 from headgate.storage.warehouse import Warehouse
@@ -26,7 +26,7 @@ def churn_odds_ratios(
 ) -> DataFrame:
     """Report how one standard deviation of each input shifts the odds of churn. No rows unless both labels occur."""
     examples = stored_examples(read_table(spark, source, "clickstream_raw"), cutoff)
-    model = train(examples, penalty)
+    model = train(examples, penalty, WEIGHT_TOLERANCE)
     if not model.trained_on.has_both:
         return literal_frame(spark, [], "term string, odds_ratio double, users bigint")
     return model.odds_ratios(examples)
@@ -78,8 +78,7 @@ def churn_backtest(
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     events = read_table(spark, source, "clickstream_raw")
-    times = [last_cutoff - back * horizon for back in range(cutoffs, -1, -1)]
-    examples = [stored_examples(events, cutoff, horizon) for cutoff in times]
+    times, examples = zip(*stored_example_series(events, last_cutoff, cutoffs + 1, horizon).items(), strict=True)
     models = train_each([(earlier, PENALTY) for earlier in examples[:-1]])
 
     results = []

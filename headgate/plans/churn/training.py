@@ -7,8 +7,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headgate.functions.timestamps import instant
 from headgate.ml.evaluation import log_loss_by_penalty, out_of_fold_scores, roc_area
-from headgate.ml.examples import HORIZON, LabelCounts, labelled_examples, user_fold
+from headgate.ml.examples import HORIZON, LabelCounts, examples_by_cutoff, labelled_examples, user_fold
 from headgate.ml.model import PENALTY, ChurnModel, train, train_each
 from headgate.ml.registry import MODEL_NAME, ModelRegistry
 from headgate.operators.frames import literal_frame
@@ -36,6 +37,15 @@ def stored_examples(events: DataFrame, cutoff: datetime, horizon: timedelta = HO
     return materialize(labelled_examples(events, cutoff, horizon))
 
 
+def stored_example_series(
+    events: DataFrame, last_cutoff: datetime, cutoffs: int, horizon: timedelta
+) -> dict[datetime, DataFrame]:
+    """`stored_examples` of consecutive cutoffs, one `horizon` apart, oldest first."""
+    times = [last_cutoff - back * horizon for back in reversed(range(cutoffs))]
+    examples = materialize(examples_by_cutoff(events, times[0], cutoffs, horizon))
+    return {cutoff: examples.where(F.col("as_of") == instant(cutoff)) for cutoff in times}
+
+
 def retrain(warehouse: Warehouse, events: DataFrame, run_time: datetime, horizon: timedelta = HORIZON) -> Training:
     """If the feature table is ready, train on the latest complete labels and put the new model to use.
 
@@ -152,10 +162,11 @@ def churn_model_promotion(
     in_use = registry.in_use()
     cutoffs = {} if in_use else {"incumbent": test_cutoff - 2 * horizon}
     cutoffs["candidate"] = test_cutoff - horizon
-    trained = train_each([(stored_examples(events, cutoff, horizon), PENALTY) for cutoff in cutoffs.values()])
+    examples = stored_example_series(events, test_cutoff, len(cutoffs) + 1, horizon)
+    trained = train_each([(examples[cutoff], PENALTY) for cutoff in cutoffs.values()])
     models = ({"incumbent": registry.load(in_use)} if in_use else {}) | dict(zip(cutoffs, trained, strict=True))
 
-    test = stored_examples(events, test_cutoff, horizon)
+    test = examples[test_cutoff]
     tested = LabelCounts.of(test)
     areas = {
         role: roc_area(model.score(test), tested) if model.trained_on.has_both else None

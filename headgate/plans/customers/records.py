@@ -1,6 +1,6 @@
 """The current record and the history of every customer, kept up load by load, and the people behind the ids."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headgate.operators.customer_records import (
@@ -21,7 +21,8 @@ from headgate.storage.warehouse import Warehouse
 class CurrentCustomers:
     """One row per customer id, holding its newest record.
 
-    A landing replaces a stored record only if it is newer, so loads may come in any order, overlap or repeat.
+    A landing replaces a stored record only if it is newer, so loads may come in any order, overlap or repeat. Once a
+    raw row is replaced, its fields are kept in the column `base`.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -34,20 +35,21 @@ class CurrentCustomers:
         if self._current.exists():
             return
         self._raw_without_id.replace(_without_id(customers))
-        never_landed = {"landed_at": F.lit(None).cast("timestamp_ntz"), "landing_id": F.lit(None).cast("bigint")}
-        self._current.replace(base_records(customers).withColumns({**never_landed, "base": F.struct(*CUSTOMER_FIELDS)}))
+        records = base_records(customers)
+        types = {"landed_at": "timestamp_ntz", "landing_id": "bigint", "base": records.select(*CUSTOMER_FIELDS).schema}
+        self._current.replace(records.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items()}))
 
     def merge(self, landings: DataFrame) -> None:
         """Upsert one load. Only the customers that it changes are written."""
         self._landings_without_id.upsert(_without_id(landings))
-        stored = self._current.lookup(landings, ["customer_id"]).select("customer_id", *LANDING_ORDER, "base")
+        stored = self._current.lookup(landings, ["customer_id"]).select("customer_id", *LANDING_ORDER, _raw_fields())
         self._current.upsert(newer_records(landings, stored).select(*CUSTOMER_COLUMNS, *LANDING_ORDER, "previous.base"))
 
     def read(self) -> DataFrame:
         """The current records, each with the `action` that leads to it from the customer's raw row."""
         action = (
-            F.when(F.col("base").isNull(), "inserted")
-            .when(F.col("base") == F.struct(*CUSTOMER_FIELDS), "unchanged")
+            F.when(_raw_fields().isNull(), "inserted")
+            .when(_raw_fields() == F.struct(*CUSTOMER_FIELDS), "unchanged")
             .otherwise("updated")
         )
         return self._current.read().select(*CUSTOMER_COLUMNS, "landed_at", action.alias("action"))
@@ -81,25 +83,39 @@ class CustomerHistory:
 
 
 def customer_upsert(
-    spark: SparkSession, source: str, *, warehouse: Warehouse | None = None, loads: int = 3
+    spark: SparkSession,
+    source: str,
+    *,
+    warehouse: Warehouse | None = None,
+    loads: int = 3,
+    after_landing_id: int | None = None,
 ) -> DataFrame:
     """Merge the landings, in several `loads`, into a table of current customers that starts from the raw table.
 
     Rows without an id go to quarantine. Returns one row per customer, marked inserted, updated or unchanged.
+    With `after_landing_id`, the landings up to that id are taken as merged already and are not read.
     """
     current = CurrentCustomers(warehouse or Warehouse.scratch(spark))
     current.start(read_table(spark, source, "customers_raw"))
-    for load in _landing_loads(spark, source, loads):
+    for load in _landing_loads(spark, source, loads, after_landing_id):
         current.merge(load)
     return current.read()
 
 
 def customer_history(
-    spark: SparkSession, source: str, *, warehouse: Warehouse | None = None, loads: int = 2
+    spark: SparkSession,
+    source: str,
+    *,
+    warehouse: Warehouse | None = None,
+    loads: int = 2,
+    after_landing_id: int | None = None,
 ) -> DataFrame:
-    """Merge the landings, in several `loads`, into a history with one row per version of a customer."""
+    """Merge the landings, in several `loads`, into a history with one row per version of a customer.
+
+    With `after_landing_id`, the landings up to that id are taken as merged already and are not read.
+    """
     history = CustomerHistory(warehouse or Warehouse.scratch(spark))
-    for load in _landing_loads(spark, source, loads):
+    for load in _landing_loads(spark, source, loads, after_landing_id):
         history.merge(load)
     return history.read()
 
@@ -110,11 +126,18 @@ def customer_identity_clusters(spark: SparkSession, source: str) -> DataFrame:
     return identity_clusters(union_all(table.select("customer_id", "email") for table in tables))
 
 
-def _landing_loads(spark: SparkSession, source: str, loads: int) -> list[DataFrame]:
+def _landing_loads(spark: SparkSession, source: str, loads: int, after_landing_id: int | None) -> list[DataFrame]:
     """The landings in the order in which the loader committed them, which is not always the order of landing."""
     landings = read_table(spark, source, "customer_landings")
+    if after_landing_id is not None:
+        landings = landings.where(F.col("landing_id") > after_landing_id)
     return [landings.where(in_load) for in_load in slice_filters(landings, "landing_id", loads)]
 
 
+def _raw_fields() -> Column:
+    """The fields of a stored customer's raw row; null for a customer who came by landing."""
+    return F.when(F.col("landing_id").isNull(), F.struct(*CUSTOMER_FIELDS)).otherwise(F.col("base")).alias("base")
+
+
 def _without_id(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("customer_id").isNull()).hint("rebalance")

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headgate.functions.timestamps import DAY, floor_to, instant
@@ -10,6 +10,7 @@ from headgate.operators.features import FEATURE_TABLE_COLUMNS, event_increments,
 from headgate.plans.defaults import RUN_TIME
 from headgate.plans.features.table import FEATURE_TABLE
 from headgate.sources.tables import read_table
+from headgate.storage.files import Journal
 from headgate.storage.tables import Load
 from headgate.storage.warehouse import Warehouse
 
@@ -44,18 +45,37 @@ def user_features_incremental(
 ) -> DataFrame:
     """Refresh the feature table from daily loads of arrivals, with the same result as a full rebuild.
 
-    The raw events are read in the first run only. Arrivals are split into days at 06:00, and a day that was taken
-    in is never read again. While events are still arriving, pass `until` to leave out days that end after it.
+    The raw events are read in the first run only. Arrivals are split into days at 06:00, and only those after the
+    last one taken in are read, so the rest of a day that was incomplete becomes a load of its own. If rows do not
+    become visible in order of arrival, pass `until` to leave out the days that end after it.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     state = FeatureState(warehouse, "daily_feature_state")
     state.apply(read_table(spark, source, "clickstream_raw"), Load("raw"))
 
-    arrivals, arrived_at = read_table(spark, source, "clickstream_arrivals"), F.col("arrived_at")
-    days = arrivals.select(floor_to(arrived_at, DAY, origin=RUN_TIME).alias("start")).distinct()
-    if until:
-        days = days.where(F.col("start") <= instant(until - DAY))
-    for (start,) in sorted(days.collect()):
-        in_day = (arrived_at >= instant(start)) & (arrived_at < instant(start + DAY))
-        state.apply(arrivals.where(in_day), Load(f"arrivals of {start.date()}"))
+    arrivals = read_table(spark, source, "clickstream_arrivals")
+    loads = Journal(spark, f"{warehouse.root}/loads/daily_feature_state")
+    _record_new_loads(loads, arrivals, until)
+    for number in range(max(state.features.last_sequence("arrivals"), 0) + 1, loads.length() + 1):
+        first, last = _bounds(loads, number)
+        state.apply(arrivals.where(F.col("arrived_at").between(first, last)), Load("arrivals", number))
     return warehouse.publish(FEATURE_TABLE, state.features.read())
+
+
+def _record_new_loads(loads: Journal, arrivals: DataFrame, until: datetime | None) -> None:
+    """Fix the bounds of each new load before it is applied, so that a stopped load is retried on the same rows."""
+    if loads.length():
+        _, last = _bounds(loads, loads.length())
+        arrivals = arrivals.where(F.col("arrived_at") > last)
+    if until:
+        arrivals = arrivals.where(F.col("arrived_at") < floor_to(instant(until), DAY, origin=RUN_TIME))
+    days = arrivals.groupBy(floor_to(F.col("arrived_at"), DAY, origin=RUN_TIME).alias("day")).agg(
+        F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last")
+    )
+    for day in sorted(days.collect()):
+        loads.append(day.asDict())
+
+
+def _bounds(loads: Journal, number: int) -> list[Column]:
+    entry = loads.entry(number)
+    return [instant(datetime.fromisoformat(entry[end])) for end in ("first", "last")]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headgate.functions.timestamps import DAY
-from headgate.operators.features import daily_snapshots, features_before_purchases, recent_features
+from headgate.operators.features import feature_snapshots, features_before_purchases, recent_features
 from headgate.operators.sessions import SESSION_GAP, build_sessions, summarize_sessions
 from headgate.plans.defaults import RUN_TIME
 from headgate.sources.tables import read_table
@@ -27,7 +27,7 @@ def user_features_backfill(
     They are stored by run day, and other days keep their snapshots.
     """
     first_run = last_run - (days - 1) * DAY
-    snapshots = daily_snapshots(read_table(spark, source, "clickstream_raw"), first_run, days)
+    snapshots = feature_snapshots(read_table(spark, source, "clickstream_raw"), first_run, days)
     table = (warehouse or Warehouse.scratch(spark)).table("clickstream_feature_snapshots", partition_by="run_day")
     draft = table.stage(snapshots.withColumn("run_day", F.col("as_of").cast("date")))
     table.replace_partitions(draft, [(first_run + day * DAY).date() for day in range(days)])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from headgate.operators.feature_checks import changed_features
 from headgate.operators.features import FEATURES, build_features
 from headgate.operators.frames import literal_frame
+from headgate.operators.keys import join_on
 from headgate.sources.tables import read_all_events, read_table
 from headgate.storage.warehouse import Warehouse
 
@@ -48,8 +49,13 @@ def user_features(spark: SparkSession, source: str, *, table: str = "clickstream
 
 
 def feature_preview(spark: SparkSession, source: str, *, rows: int = PREVIEW_ROWS) -> DataFrame:
-    """Show the feature rows with the least user ids, so that the same ones come each time."""
-    return _first_users(user_features(spark, source), rows)
+    """Show the feature rows with the least user ids, so that the same ones come each time.
+
+    The users are chosen from the id column first, which spares counting the pages of everyone else.
+    """
+    events = read_table(spark, source, "clickstream_raw")
+    users = _first_users(events.select("user_id").distinct(), rows)
+    return _first_users(build_features(join_on(events, users, ["user_id"])), rows)
 
 
 def feature_table_job(

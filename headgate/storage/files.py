@@ -33,6 +33,9 @@ class Folder:
         finally:
             stream.close()
 
+    def create_folder(self, name: str) -> None:
+        self._file_system.mkdirs(self._path(name))
+
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all."""
         pending = f".{uuid4().hex}.pending"

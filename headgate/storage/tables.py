@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from headgate.functions.text import quoted
-from headgate.operators.keys import DELETED, greatest_per, with_keys, without_keys
+from headgate.operators.keys import DELETED, greatest_per, join_on, with_keys, without_keys
 from headgate.storage.files import Folder, Journal
 
 WRITE_ID = "write_id"
@@ -96,7 +96,11 @@ class Table:
         return self._journal.length() > 0
 
     def has(self, load: Load) -> bool:
-        return self.version().loads.get(load.name, -1) >= load.sequence
+        return self.last_sequence(load.name) >= load.sequence
+
+    def last_sequence(self, name: str) -> int:
+        """The sequence number of the last load of this name that the table took in; -1 if there is none."""
+        return self.version().loads.get(name, -1)
 
     def locations(self) -> list[str]:
         """The folders that hold the current version."""
@@ -105,12 +109,15 @@ class Table:
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of a version, by default the current one. Later writes never change this DataFrame."""
         version = self.version(number)
-        return _live_rows(self._scan(version.folders, self._schema(version)), version)
+        return self._live_rows(version.folders, version)
 
     def lookup(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The current rows whose `on` columns, which are part of the key, occur in `wanted`."""
+        """The current rows whose `on` columns, which are part of any key, occur in `wanted`."""
         version = self.version()
-        return _live_rows(with_keys(self._scan(version.folders, self._schema(version)), wanted, on), version)
+        found = with_keys(self._scan(version.folders, self._schema(version)), wanted, on)
+        if version.key and len(version.folders) > 1:
+            found = greatest_per(found, version.key, [WRITE_ID])
+        return _without_deleted(found)
 
     def missing(self, rows: DataFrame, on: Sequence[str], within: Column | None = None) -> DataFrame:
         """Those of `rows` whose `on` columns are not stored yet. `within` prunes where to look for them.
@@ -120,7 +127,7 @@ class Table:
         if not self.exists():
             return rows
         stored = self.read() if within is None else self.read().where(within)
-        return without_keys(rows, with_keys(stored.select(*on), rows, on), on)
+        return join_on(rows, with_keys(stored.select(*on), rows, on), on, "left_anti")
 
     def stage(self, rows: DataFrame) -> Draft:
         """Write `rows` next to the table without making them part of it."""
@@ -196,7 +203,16 @@ class Table:
         writes = Counter(_partition(name) for name in version.folders)
         crowded = [name for name in version.folders if writes[_partition(name)] > MAX_WRITES]
         if crowded:
-            self.replace_partitions(_live_rows(self._scan(crowded, self._schema(version)), version), ())
+            self.replace_partitions(self._live_rows(crowded, version), ())
+
+    def _live_rows(self, folders: Sequence[str], version: Version) -> DataFrame:
+        schema = self._schema(version)
+        if not version.key or len(folders) < 2:
+            return _without_deleted(self._scan(folders, schema))
+        # The first write holds most of the table. It is only filtered, which needs no shuffle while few keys changed.
+        first, later = self._scan(folders[:1], schema), self._scan(folders[1:], schema)
+        changed = greatest_per(later, version.key, [WRITE_ID]) if len(folders) > 2 else later
+        return _without_deleted(without_keys(first, later, version.key).unionByName(changed))
 
     def _schema(self, version: Version) -> StructType:
         if version.schema is not None:
@@ -214,12 +230,8 @@ class Table:
         return reader.option("basePath", self._folder.uri).parquet(*paths).select(*map(quoted, written.names))
 
 
-def _live_rows(written: DataFrame, version: Version) -> DataFrame:
-    if version.key:
-        if len(version.folders) > 1:
-            written = greatest_per(written, version.key, [WRITE_ID])
-        written = written.where(~F.coalesce(DELETED, F.lit(False)))
-    return written.drop(DELETED, WRITE_ID)
+def _without_deleted(written: DataFrame) -> DataFrame:
+    return written.where(~F.coalesce(DELETED, F.lit(False))).drop(DELETED, WRITE_ID)
 
 
 def _stored_schema(rows: DataFrame) -> StructType:

@@ -1,6 +1,7 @@
 """Running a consumer on a live stream, or on a stored table replayed as one."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -24,6 +25,8 @@ class Consumer(ABC):
     """
 
     name: str
+    # The columns of the input that the consumer needs.
+    inputs: Sequence[str]
     output_mode = "append"
 
     def __init__(self, warehouse: Warehouse):
@@ -41,7 +44,7 @@ class Consumer(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Consume from where the last run stopped: every `interval` for good, or else until nothing is left."""
         writer = (
-            self.prepare(stream)
+            self.prepare(stream.select(*self.inputs))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self._folder.uri}/checkpoint")
             .foreachBatch(lambda batch, number: self.apply(batch, Load(self.name, number)))
@@ -65,18 +68,23 @@ class Consumer(ABC):
         The rows are written once, one folder per batch, and the folders are moved into the stream's inbox in turn.
         A consumer replays once: calling this again finishes a replay that was stopped, and otherwise does nothing.
         """
-        inbox = rows.sparkSession.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-        if self._folder.exists("inbox"):
-            self.catch_up(inbox.parquet(f"{self._folder.uri}/inbox"))
-        elif not self._folder.exists("waiting"):
+        if not self._folder.exists("waiting"):
             self._write_batches(rows, order, batches)
-        for batch in self._folder.names("waiting"):
-            self._folder.move(f"waiting/{batch}", f"inbox/{batch}")
-            self.catch_up(inbox.parquet(f"{self._folder.uri}/inbox"))
+        self._folder.create_folder("inbox")
+        reader = rows.sparkSession.readStream.schema(rows.select(*self.inputs).schema)
+        query = self.start(reader.parquet(f"{self._folder.uri}/inbox", recursiveFileLookup=True), "0 seconds")
+        try:
+            query.processAllAvailable()
+            for batch in self._folder.names("waiting"):
+                self._folder.move(f"waiting/{batch}", f"inbox/{batch}")
+                query.processAllAvailable()
+        finally:
+            query.stop()
 
     def _write_batches(self, rows: DataFrame, order: str, batches: int) -> None:
         filters = slice_filters(rows, order, batches)
         batch = F.coalesce(*[F.when(in_batch, f"{number:06d}") for number, in_batch in enumerate(filters)])
         unfinished = f"writing-{uuid4().hex}"
-        rows.withColumn("batch", batch).write.partitionBy("batch").parquet(f"{self._folder.uri}/{unfinished}")
+        numbered = rows.select(*self.inputs, batch.alias("batch"))
+        numbered.write.partitionBy("batch").parquet(f"{self._folder.uri}/{unfinished}")
         self._folder.move(unfinished, "waiting")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from headgate.operators.customer_records import LANDING_ORDER, identified_landings, newer_records
 from headgate.operators.customers import status_report
-from headgate.sources.schemas import CUSTOMER
+from headgate.sources.schemas import CUSTOMER, CUSTOMER_COLUMNS
 from headgate.storage.tables import Load
 from headgate.storage.warehouse import Warehouse
 from headgate.streaming.consumer import REPLAY_BATCHES, Consumer
@@ -18,6 +18,7 @@ class LiveCustomerSummary(Consumer):
     """
 
     name = "customer_summary_live"
+    inputs = (*CUSTOMER_COLUMNS, *LANDING_ORDER)
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)

@@ -3,11 +3,13 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from headgate.functions.timestamps import DAY, instant
 from headgate.ml.examples import known_events
 from headgate.ml.model import ChurnModel
 from headgate.ml.registry import ModelRegistry
+from headgate.operators.features import FEATURE_TABLE_COLUMNS, event_increments, merge_features, page_increments
 from headgate.plans.churn.training import model_in_use
 from headgate.plans.defaults import CUTOFF, RUN_TIME
 from headgate.plans.features.incremental import FeatureState
@@ -22,25 +24,37 @@ _FEATURE_INPUTS = ("user_id", "event_type", "page_url", "event_timestamp")
 
 
 class LiveFeatures(Consumer):
-    """Upserts the exact features of the users in each batch."""
+    """Upserts the exact features of the users in each batch.
+
+    Spark's streaming state holds one row per user and one per (user, page) pair, so a batch touches only its own
+    keys and a busy user's pages are spread over all tasks. A stream cannot count distinct values, but a pair gets
+    through `dropDuplicates` only once, and those first visits can be summed.
+    """
 
     name = "clickstream_features_live"
+    inputs = _FEATURE_INPUTS
+    output_mode = "update"
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.state = FeatureState(warehouse, self.name)
+        self.features = warehouse.table(self.name, key=["user_id"], columns=FEATURE_TABLE_COLUMNS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*_FEATURE_INPUTS)
+        first_visits = stream.where(F.col("page_url").isNotNull()).select("user_id", "page_url").dropDuplicates()
+        return merge_features([event_increments(stream), page_increments(first_visits)])
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        self.state.apply(batch, load)
+        self.features.upsert(batch)
 
 
 class LiveChurnScores(Consumer):
-    """Rescores the users in each batch with a given model, on their features as of `scoring_time`."""
+    """Rescores the users in each batch with a given model, on their features as of `scoring_time`.
+
+    The features are kept in tables rather than in streaming state, which a batch job over the history could not fill.
+    """
 
     name = "churn_scores_live"
+    inputs = _FEATURE_INPUTS
 
     def __init__(self, warehouse: Warehouse, model: ChurnModel, scoring_time: datetime):
         super().__init__(warehouse)
@@ -55,7 +69,7 @@ class LiveChurnScores(Consumer):
         self._state.apply(self.prepare(events), Load("history"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return known_events(stream, self._scoring_time).select(*_FEATURE_INPUTS)
+        return known_events(stream, self._scoring_time)
 
     def apply(self, batch: DataFrame, load: Load) -> None:
         self._state.apply(batch, load)
@@ -70,7 +84,7 @@ def stream_user_features(
     """Keep a feature table current as events stream in. It equals the batch features of the same rows."""
     live = LiveFeatures(warehouse or Warehouse.scratch(spark))
     live.consume_table(source, "clickstream_arrivals", "arrived_at", replay_batches)
-    return live.state.features.read()
+    return live.features.read()
 
 
 def stream_churn_scores(

@@ -23,6 +23,7 @@ class EventIngest(Consumer):
     """
 
     name = "event_ingest"
+    inputs = (*_POSITION, "arrived_at", "payload")
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)

@@ -21,6 +21,7 @@ class HourlyEventCounts(Consumer):
     """Events per hour of event time and type. An event is late if it arrived more than `late_after` after its time."""
 
     name = "hourly_event_counts"
+    inputs = ("event_type", "event_timestamp", "arrived_at")
     output_mode = "update"
 
     def __init__(self, warehouse: Warehouse, late_after: timedelta = HOUR):
@@ -46,6 +47,7 @@ class NullRateMonitor(Consumer):
     """Each source's share of null emails over windows of `window_hours`, one starting at every clock hour."""
 
     name = "null_rate_windows"
+    inputs = ("source_system", "landed_at", "email")
     output_mode = "update"
 
     def __init__(self, warehouse: Warehouse, window_hours: int = 3, max_null_rate: float = MAX_NULL_RATE):

@@ -28,6 +28,7 @@ class LiveSessions(Consumer):
     """Keeps one row per user and session. Only the sessions that a batch changes or replaces are written."""
 
     name = "user_sessions"
+    inputs = ("user_id", "event_type", "event_timestamp")
 
     def __init__(self, warehouse: Warehouse, gap: timedelta = SESSION_GAP):
         super().__init__(warehouse)
@@ -35,7 +36,7 @@ class LiveSessions(Consumer):
         self.sessions = warehouse.table(self.name, key=_SESSION_KEY, columns=SESSION_COLUMNS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return attributable(stream).select("user_id", "event_type", "event_timestamp")
+        return attributable(stream)
 
     def apply(self, batch: DataFrame, load: Load) -> None:
         stored = self.sessions.lookup(batch, ["user_id"])

@@ -42,7 +42,8 @@ def arrow_table(rows: Sequence[Sequence], columns: str) -> pa.Table:
 
 def frame(spark: SparkSession, rows: Sequence[Sequence], columns: str) -> DataFrame:
     """A DataFrame with the columns of an input table, or with columns given as DDL."""
-    return spark.createDataFrame(arrow_table(rows, SCHEMAS.get(columns, columns)))
+    columns = SCHEMAS.get(columns, columns)
+    return spark.createDataFrame(arrow_table(rows, columns), columns)
 
 
 def write_source(folder: Path, **tables: Sequence[Sequence]) -> str:

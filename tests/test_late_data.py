@@ -74,6 +74,21 @@ def test_incremental_features_wait_for_whole_days_and_never_reread(spark, make_s
     assert refresh(START + 2 * DAY, clickstream_arrivals=[*arrivals, second_day]) == [(4, 2, START - 9 * DAY)]
 
 
+def test_incremental_features_take_in_the_rest_of_an_incomplete_day(spark, make_source, warehouse):
+    arrivals = [(*event(START), START), (*event(START, page="/noon"), START + 6 * HOUR)]
+    for arrived in (1, 2, 2):
+        source = make_source(clickstream_arrivals=arrivals[:arrived])
+        features = jobs.user_features_incremental(spark, source, warehouse=warehouse)
+        assert rows_of(features.select("total_events", "unique_pages")) == [(arrived, arrived)]
+
+
+def test_landings_that_were_merged_before_can_be_left_unread(spark, make_source, warehouse):
+    jobs.customer_history(spark, make_source(customer_landings=[landing(0, "new")]), warehouse=warehouse, loads=1)
+    source = make_source(customer_landings=[landing(0, "altered"), landing(1, "active")])
+    history = jobs.customer_history(spark, source, warehouse=warehouse, loads=1, after_landing_id=0)
+    assert rows_of(history.select("version_no", "status")) == [(1, "new"), (2, "active")]
+
+
 def test_the_serving_copy_ends_up_as_the_new_features(spark, awkward_source, warehouse):
     jobs.feature_table_changes(spark, awkward_source, warehouse=warehouse)
     assert_matches_sql(warehouse.read("clickstream_features_serving"), jobs.user_features_incremental, awkward_source)
