@@ -7,11 +7,13 @@ from headgate.plans.churn.assessment import (
     churn_odds_ratios,
     feature_label_statistics,
 )
-from headgate.plans.churn.scoring import churn_batch_scores
+from headgate.plans.churn.scoring import churn_batch_scores, churn_score_followup, churn_score_reasons
 from headgate.plans.churn.training import churn_daily_job, churn_model_promotion, churn_model_tuning, churn_training_set
 from headgate.plans.clickstream.audits import (
     clickstream_profile,
+    event_duplicate_keys,
     event_type_counts,
+    event_type_drift,
     heavy_keys_approx,
     late_event_audit,
     raw_scan_count,
@@ -26,7 +28,12 @@ from headgate.plans.customers.monitoring import (
     source_delivery_gaps,
     source_null_rates,
 )
-from headgate.plans.customers.records import customer_history, customer_identity_clusters, customer_upsert
+from headgate.plans.customers.records import (
+    customer_history,
+    customer_identity_clusters,
+    customer_status_changes,
+    customer_upsert,
+)
 from headgate.plans.customers.report import customer_report_job, customer_summary, hourly_report_backfill
 from headgate.plans.customers.validation import (
     customer_duplicate_keys,
@@ -52,7 +59,13 @@ from headgate.plans.features.table import (
     feature_table_replace,
     user_features,
 )
-from headgate.plans.operations.metrics import latest_run_metrics, run_metrics_collect, run_row_count_changes
+from headgate.plans.operations.metrics import (
+    latest_run_metrics,
+    run_gate_breaches,
+    run_metrics_collect,
+    run_row_count_changes,
+    run_step_health,
+)
 from headgate.plans.operations.profiling import table_fingerprint, table_summary, table_summary_approx
 from headgate.plans.operations.scheduled_run import scheduled_run_resume
 from headgate.plans.operations.seeds import clickstream_seed_job, customers_seed_job
@@ -72,6 +85,7 @@ JOBS = (
     landing_volume_anomalies,
     customer_upsert,
     customer_history,
+    customer_status_changes,
     customer_identity_clusters,
     customer_report_job,
     customer_summary,
@@ -87,6 +101,8 @@ JOBS = (
     raw_scan_count,
     clickstream_profile,
     event_type_counts,
+    event_type_drift,
+    event_duplicate_keys,
     late_event_audit,
     stream_offset_audit,
     heavy_keys_approx,
@@ -117,6 +133,8 @@ JOBS = (
     churn_backtest,
     churn_lift_table,
     churn_batch_scores,
+    churn_score_reasons,
+    churn_score_followup,
     churn_training_set,
     churn_daily_job,
     churn_model_tuning,
@@ -125,6 +143,8 @@ JOBS = (
     run_metrics_collect,
     latest_run_metrics,
     run_row_count_changes,
+    run_step_health,
+    run_gate_breaches,
     table_summary,
     table_summary_approx,
     table_fingerprint,

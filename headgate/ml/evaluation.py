@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from itertools import product
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headgate.ml.examples import INPUTS, LabelCounts, user_fold
@@ -49,12 +49,11 @@ def log_loss_by_penalty(scored: DataFrame) -> DataFrame:
 
 def lift_by_decile(scored: DataFrame, counts: LabelCounts) -> DataFrame:
     """Per tenth of the users by falling risk: churners, mean probability, and churn rate over the overall rate."""
-    decile = F.call_function("div", (F.col("risk_rank") - 1) * 10, F.lit(max(counts.users, 1))) + 1
     # Holding the mean inside the decile's range keeps summation error from making it rise between tied deciles.
     mean = F.least(F.greatest(F.avg("probability"), F.min("probability")), F.max("probability"))
     return (
         with_risk_rank(scored.select("user_id", "label", "probability"))
-        .groupBy(decile.cast("int").alias("decile"))
+        .groupBy(_risk_decile(counts.users))
         .agg(
             F.count("*").alias("users"),
             F.lit(counts.churned).cast("bigint").alias("total_churners"),
@@ -65,6 +64,21 @@ def lift_by_decile(scored: DataFrame, counts: LabelCounts) -> DataFrame:
     )
 
 
+def absence_by_decile(ranked: DataFrame, users: int, later_events: DataFrame) -> DataFrame:
+    """Per tenth of the `users` by `risk_rank`: their mean probability, and how many have no later event."""
+    returned = later_events.select("user_id").distinct().withColumn("returned", F.lit(True))
+    return (
+        ranked.join(returned, "user_id", "left")
+        .groupBy(_risk_decile(users))
+        .agg(
+            F.count("*").alias("users"),
+            F.avg("probability").alias("mean_probability"),
+            F.count_if(F.col("returned").isNull()).alias("absent_users"),
+        )
+        .withColumn("absent_share", F.col("absent_users") / F.col("users"))
+    )
+
+
 def single_input_statistics(examples: DataFrame) -> DataFrame:
     """Per model input, its mean in each class and its exact ROC area when used alone as a score.
 
@@ -89,3 +103,8 @@ def single_input_statistics(examples: DataFrame) -> DataFrame:
             F.try_divide(wins, F.sum("churned").cast("double") * F.sum("retained")).alias("auc"),
         )
     )
+
+
+def _risk_decile(users: int) -> Column:
+    tenth = F.call_function("div", (F.col("risk_rank") - 1) * 10, F.lit(max(users, 1)))
+    return (tenth + 1).cast("int").alias("decile")

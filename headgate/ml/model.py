@@ -47,19 +47,43 @@ class ChurnModel:
 
         The term 'intercept' gives the odds of a user who is average in every input.
         """
-        preparation, assembler, regression = self.pipeline.stages
-        weights = dict(zip(assembler.getInputCols(), regression.coefficients.toArray().tolist(), strict=True))
+        weights, intercept = self._weights(), self.pipeline.stages[-1].intercept
         log_odds = [F.stddev_pop(name) * weight for name, weight in weights.items()]
-        log_odds.append(sum((F.avg(name) * weight for name, weight in weights.items()), F.lit(regression.intercept)))
+        log_odds.append(sum((F.avg(name) * weight for name, weight in weights.items()), F.lit(intercept)))
         terms = [*INPUTS, "intercept"]
         ratios = [F.exp(value).alias(term) for term, value in zip(terms, log_odds, strict=True)]
         return (
-            preparation.transform(examples)
+            self._prepared(examples)
             .agg(F.count("*").alias("users"), *ratios)
             .unpivot("users", terms, "term", "odds_ratio")
             .select("term", "odds_ratio", "users")
         )
 
+    def with_reason(self, features: DataFrame) -> DataFrame:
+        """Add the input that raises each user's odds of churn most against the average user, and by what factor.
+
+        Both are null if no input raises them. `features` are read twice, so they should be stored.
+        """
+        factors = [F.struct(F.lit(1.0).alias("odds_factor"), F.lit(None).cast("string").alias("reason"))]
+        prepared = features
+        if self.pipeline is not None:
+            prepared, weights = self._prepared(features), self._weights()
+            means = prepared.agg(*[F.avg(name).alias(name) for name in weights]).first()
+            for term, (name, weight) in zip(INPUTS, weights.items(), strict=True):
+                factor = F.exp((F.col(name) - F.lit(means[name])) * weight)
+                factors.append(F.struct(factor.alias("odds_factor"), F.lit(term).alias("reason")))
+        strongest = F.array_max(F.array(*factors))
+        raising = F.when(strongest["odds_factor"] > 1, strongest)
+        return prepared.select(*features.columns, *[raising[name].alias(name) for name in ("reason", "odds_factor")])
+
+    def _prepared(self, features: DataFrame) -> DataFrame:
+        return self.pipeline.stages[0].transform(features)
+
+    def _weights(self) -> dict[str, float]:
+        """The weight of each prepared input, in the order of `INPUTS`."""
+        _, assembler, regression = self.pipeline.stages
+        return dict(zip(assembler.getInputCols(), regression.coefficients.toArray().tolist(), strict=True))
+
 
 def train(examples: DataFrame, penalty: float = PENALTY, tolerance: float = SCORE_TOLERANCE) -> ChurnModel:
     """Minimize mean log loss plus `penalty / 2` times the squared weights, to convergence.

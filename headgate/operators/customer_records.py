@@ -57,6 +57,22 @@ def record_versions(landings: DataFrame) -> DataFrame:
     )
 
 
+def status_changes(landings: DataFrame) -> DataFrame:
+    """Per pair of different statuses, how often and for how many customers a landing went from one to the other."""
+    statuses = identified_landings(landings).select("customer_id", *LANDING_ORDER, "status")
+    return (
+        OrderedRows.of(statuses, ["customer_id"], LANDING_ORDER)
+        .with_running({"before": Running(F.max, F.struct(*LANDING_ORDER, "status"))})
+        .rows.where(F.col("before").isNotNull() & ~F.col("before.status").eqNullSafe(F.col("status")))
+        .groupBy(F.col("before.status").alias("from_status"), F.col("status").alias("to_status"))
+        .agg(
+            F.count("*").alias("changes"),
+            F.count_distinct("customer_id").alias("customers"),
+            F.max("landed_at").alias("last_changed"),
+        )
+    )
+
+
 def identity_clusters(records: DataFrame) -> DataFrame:
     """Per customer id, the least id and the size of the cluster that shared email addresses link it into.
 

@@ -8,10 +8,7 @@ from pyspark.sql import functions as F
 from headgate.functions.ratios import percent, rate
 from headgate.functions.text import is_blank, names_where
 from headgate.functions.timestamps import instant
-from headgate.operators.keys import join_on
 from headgate.operators.quality import email_counts
-from headgate.sources.schemas import CUSTOMER_COLUMNS, CUSTOMER_FIELDS
-from headgate.storage.scratch import materialize
 
 KNOWN_STATUSES = ("active", "inactive")
 
@@ -69,26 +66,3 @@ def broken_row_rules(run_time: datetime) -> Column:
             "bad_created_at": created_at.isNull() | (created_at > instant(run_time)),
         }
     )
-
-
-def duplicate_ids(customers: DataFrame) -> DataFrame:
-    """The ids that have several rows, with the columns in which those rows disagree.
-
-    The repeated ids are found from the id column alone, so whole rows are compared for those few ids only.
-    """
-    per_id = customers.where(F.col("customer_id").isNotNull()).groupBy("customer_id").count()
-    repeated = materialize(per_id.where(F.col("count") > 1).select("customer_id"))
-    # Wrapped in a struct, null takes part in min and max as a value of its own.
-    differing = {name: F.min(F.struct(name)) != F.max(F.struct(name)) for name in CUSTOMER_FIELDS}
-    return (
-        join_on(customers, repeated, ["customer_id"])
-        .groupBy(*CUSTOMER_COLUMNS)
-        .count()
-        .groupBy("customer_id")
-        .agg(
-            F.sum("count").alias("copies"),
-            F.count("*").alias("variants"),
-            F.when(F.count("*") == 1, "exact").otherwise("conflicting").alias("kind"),
-            names_where(differing).alias("differing_columns"),
-        )
-    )

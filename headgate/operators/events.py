@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from headgate.functions.fingerprints import content_version
 from headgate.functions.timestamps import DAY, HOUR, MINUTE, SECOND, elapsed
-from headgate.operators.keys import least_per, nulls_last
+from headgate.operators.keys import join_on, least_per, nulls_last
 from headgate.operators.quality import Gate
 from headgate.sources.schemas import EVENT_COLUMNS, EVENT_TYPES
+from headgate.storage.scratch import materialize
 
 # Each band of lateness with the longest delay that it holds.
 DELAY_BANDS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
@@ -39,6 +40,39 @@ def count_by_type(events: DataFrame) -> DataFrame:
     return events.groupBy("event_type").agg(F.count("*").alias("cnt")).orderBy(F.desc("cnt"), "event_type")
 
 
+def type_share_shifts(events: DataFrame, baseline_days: int, max_shift: float) -> DataFrame:
+    """Per event date and type, its share of the day's events and of those of the `baseline_days` before.
+
+    Each daily count is handed on to the days whose baseline it is part of, so a type that has vanished gets a row too.
+    """
+    daily = events.where(F.col("event_timestamp").isNotNull()).groupBy(event_date(), "event_type").count()
+    age, count = F.col("age"), F.col("count")
+    per_type = materialize(
+        daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(baseline_days))))
+        .groupBy(F.date_add("event_date", age).alias("event_date"), "event_type")
+        .agg(
+            F.sum(F.when(age == 0, count).otherwise(0)).alias("event_count"),
+            F.sum(F.when(age > 0, count).otherwise(0)).alias("baseline_count"),
+        )
+    )
+    per_day = per_type.groupBy("event_date").agg(
+        F.sum("event_count").alias("day_total"), F.sum("baseline_count").alias("baseline_total")
+    )
+    shift = F.col("share") - F.col("baseline_share")
+    verdict = F.when(shift.isNull(), "no_baseline").when(shift > max_shift, "rose").when(shift < -max_shift, "fell")
+    return (
+        join_on(per_type, per_day.where(F.col("day_total") > 0), ["event_date"])
+        .select(
+            "event_date",
+            "event_type",
+            "event_count",
+            F.try_divide("event_count", "day_total").alias("share"),
+            F.try_divide("baseline_count", "baseline_total").alias("baseline_share"),
+        )
+        .withColumn("verdict", verdict.otherwise("normal"))
+    )
+
+
 def one_per_event_id(events: DataFrame) -> DataFrame:
     """One row per non-null id: the first to arrive, if that is known, and else the least by content."""
     arrival = ["arrived_at"] if "arrived_at" in events.columns else []

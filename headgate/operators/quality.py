@@ -1,4 +1,4 @@
-"""Quality checks on whole loads: the row count and null rate gate, and declared rules."""
+"""Quality checks on whole loads: the row count and null rate gate, declared rules and repeated keys."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headgate.functions.ratios import percent, rate
-from headgate.functions.text import quoted
+from headgate.functions.text import names_where, quoted
+from headgate.operators.keys import join_on
+from headgate.storage.scratch import materialize
 
 PASSED = "passed"
 FAILED_ROW_COUNT = "failed_row_count"
@@ -88,6 +90,29 @@ def evaluate_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return rows.agg(*observed).select(F.inline(F.array(*verdicts)))
 
 
+def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The non-null keys that have several rows, with the columns in which those rows disagree.
+
+    The keys are found from their column alone, so whole rows are compared for those few keys only.
+    """
+    per_key = rows.where(F.col(key).isNotNull()).groupBy(key).count()
+    repeated = materialize(per_key.where(F.col("count") > 1).select(key))
+    # Wrapped in a struct, null takes part in min and max as a value of its own.
+    differing = {name: F.min(F.struct(name)) != F.max(F.struct(name)) for name in rows.drop(key).columns}
+    return (
+        join_on(rows, repeated, [key])
+        .groupBy(*rows.columns)
+        .count()
+        .groupBy(key)
+        .agg(
+            F.sum("count").alias("copies"),
+            F.count("*").alias("variants"),
+            F.when(F.count("*") == 1, "exact").otherwise("conflicting").alias("kind"),
+            names_where(differing).alias("differing_columns"),
+        )
+    )
+
+
 def _verdict(rule: Rule, observed: Column) -> Column:
     passed = F.coalesce(observed >= rule.threshold if rule.is_minimum else observed <= rule.threshold, F.lit(False))
     message = f"{rule.name} should be {'at least' if rule.is_minimum else 'at most'} {rule.threshold}"

@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headgate.functions.timestamps import instant
-from headgate.ml.evaluation import with_risk_rank
+from headgate.ml.evaluation import absence_by_decile, with_risk_rank
 from headgate.ml.examples import HORIZON, features_as_of
 from headgate.ml.registry import ModelRegistry
 from headgate.plans.churn.training import model_in_use
 from headgate.plans.defaults import RUN_TIME
-from headgate.sources.tables import read_table
+from headgate.sources.tables import read_all_events, read_table
+from headgate.storage.scratch import materialize
 from headgate.storage.warehouse import Warehouse
 
+SCORE_TABLE = "churn_scores"
+
 
 def churn_batch_scores(
     spark: SparkSession, source: str, *, warehouse: Warehouse | None = None, run_time: datetime = RUN_TIME
@@ -29,6 +32,33 @@ def churn_batch_scores(
 
     scored = model.score(features_as_of(events, run_time)).select("user_id", "total_events", "last_seen", "probability")
     provenance = {"model": F.lit(registry.name), "model_version": F.lit(version), "run_time": instant(run_time)}
-    published = warehouse.publish("churn_scores", with_risk_rank(scored).withColumns(provenance))
+    published = warehouse.publish(SCORE_TABLE, with_risk_rank(scored).withColumns(provenance))
     warehouse.log.report("score_users", model=registry.name, version=version, run_time=run_time)
     return published.drop(*provenance)
+
+
+def churn_score_reasons(
+    spark: SparkSession, source: str, *, warehouse: Warehouse | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Give every user's risk of churn with the input that raises it most, so that a message can address the cause."""
+    events = read_table(spark, source, "clickstream_raw")
+    _, model = model_in_use(ModelRegistry(warehouse or Warehouse.scratch(spark)), events, run_time - HORIZON)
+    explained = model.with_reason(materialize(features_as_of(events, run_time)))
+    return model.score(explained).select("user_id", "probability", "reason", "odds_factor")
+
+
+def churn_score_followup(
+    spark: SparkSession, source: str, *, warehouse: Warehouse | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Check the published scores against the events since: per risk decile, how many users are still away.
+
+    A model that has stopped working shows here days before its labels are complete. A warehouse without scores gets
+    those of `run_time` first.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    if not warehouse.table(SCORE_TABLE).exists():
+        churn_batch_scores(spark, source, warehouse=warehouse, run_time=run_time)
+    scores = warehouse.read(SCORE_TABLE)
+    users, scored_at = scores.agg(F.count("*"), F.max("run_time")).first()
+    later_events = read_all_events(spark, source).where(F.col("event_timestamp") > instant(scored_at or run_time))
+    return absence_by_decile(scores, users, later_events)

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headgate.operators.events import arrival_delays, count_by_type, offset_coverage, profile_events
+from headgate.operators.events import arrival_delays, count_by_type, offset_coverage, profile_events, type_share_shifts
+from headgate.operators.quality import repeated_keys
 from headgate.operators.sketches import frequent_values
 from headgate.sources.tables import read_table
 
@@ -25,6 +26,19 @@ def event_type_counts(spark: SparkSession, source: str, *, table: str = "clickst
     return count_by_type(read_table(spark, source, table))
 
 
+def event_type_drift(spark: SparkSession, source: str, *, baseline_days: int = 7, max_shift: float = 0.1) -> DataFrame:
+    """Flag the days on which an event type's share moved by more than `max_shift` against the days before.
+
+    When a site release renames a type, its feature silently falls to zero while every row count stays the same.
+    """
+    return type_share_shifts(read_table(spark, source, "clickstream_raw"), baseline_days, max_shift)
+
+
+def event_duplicate_keys(spark: SparkSession, source: str) -> DataFrame:
+    """Find event ids with several rows. Copies inflate the features; of conflicting rows a merge keeps only one."""
+    return repeated_keys(read_table(spark, source, "clickstream_raw"), "event_id")
+
+
 def late_event_audit(spark: SparkSession, source: str) -> DataFrame:
     """Measure how late events arrive, to choose how long streams wait and how far back refreshes reach."""
     return arrival_delays(read_table(spark, source, "clickstream_arrivals"))

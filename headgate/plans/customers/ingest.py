@@ -13,7 +13,7 @@ from headgate.storage.scratch import cached
 from headgate.storage.warehouse import Warehouse
 
 # What identifies a line across runs. A file that lands again later under the same name is a new file.
-_LINE = ("source_system", "file_name", "landed_at", "line_no")
+_LINE = ("line_id", "source_system", "file_name", "landed_at", "line_no")
 
 
 def ingest_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def ingest_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
         pending = quarantine.missing(landed.missing(pending, _LINE, same_hours), _LINE, same_hours)
 
     with cached(parse_feed_lines(pending)) as parsed:
-        is_loaded, place = F.col("outcome") == LOADED, ("line_id", *_LINE, "landing_hour")
+        is_loaded, place = F.col("outcome") == LOADED, (*_LINE, "landing_hour")
         good = landed.stage(parsed.where(is_loaded).select(*place, *CUSTOMER_COLUMNS))
         bad = quarantine.stage(
             parsed.where(~is_loaded).select(*place, "line_text", F.col("outcome").alias("reason")).hint("rebalance")

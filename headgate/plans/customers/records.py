@@ -10,6 +10,7 @@ from headgate.operators.customer_records import (
     identity_clusters,
     newer_records,
     record_versions,
+    status_changes,
 )
 from headgate.operators.frames import slice_filters, union_all
 from headgate.operators.keys import join_on
@@ -120,6 +121,11 @@ def customer_history(
     return history.read()
 
 
+def customer_status_changes(spark: SparkSession, source: str) -> DataFrame:
+    """Count the moves between statuses, which cancel out in the summary report: who leaves and who comes back."""
+    return status_changes(read_table(spark, source, "customer_landings"))
+
+
 def customer_identity_clusters(spark: SparkSession, source: str) -> DataFrame:
     """Group the customer ids that chains of shared email addresses link, to count people rather than accounts."""
     tables = (read_table(spark, source, name) for name in ("customers_raw", "customer_landings"))

@@ -37,7 +37,7 @@ def publish_report(warehouse: Warehouse) -> DataFrame:
     version = validated.version()
     report = status_report(validated.read(version.number), total=F.lit(version.notes["row_count"]))
     published = warehouse.publish(REPORT, report)
-    warehouse.log.report("report_customers", report=REPORT, status="generated")
+    warehouse.log.report("customer_report", report=REPORT, status="generated")
     return published
 
 
@@ -59,7 +59,7 @@ def customer_report_job(
     verdict = validate_for_report(warehouse, source, table, Gate(min_rows, max_null_rate))
     if verdict.validation == PASSED:
         return publish_report(warehouse)
-    warehouse.log.report("report_customers", report=REPORT, status="blocked")
+    warehouse.log.report("customer_report", report=REPORT, status="blocked", passed=False)
     if strict:
         raise CheckFailed(verdict.message)
     return literal_frame(spark, [], REPORT_COLUMNS)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from headgate.functions.ratios import rate
-from headgate.operators.customers import broken_row_rules, duplicate_ids, profile_customers
+from headgate.operators.customers import broken_row_rules, profile_customers
 from headgate.operators.hours import Period, landing_hour
 from headgate.operators.keys import with_keys, without_keys
 from headgate.operators.quality import (
@@ -21,6 +21,7 @@ from headgate.operators.quality import (
     evaluate_rules,
     max_null_rate_rule,
     min_rows_rule,
+    repeated_keys,
     unique_key_rule,
 )
 from headgate.plans.defaults import RUN_TIME
@@ -36,7 +37,7 @@ GATE_VERDICT = "customer_gate_verdict"
 def decide_gate(warehouse: Warehouse, table: str, counts: DataFrame, gate: Gate) -> Row:
     """Judge a table's one row of counts, and store and record the verdict."""
     verdict = warehouse.publish(GATE_VERDICT, gate.explain(counts)).first()
-    warehouse.log.report("validate_customers", table=table, **verdict.asDict())
+    warehouse.log.report("validate_customers", table=table, passed=verdict.validation == PASSED, **verdict.asDict())
     return verdict
 
 
@@ -160,4 +161,4 @@ def customer_row_quarantine(
 
 def customer_duplicate_keys(spark: SparkSession, source: str) -> DataFrame:
     """Find customer ids with several rows, and tell harmless copies from rows that conflict."""
-    return duplicate_ids(read_table(spark, source, "customers_raw"))
+    return repeated_keys(read_table(spark, source, "customers_raw"), "customer_id")

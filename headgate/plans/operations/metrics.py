@@ -4,10 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from headgate.operators.frames import value_range
 from headgate.operators.metrics import latest_values, row_count_changes
-from headgate.sources.messages import reported_metrics, unreadable_messages
+from headgate.operators.runs import step_health, step_outcomes, steps_after_failure
+from headgate.sources.messages import classify_messages, reported_metrics, unreadable_messages
 from headgate.sources.tables import read_table
 from headgate.storage.warehouse import Warehouse
 
+# The steps of the hourly and the daily run as they name themselves in messages, each after the one it depends on.
+STEP_CHAINS = (
+    ("land_customers", "validate_customers", "customer_report"),
+    ("land_events", "build_features", "train_model"),
+)
+
 
 def collect_metrics(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
     """Append the metrics of new messages to `run_metrics`, quarantine unreadable ones, and return all metrics.
@@ -36,3 +43,14 @@ def latest_run_metrics(spark: SparkSession, source: str) -> DataFrame:
 def run_row_count_changes(spark: SparkSession, source: str, *, min_ratio: float = 0.5) -> DataFrame:
     """Spot runs whose reported row count fell below `min_ratio` of the run before."""
     return row_count_changes(reported_metrics(read_table(spark, source, "run_messages")), min_ratio)
+
+
+def run_step_health(spark: SparkSession, source: str) -> DataFrame:
+    """Show per tenant and step how often runs fail or end without a report, and when one last succeeded."""
+    return step_health(step_outcomes(classify_messages(read_table(spark, source, "run_messages"))))
+
+
+def run_gate_breaches(spark: SparkSession, source: str) -> DataFrame:
+    """List the steps that went ahead after an upstream failure: the reports and models that may rest on bad data."""
+    outcomes = step_outcomes(classify_messages(read_table(spark, source, "run_messages")))
+    return steps_after_failure(outcomes, STEP_CHAINS)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from headgate.functions.csv_records import split_record
 from headgate.functions.json_values import member, parse_object, string_value
 from headgate.functions.timestamps import as_utc, parse_plain_time
+from headgate.operators.keys import join_on
 from headgate.sources.schemas import CUSTOMER_COLUMNS
 from headgate.storage.files import Folder
 from headgate.storage.scratch import materialize
@@ -20,13 +21,13 @@ def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
 
     A file's extension, before any compression suffix, gives its format, and its modification time is its landing
     time. A large file is read in many blocks: lines are counted within each block, and a block's first line
-    number is the sum of the blocks before it.
+    number is the sum of the blocks before it. `line_id` is a hash of a line's place, and so the same in every run.
     """
     prefix = Folder(spark, folder).uri + "/"
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     lines = materialize(
         spark.read.text(folder, recursiveFileLookup=True).select(
-            F.monotonically_increasing_id().alias("line_id"),
+            F.monotonically_increasing_id().alias("position"),
             F.substr(F.regexp_replace(path, r"\A(\w+):///", "$1:/"), F.lit(len(prefix) + 1)).alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             as_utc(F.col("_metadata.file_modification_time")).alias("landed_at"),
@@ -36,16 +37,17 @@ def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
     blocks = (
         lines.groupBy("file_name", "block")
-        .agg(F.count("*").alias("lines"), F.max("line_id").alias("last_id"))
-        .select("file_name", "block", (lines_so_far - F.col("last_id")).alias("id_to_line_no"))
+        .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
+        .select("file_name", "block", (lines_so_far - F.col("last_position")).alias("offset"))
     )
-    return lines.join(blocks, ["file_name", "block"]).select(
-        "line_id",
+    line_no = F.col("position") + F.col("offset")
+    return join_on(lines, blocks, ["file_name", "block"]).select(
+        F.xxhash64("file_name", "landed_at", line_no).alias("line_id"),
         F.substring_index("file_name", "/", 1).alias("source_system"),
         "file_name",
         F.regexp_extract(F.lower("file_name"), r"\.(csv|json)l?(?:\.(?:gz|bz2))?\z", 1).alias("file_format"),
         "landed_at",
-        (F.col("line_id") + F.col("id_to_line_no")).alias("line_no"),
+        line_no.alias("line_no"),
         "line_text",
     )
 

@@ -1,7 +1,7 @@
 """The messages that job runs send: logs, and reports with named metrics.
 
 A report reads `{"kind": "report", "metadata": {...}}`. An entry of its metadata is plain, `"row_count": 9285`,
-or typed, `"row_count": {"raw_value": 9285, "type": "int"}`.
+or typed, `"row_count": {"raw_value": 9285, "type": "int"}`. A log line reads `{"kind": "log", "level": ...}`.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,21 @@ def unreadable_messages(messages: DataFrame) -> DataFrame:
     return messages.where(parse_object(F.col("body")).isNull())
 
 
+def classify_messages(messages: DataFrame) -> DataFrame:
+    """Replace the body by `is_report`, and by `is_failure` for an error log or a report whose `passed` is false."""
+    document = F.col("document")
+    kind, metadata = string_value(member(document, "kind")), member(document, "metadata")
+    passed = F.coalesce(member(member(metadata, "passed"), "raw_value"), member(metadata, "passed"))
+    is_report = (kind == "report") & members(metadata).isNotNull()
+    is_error = (kind == "log") & (string_value(member(document, "level")) == "ERROR")
+    flags = {"is_report": is_report, "is_failure": is_error | (is_report & (F.to_json(passed) == "false"))}
+    return (
+        messages.withColumn("document", parse_object(F.col("body")))
+        .withColumns({name: flag.eqNullSafe(True) for name, flag in flags.items()})
+        .drop("body", "document")
+    )
+
+
 def reported_metrics(messages: DataFrame) -> DataFrame:
     """One typed row per metadata entry of each report. Repeated messages give repeated rows."""
     document, entry, value = F.col("document"), F.col("entry"), F.col("value")

@@ -21,6 +21,7 @@ from headgate.streaming.consumer import REPLAY_BATCHES, Consumer
 SCORING_TIME = RUN_TIME + 3 * DAY
 
 _FEATURE_INPUTS = ("user_id", "event_type", "page_url", "event_timestamp")
+_SALTS = 64
 
 
 class LiveFeatures(Consumer):
@@ -40,7 +41,10 @@ class LiveFeatures(Consumer):
         self.features = warehouse.table(self.name, key=["user_id"], columns=FEATURE_TABLE_COLUMNS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        first_visits = stream.where(F.col("page_url").isNotNull()).select("user_id", "page_url").dropDuplicates()
+        visits = stream.where(F.col("page_url").isNotNull()).select("user_id", "page_url")
+        # A stream drops nothing before the shuffle, so the copies of a hot pair are first thinned out in many tasks.
+        thinned = visits.withColumn("salt", F.spark_partition_id() % _SALTS).dropDuplicates()
+        first_visits = thinned.drop("salt").dropDuplicates()
         return merge_features([event_increments(stream), page_increments(first_visits)])
 
     def apply(self, batch: DataFrame, load: Load) -> None:

@@ -20,7 +20,7 @@ from headgate.sources.tables import read_all_events
 from headgate.storage.warehouse import Warehouse
 from headgate.streaming.features import SCORING_TIME
 from tests.awkward_tables import awkward_tables
-from tests.support import Stopped, query, rows_of, run_with_a_stop_after_every_commit
+from tests.support import Stopped, assert_same_rows, query, rows_of, run_with_a_stop_after_every_commit
 
 
 def examples(source, cutoff=CUTOFF):
@@ -162,6 +162,31 @@ def test_batch_scores_rank_users_and_predict_who_stays_away(spark, sample_source
     assert roc_area(scores.probability, stayed_away) >= roc_area(users.idle_days, stayed_away) - 0.03
 
 
+def test_reasons_name_the_input_that_raises_the_odds_most(spark, awkward_source):
+    training, users = examples(awkward_source), examples(awkward_source, RUN_TIME)
+    weights, score = newton_fit(training, 0.01)
+    logs = np.log1p(users.drop(columns="label"))
+    factors = np.exp((logs - logs.mean()) / np.log1p(training.drop(columns="label")).std(ddof=0) * weights[:-1])
+    raised = factors.max(axis=1) > 1
+
+    result = by_user(jobs.churn_score_reasons(spark, awkward_source))
+    assert list(result.probability) == pytest.approx(score(users), abs=1e-6)
+    assert result.reason.dropna().to_dict() == factors.idxmax(axis=1)[raised].to_dict()
+    assert list(result.odds_factor.dropna()) == pytest.approx(list(factors.max(axis=1)[raised]), rel=1e-4)
+
+
+def test_followup_counts_who_has_stayed_away_since_the_stored_scores(spark, awkward_source, warehouse):
+    scores = by_user(jobs.churn_batch_scores(spark, awkward_source, warehouse=warehouse, run_time=RUN_TIME - DAY))
+    events = "FROM clickstream_raw UNION ALL BY NAME FROM clickstream_arrivals"
+    later = query(awkward_source, f"FROM ({events}) WHERE event_timestamp > '{RUN_TIME - DAY}'").df()
+    deciles = scores.assign(absent=~scores.index.isin(later.user_id)).groupby((scores.risk_rank - 1) * 10 // len(scores))
+    expected = [
+        (tenth + 1, len(users), float(users.probability.mean()), int(users.absent.sum()), float(users.absent.mean()))
+        for tenth, users in deciles
+    ]
+    assert_same_rows(jobs.churn_score_followup(spark, awkward_source, warehouse=warehouse).collect(), expected)
+
+
 def test_backtest_scores_each_cutoff_with_the_model_of_a_week_before(spark, sample_source, warehouse):
     result = by_user(jobs.churn_backtest(spark, sample_source, warehouse=warehouse))
     for cutoff, report in zip((CUTOFF - WEEK, CUTOFF), warehouse.log.reports("backtest"), strict=True):
@@ -236,6 +261,8 @@ def test_with_only_churned_users_the_probability_is_their_mean_label(spark, make
         jobs.churn_model_holdout,
         jobs.churn_model_tuning,
         jobs.churn_odds_ratios,
+        jobs.churn_score_followup,
+        jobs.churn_score_reasons,
         jobs.stream_churn_scores,
     ],
 )

@@ -55,7 +55,7 @@ def test_a_failed_gate_keeps_the_previous_report(spark, make_source, warehouse):
 
     assert customer_report_job(spark, make_source(customers_raw=customers(1000, 51)), warehouse=warehouse).isEmpty()
     assert rows_of(warehouse.read(REPORT)) == published
-    assert [report["status"] for report in warehouse.log.reports("report_customers")] == ["generated", "blocked"]
+    assert [report["status"] for report in warehouse.log.reports("customer_report")] == ["generated", "blocked"]
 
 
 def test_warnings_publish_and_blocking_rules_do_not(spark, make_source, warehouse):
