@@ -36,6 +36,11 @@ def parse_object(text: Column) -> Column:
     return F.when(text.rlike(r"\A\s*\{"), F.transform(F.array(pair), first_of)[0])
 
 
+def may_hold(text: Column, word: str) -> Column:
+    """False only for JSON text in which no string can be this word of letters. Far cheaper than parsing it."""
+    return text.contains(f'"{word}"') | text.contains("\\u")
+
+
 def member(value: Column, name: str) -> Column:
     """The member of an object with exactly this name; null if it is absent or the value is no object."""
     return F.try_variant_get(value, f"$['{name}']", "variant")

@@ -92,7 +92,8 @@ def single_input_statistics(examples: DataFrame) -> DataFrame:
         .groupBy("feature", "value")
         .agg(*[F.count_if(is_member).alias(name) for name, is_member in classes.items()])
     )
-    ranked = OrderedRows.of(per_value, ["feature"], ["value"]).with_running({"below": Running(F.sum, "retained")})
+    by_value = OrderedRows.chunked(per_value, ["feature"], ["value"])
+    ranked = by_value.with_running({"below": Running(F.sum, "retained")})
     wins = F.sum(F.col("churned") * (F.col("below") + F.col("retained") / 2))
     return (
         union_all([ranked.rows, literal_frame(examples.sparkSession, zip(INPUTS), "feature string")])

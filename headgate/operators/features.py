@@ -96,9 +96,10 @@ def feature_snapshots(events: DataFrame, first_run: datetime, runs: int, step: t
 
 def features_before_purchases(events: DataFrame) -> DataFrame:
     """Per user and time of a purchase, the features over the user's strictly earlier events."""
-    per_instant = _increments_at(attributable(events), F.col("event_timestamp"))
+    events = attributable(events)
+    per_instant = _increments_at(events, F.col("event_timestamp")).withColumn("purchased", F.col("purchases") > 0)
     return (
-        OrderedRows.of(per_instant.withColumn("purchased", F.col("purchases") > 0), ["user_id"], ["moment"])
+        OrderedRows.of(per_instant, ["user_id"], ["moment"], origin=events)
         .with_running({name: Running(merge, name) for name, merge in MERGE.items()})
         .rows.where("purchased")
         .select("user_id", F.col("moment").alias("purchase_at"), *FEATURES)

@@ -31,6 +31,17 @@ def without_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFra
     return join_on(rows, keys.select(*on).distinct(), on, "left_anti")
 
 
+def hot_key_filter(rows: DataFrame, key: Sequence[str]) -> Column | None:
+    """A filter for the keys with more rows than an even shuffle partition has; None if there is no such key.
+
+    By that definition fewer keys are hot than there are partitions, which bounds what is collected.
+    """
+    even_share = rows.count() / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key_hash = F.xxhash64(*key)
+    hot = rows.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") > even_share).collect()
+    return key_hash.isin([row.key_hash for row in hot]) if hot else None
+
+
 def greatest_per(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], *extra: Column) -> DataFrame:
     """Per key, the whole row that is greatest by `order` (nulls least), and any `extra` aggregates.
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from headgate.operators.keys import greatest_per
 from headgate.operators.running import OrderedRows, Running
+from headgate.storage.scratch import materialize
 
 _MESSAGE_ORDER = ("recorded_at", "message_id")
 
@@ -22,7 +23,7 @@ def row_count_changes(metrics: DataFrame, min_ratio: float) -> DataFrame:
     counts = metrics.where((F.col("metric") == "row_count") & F.col("value_number").isNotNull()).select(
         *series, "run_id", *_MESSAGE_ORDER, F.col("value_number").alias("row_count")
     )
-    runs = greatest_per(counts, [*series, "run_id"], _MESSAGE_ORDER).drop("message_id")
+    runs = materialize(greatest_per(counts, [*series, "run_id"], _MESSAGE_ORDER).drop("message_id"))
     return (
         OrderedRows.of(runs, series, ["recorded_at", "run_id"])
         .with_running({"before": Running(F.max, F.struct("recorded_at", "run_id", "row_count"))})

@@ -8,7 +8,7 @@ from headgate.functions.fingerprints import comparable, content_version
 from headgate.functions.ratios import rate
 from headgate.functions.timestamps import as_utc, format_with_micros
 from headgate.operators.frames import union_all
-from headgate.operators.sketches import distinct_sketch
+from headgate.operators.sketches import by_merge_group, distinct_sketch
 
 
 def summarize_columns(table: DataFrame) -> DataFrame:
@@ -22,16 +22,20 @@ def summarize_columns(table: DataFrame) -> DataFrame:
 
 def estimate_columns(table: DataFrame) -> DataFrame:
     """Per column: rows, nulls and the estimated number of distinct values, from one pass without a shuffle of rows."""
-    summaries = [
-        F.struct(
-            F.lit(column.name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(comparable(column).isNull()).alias("null_count"),
-            F.hll_sketch_estimate(distinct_sketch(comparable(column))).alias("distinct_estimate"),
+    partials, summaries = [], []
+    for index, column in enumerate(table.schema):
+        value = comparable(column)
+        partials += [F.count_if(value.isNull()).alias(f"nulls_{index}"), distinct_sketch(value).alias(f"seen_{index}")]
+        summaries.append(
+            F.struct(
+                F.lit(column.name).alias("column_name"),
+                F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
+                F.coalesce(F.sum(f"nulls_{index}"), F.lit(0)).alias("null_count"),
+                F.hll_sketch_estimate(F.hll_union_agg(f"seen_{index}")).alias("distinct_estimate"),
+            )
         )
-        for column in table.schema
-    ]
-    return table.agg(F.array(*summaries).alias("columns")).select(F.inline("columns"))
+    per_group = by_merge_group(table).agg(F.count("*").alias("rows"), *partials)
+    return per_group.agg(F.array(*summaries).alias("columns")).select(F.inline("columns"))
 
 
 def fingerprint(table: DataFrame) -> DataFrame:

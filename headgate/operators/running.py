@@ -1,8 +1,8 @@
 """Running aggregates over ordered rows, for groups of any size.
 
-A window sends a whole group to one task. Here the rows are first cut into ordered chunks of even size, so a hot
-key spans many chunks. Windows run inside a chunk, and what the other chunks of the key contribute is carried
-in from one summary row per chunk.
+A window sends a whole group to one task, which is fine for ordinary keys. The rows of hot keys are first cut into
+ordered chunks of even size. Windows then run inside a chunk, and what the other chunks of the key contribute is
+carried in from one summary row per chunk.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,8 +12,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from headgate.operators.frames import named
-from headgate.operators.keys import join_on
+from headgate.operators.frames import named, union_all
+from headgate.operators.keys import hot_key_filter, join_on
 from headgate.storage.scratch import materialize
 
 _CHUNK = "_chunk"
@@ -40,39 +40,68 @@ class Running:
 
 @dataclass(frozen=True)
 class OrderedRows:
-    """Rows in ordered chunks. The `order` columns, all ascending, must tell the rows of a key apart."""
+    """Rows in order per key. The `order` columns, all ascending, must tell the rows of a key apart.
 
-    chunks: DataFrame
+    The `parts` are the rows of ordinary keys, those of hot keys with a chunk number, or both.
+    """
+
+    parts: Sequence[DataFrame]
     key: Sequence[str]
     order: Sequence[str]
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Self:
+    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], origin: DataFrame | None = None) -> Self:
+        """Split the hot keys only. If `rows` are costly to compute, those are looked for in their `origin` instead."""
+        is_hot = hot_key_filter(rows if origin is None else origin, key)
+        if is_hot is None:
+            return cls([rows], key, order)
+        return cls([rows.where(~is_hot), *cls.chunked(rows.where(is_hot), key, order).parts], key, order)
+
+    @classmethod
+    def chunked(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Self:
+        """Split all keys, for rows that have only a few."""
         ranged = rows.repartitionByRange(*key, *order).withColumn(_CHUNK, F.spark_partition_id())
         # Range boundaries differ between evaluations; writing the rows fixes them for all that follows.
-        return cls(materialize(ranged), key, order)
+        return cls([materialize(ranged)], key, order)
 
     @property
     def rows(self) -> DataFrame:
-        return self.chunks.drop(_CHUNK)
+        return union_all(part.drop(_CHUNK) for part in self.parts)
 
     def keep(self, condition: Column, columns: Sequence[str]) -> Self:
-        """These columns of the rows that meet `condition`, ready for another pass without a new sort."""
-        return replace(self, chunks=materialize(self.chunks.where(condition).select(*columns, _CHUNK)))
+        """These columns of the rows that meet `condition`, ready for another pass."""
+
+        def kept(part: DataFrame) -> DataFrame:
+            rows = part.where(condition)
+            return materialize(rows.select(*columns, _CHUNK)) if _CHUNK in part.columns else rows.select(*columns)
+
+        return replace(self, parts=[kept(part) for part in self.parts])
 
     def with_running(self, measures: Mapping[str, Running]) -> Self:
         """Add or replace one column per measure."""
+        parts = [
+            self._across_chunks(part, measures) if _CHUNK in part.columns else self._within(part, self.key, measures)
+            for part in self.parts
+        ]
+        return replace(self, parts=parts)
+
+    def _within(self, rows: DataFrame, group: Sequence[str], measures: Mapping[str, Running]) -> DataFrame:
+        return rows.withColumns(
+            {
+                name: measure.aggregate(measure.value).over(_other_rows(group, self.order, measure))
+                for name, measure in measures.items()
+            }
+        ).fillna(0, [name for name, measure in measures.items() if measure.aggregate is F.sum])
+
+    def _across_chunks(self, chunks: DataFrame, measures: Mapping[str, Running]) -> DataFrame:
         group = [*self.key, _CHUNK]
-        in_chunk = {
-            name: measure.aggregate(measure.value).over(_other_rows(group, self.order, measure))
-            for name, measure in measures.items()
-        }
         totals = {name: _COMBINE[measure.aggregate](name, _carried(name)) for name, measure in measures.items()}
         # One key at most crosses each chunk boundary, so there are no more than two carried rows per chunk.
-        joined = join_on(self.chunks.withColumns(in_chunk), F.broadcast(self._carried_in(measures)), group, "left")
-        return replace(self, chunks=joined.withColumns(totals).drop(*map(_carried, measures)))
+        carried = F.broadcast(self._carried_in(chunks, measures))
+        joined = join_on(self._within(chunks, group, measures), carried, group, "left")
+        return joined.withColumns(totals).drop(*map(_carried, measures))
 
-    def _carried_in(self, measures: Mapping[str, Running]) -> DataFrame:
+    def _carried_in(self, chunks: DataFrame, measures: Mapping[str, Running]) -> DataFrame:
         """For keys that span several chunks, what the other chunks add to each of them."""
         totals = {_carried(name): measure.aggregate(measure.value) for name, measure in measures.items()}
         carried = {
@@ -80,7 +109,7 @@ class OrderedRows:
             for name, measure in measures.items()
         }
         return (
-            self.chunks.groupBy(*self.key, _CHUNK)
+            chunks.groupBy(*self.key, _CHUNK)
             .agg(*named(totals))
             .withColumns({**carried, "_chunks": F.count("*").over(Window.partitionBy(*self.key))})
             .where(F.col("_chunks") > 1)
@@ -90,7 +119,7 @@ class OrderedRows:
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 0 in `order`, without sorting them in one task."""
-    return OrderedRows.of(rows, [], order).with_running({name: Running(F.sum, F.lit(1))}).rows
+    return OrderedRows.chunked(rows, [], order).with_running({name: Running(F.sum, F.lit(1))}).rows
 
 
 def _carried(name: str) -> str:

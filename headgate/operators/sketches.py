@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from headgate.operators.events import attributable, event_date
@@ -13,6 +13,13 @@ HLL_PRECISION = 14
 QUANTILE_ACCURACY = 2_000
 # Values tracked per frequent-items sketch; counts are off by at most 0.09% of the rows.
 TRACKED_VALUES = 3_000
+# Every scan task makes its own sketches, too many for one task to merge. They are merged in this many groups first.
+MERGE_GROUPS = 256
+
+
+def by_merge_group(rows: DataFrame) -> GroupedData:
+    """Rows grouped for a first level of sketches over a whole table."""
+    return rows.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_group")
 
 
 def distinct_sketch(value: Column) -> Column:
@@ -60,21 +67,27 @@ def quantile_estimates(features: DataFrame, names: Sequence[str], percentiles: S
 
 
 def frequent_values(rows: DataFrame, names: Sequence[str], min_share: float) -> DataFrame:
-    """Per named column, every value on more than `min_share` of its non-null rows, and none on under half that."""
-    tracked = max(TRACKED_VALUES, int(30 / min_share))
-    # Fewer than 2 / min_share values can qualify, and null may take one more place.
-    places = F.lit(int(2 / min_share) + 1)
+    """Per named column, every value on more than `min_share` of its non-null rows, and none on under half that.
+
+    Each merge group lists its most frequent values, and the lists are added up. The window sees only those lists.
+    """
+    tracked = F.lit(max(TRACKED_VALUES, int(30 / min_share)))
     summaries = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.count(name).alias("counted_rows"),
-            F.call_function("approx_top_k", F.col(name).cast("string"), places, F.lit(tracked)).alias("top"),
+            F.count(name).alias("rows"),
+            F.call_function("approx_top_k", F.col(name).cast("string"), tracked, tracked).alias("top"),
         )
         for name in names
     ]
+    once_per_list = F.when(F.col("place") == 0, F.col("rows"))
     return (
-        rows.agg(F.array(*summaries).alias("columns"))
+        by_merge_group(rows)
+        .agg(F.array(*summaries).alias("columns"))
         .select(F.inline("columns"))
-        .select("column_name", F.inline("top").alias("key_value", "count_estimate"), "counted_rows")
+        .select("column_name", "rows", F.posexplode("top").alias("place", "entry"))
+        .groupBy("column_name", F.col("entry.item").alias("key_value"))
+        .agg(F.sum("entry.count").alias("count_estimate"), F.sum(once_per_list).alias("counted_rows"))
+        .withColumn("counted_rows", F.sum("counted_rows").over(Window.partitionBy("column_name")))
         .where(F.col("key_value").isNotNull() & (F.col("count_estimate") > 0.75 * min_share * F.col("counted_rows")))
     )

@@ -2,7 +2,8 @@ WITH base AS (
     SELECT customer_id, struct_pack(name, email, status, created_at) AS record
     FROM customers_raw
     WHERE customer_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY created_at DESC, email DESC, name DESC, status DESC) = 1
+    QUALIFY
+        row_number() OVER (PARTITION BY customer_id ORDER BY created_at DESC, email DESC, name DESC, status DESC) = 1
 ),
 newest AS (
     SELECT customer_id, struct_pack(name, email, status, created_at) AS record, landed_at

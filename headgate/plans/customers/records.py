@@ -12,7 +12,7 @@ from headgate.operators.customer_records import (
     record_versions,
     status_changes,
 )
-from headgate.operators.frames import slice_filters, union_all
+from headgate.operators.frames import slice_filters, union_all, value_range
 from headgate.operators.keys import join_on
 from headgate.sources.schemas import CUSTOMER_COLUMNS, CUSTOMER_FIELDS
 from headgate.sources.tables import read_table
@@ -64,7 +64,7 @@ class CustomerHistory:
     """
 
     def __init__(self, warehouse: Warehouse):
-        self._landings = warehouse.table("customer_history_landings", key=["customer_id", "landing_id"])
+        self._landings = warehouse.table("customer_history_landings")
         self._versions = warehouse.table("customer_history", key=["customer_id", "version_no"])
 
     def merge(self, landings: DataFrame) -> None:
@@ -74,7 +74,7 @@ class CustomerHistory:
         More landings never mean fewer versions, so no stored version has to be deleted.
         """
         landings = identified_landings(landings)
-        self._landings.upsert(landings)
+        self._landings.append(self._landings.missing(landings, ["landing_id"], value_range(landings, "landing_id")))
         touched = landings.groupBy("customer_id").agg(F.min("landed_at").alias("earliest"))
         versions = join_on(record_versions(self._landings.lookup(landings, ["customer_id"])), touched, ["customer_id"])
         self._versions.upsert(versions.where("is_current OR valid_to >= earliest").drop("earliest"))

@@ -7,7 +7,15 @@ or typed, `"row_count": {"raw_value": 9285, "type": "int"}`. A log line reads `{
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headgate.functions.json_values import json_type, member, members, number_value, parse_object, string_value
+from headgate.functions.json_values import (
+    json_type,
+    may_hold,
+    member,
+    members,
+    number_value,
+    parse_object,
+    string_value,
+)
 
 
 def unreadable_messages(messages: DataFrame) -> DataFrame:
@@ -35,7 +43,8 @@ def reported_metrics(messages: DataFrame) -> DataFrame:
     document, entry, value = F.col("document"), F.col("entry"), F.col("value")
     metadata = F.when(string_value(member(document, "kind")) == "report", members(member(document, "metadata")))
     return (
-        messages.withColumn("document", parse_object(F.col("body")))
+        messages.where(may_hold(F.col("body"), "report"))
+        .withColumn("document", parse_object(F.col("body")))
         .select("*", F.explode(metadata).alias("metric", "entry"))
         .withColumn("entry_type", json_type(entry))
         .withColumn("value", F.when(F.col("entry_type") == "object", member(entry, "raw_value")).otherwise(entry))

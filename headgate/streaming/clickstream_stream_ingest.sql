@@ -5,7 +5,9 @@ WITH parsed AS (
             CASE WHEN json_type(payload, field) = 'VARCHAR' THEN json_extract_string(payload, field) END
             FOR field IN ['event_id', 'user_id', 'event_type', 'page_url', 'event_timestamp']
         ] AS fields
-    FROM (SELECT * REPLACE (CASE WHEN try(json_type(payload)) = 'OBJECT' THEN payload END AS payload) FROM stream_records)
+    FROM (
+        SELECT * REPLACE (CASE WHEN try(json_type(payload)) = 'OBJECT' THEN payload END AS payload) FROM stream_records
+    )
 )
 SELECT
     fields[1] AS event_id,

@@ -179,7 +179,8 @@ def test_followup_counts_who_has_stayed_away_since_the_stored_scores(spark, awkw
     scores = by_user(jobs.churn_batch_scores(spark, awkward_source, warehouse=warehouse, run_time=RUN_TIME - DAY))
     events = "FROM clickstream_raw UNION ALL BY NAME FROM clickstream_arrivals"
     later = query(awkward_source, f"FROM ({events}) WHERE event_timestamp > '{RUN_TIME - DAY}'").df()
-    deciles = scores.assign(absent=~scores.index.isin(later.user_id)).groupby((scores.risk_rank - 1) * 10 // len(scores))
+    scores["absent"] = ~scores.index.isin(later.user_id)
+    deciles = scores.groupby((scores.risk_rank - 1) * 10 // len(scores))
     expected = [
         (tenth + 1, len(users), float(users.probability.mean()), int(users.absent.sum()), float(users.absent.mean()))
         for tenth, users in deciles
@@ -226,7 +227,8 @@ def test_promotion_keeps_both_models_and_uses_the_better(spark, sample_source, w
     assert registry.load(3 - winner).trained_on.has_both
 
     # The same candidate again cannot be better than the winner.
-    assert jobs.churn_model_promotion(spark, sample_source, warehouse=warehouse).where("in_use").first()[0] == "incumbent"
+    repeated = jobs.churn_model_promotion(spark, sample_source, warehouse=warehouse)
+    assert repeated.where("in_use").first().model == "incumbent"
     assert registry.in_use() == winner
 
 

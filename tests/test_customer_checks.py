@@ -61,7 +61,8 @@ def test_a_failed_gate_keeps_the_previous_report(spark, make_source, warehouse):
 def test_warnings_publish_and_blocking_rules_do_not(spark, make_source, warehouse):
     with_repeats = customers(500) * 2
     verdicts = gated_publish(spark, make_source(customers_raw=with_repeats), warehouse=warehouse)
-    assert rows_of(verdicts.where("NOT passed").select("rule", "observed", "published_rows")) == [("unique_key", 500, 1000)]
+    warnings = verdicts.where("NOT passed").select("rule", "observed", "published_rows")
+    assert rows_of(warnings) == [("unique_key", 500, 1000)]
 
     rules = [min_rows_rule(1), Rule("no_pending", "count_if(status = 'pending')", 0)]
     source = make_source(customers_raw=customers(3, status="pending"))

@@ -78,3 +78,10 @@ def test_a_barely_heavy_key_is_found_among_many_rare_ones_and_nulls(spark):
     key = F.when(number >= 200_000, None).when(number % 99 == 0, -1).when(number % 201 == 1, -2).otherwise(number)
     (found,) = frequent_values(spark.range(900_000).select(key.alias("key")), ["key"], 0.01).collect()
     assert found == ("key", "-1", pytest.approx(2021, abs=200), 200_000)
+
+
+def test_sketches_merge_when_most_partitions_are_empty(spark, make_source, as_on_a_cluster):
+    source = make_source(clickstream_raw=[("e", "", None, None, None)])
+    assert rows_of(jobs.heavy_keys_approx(spark, source)) == [("user_id", "", 1, 1)]
+    estimates = jobs.table_summary_approx(spark, source, tables=["clickstream_raw"]).collect()
+    assert [row.distinct_estimate for row in estimates] == [1, 1, 0, 0, 0]

@@ -2,14 +2,18 @@
 
 import random
 from collections import defaultdict
+from unittest.mock import patch
 
+import pytest
 from pyspark.sql import functions as F
 
+from headgate import jobs
 from headgate.operators.components import connected_components
 from headgate.operators.frames import slice_filters
 from headgate.operators.keys import changes_between, join_on, with_keys
 from headgate.operators.running import OrderedRows, Running, with_position
-from tests.support import frame, ordered, rows_of, settings
+from tests.awkward_tables import awkward_tables
+from tests.support import assert_matches_sql, frame, ordered, rows_of, settings
 
 
 def test_running_aggregates_match_brute_force_when_a_key_spans_chunks(spark, as_on_a_cluster):
@@ -23,10 +27,31 @@ def test_running_aggregates_match_brute_force_when_a_key_spans_chunks(spark, as_
         earlier, later = [v for t, v in others if t < at], [v for t, v in others if t > at]
         return sum(earlier), max(earlier, default=None), min(later, default=None)
 
-    assert chunked.chunks.where("key = 'hot'").select("_chunk").distinct().count() == 3
+    _, hot = chunked.parts
+    assert rows_of(hot.select("key", "_chunk").distinct()) == [("hot", 0), ("hot", 1), ("hot", 2)]
     assert rows_of(chunked.with_running(measures).rows) == ordered((*row, *brute_force(*row[:2])) for row in rows)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [jobs.customer_history, jobs.customer_status_changes, jobs.run_row_count_changes, jobs.user_features_at_purchase],
+)
+def test_jobs_are_exact_when_one_key_holds_most_rows(spark, make_source, as_on_a_cluster, job):
+    def skewed(rows, position, hot):
+        unchanged = set(rows[::3])
+        return [row if row in unchanged else (*row[:position], hot, *row[position + 1 :]) for row in rows]
+
+    tables = awkward_tables()
+    source = make_source(
+        customer_landings=skewed(tables["customer_landings"], 4, "hot"),
+        clickstream_raw=skewed(tables["clickstream_raw"], 1, "hot"),
+        run_messages=skewed(tables["run_messages"], 1, 1),
+    )
+    with patch.object(OrderedRows, "chunked", wraps=OrderedRows.chunked) as chunked:
+        assert_matches_sql(job(spark, source), job, source)
+    assert chunked.called
+
+
 def test_positions_run_through_all_chunks(spark, as_on_a_cluster):
     values = random.Random(2).sample(range(1000), 100)
     numbered = with_position(frame(spark, list(zip(values)), "value bigint"), ["value"], "position")
@@ -65,7 +90,8 @@ def test_joins_next_to_aggregates_split_a_hot_key(spark):
 def test_changes_between_tables_with_null_keys_and_values(spark):
     old = frame(spark, [(None, 1), ("same", None), ("gone", None)], "key string, value bigint")
     new = frame(spark, [(None, None), ("same", None), ("new", None)], "key string, value bigint")
-    assert rows_of(changes_between(old, new, ["key"])) == [("gone", None, True), ("new", None, False), (None, None, False)]
+    changes = changes_between(old, new, ["key"])
+    assert rows_of(changes) == [("gone", None, True), ("new", None, False), (None, None, False)]
 
 
 def test_slices_are_ordered_and_hold_every_row_once(spark):

@@ -21,7 +21,7 @@ def verdict(passed):
 
 def run_messages(*runs):
     sent = [(run_id, step, body) for run_id, run in enumerate(runs) for step, bodies in run.items() for body in bodies]
-    return [(number, 1, run_id, step, START + number * MINUTE, body) for number, (run_id, step, body) in enumerate(sent)]
+    return [(index, 1, run_id, step, START + index * MINUTE, body) for index, (run_id, step, body) in enumerate(sent)]
 
 
 def test_only_results_after_a_failure_in_the_same_chain_are_breaches(spark, make_source):
@@ -52,6 +52,12 @@ def test_a_failed_gate_shows_as_a_failed_step_in_the_run_log(spark, empty_source
     assert rows_of(outcomes.select("step", "outcome")) == [("validate_customers", "failed")]
 
 
+def test_a_report_is_recognised_through_json_escapes(spark, make_source):
+    bodies = [r'{"kind":"r\u0065port","metadata":{"rows":1}}', '{"kind":"log","text":"report","metadata":{"rows":2}}']
+    latest = jobs.latest_run_metrics(spark, make_source(run_messages=run_messages({"load": bodies})))
+    assert rows_of(latest.select("metric", "value_number", "reports")) == [("rows", 1.0, 1)]
+
+
 def test_a_renamed_event_type_shows_under_both_names(spark, make_source):
     days = [["click", "page_view"], ["click", "page_view"], ["tap", "page_view"]]
     events = [("e", "u", kind, "/", START + day * DAY) for day, kinds in enumerate(days) for kind in kinds]
