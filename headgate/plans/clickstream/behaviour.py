@@ -1,15 +1,14 @@
 """Reports on what users do: convert, come back, stay active."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from headgate.operators.behaviour import funnel, weekly_retention
 from headgate.operators.sketches import daily_user_sketches, rolling_users
 from headgate.sources.schemas import EVENT_TYPES
-from headgate.sources.tables import read_table
+from headgate.sources.tables import read_since, read_table
 from headgate.storage.warehouse import Warehouse
 
 
@@ -35,9 +34,7 @@ def active_users_approx(
 
     With `since`, only the days from then on are sketched again; the earlier ones come from the stored table.
     """
-    events = read_table(spark, source, "clickstream_raw")
-    if since:
-        events = events.where(F.col("event_timestamp") >= F.lit(since.isoformat()).cast("date").cast("timestamp_ntz"))
+    events = read_since(spark, source, "clickstream_raw", "event_timestamp", since and datetime.combine(since, time()))
     sketches = (warehouse or Warehouse.scratch(spark)).table("daily_user_sketches", key=["event_date"])
     sketches.upsert(daily_user_sketches(events))
     return rolling_users(sketches.read(), span_days)

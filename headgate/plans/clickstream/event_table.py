@@ -1,5 +1,7 @@
 """Keeping the event table free of repeats, and knowing which of its days are sound and which have changed."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from headgate.operators.frames import value_range
 from headgate.operators.keys import join_on
 from headgate.operators.quality import MAX_NULL_RATE, MIN_ROWS, Gate
 from headgate.sources.schemas import EVENT_COLUMNS
-from headgate.sources.tables import read_table
+from headgate.sources.tables import read_since, read_table
 from headgate.storage.warehouse import Warehouse
 
 
@@ -47,11 +49,16 @@ class MergedEvents:
         self._without_id.upsert(without_id.groupBy(*EVENT_COLUMNS, "arrived_at").agg(F.count("*").alias("copies")))
 
 
-def clickstream_merge(spark: SparkSession, source: str, *, warehouse: Warehouse | None = None) -> DataFrame:
-    """Merge new, late and resent events into the event table. A stored event is never replaced."""
+def clickstream_merge(
+    spark: SparkSession, source: str, *, warehouse: Warehouse | None = None, since: datetime | None = None
+) -> DataFrame:
+    """Merge new, late and resent events into the event table. A stored event is never replaced.
+
+    With `since`, events that arrived earlier are taken as merged already; runs may overlap.
+    """
     events = MergedEvents(warehouse or Warehouse.scratch(spark))
     events.start(read_table(spark, source, "clickstream_raw"))
-    events.merge(read_table(spark, source, "clickstream_arrivals"))
+    events.merge(read_since(spark, source, "clickstream_arrivals", "arrived_at", since))
     return events.read()
 
 

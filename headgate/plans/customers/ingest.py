@@ -1,5 +1,7 @@
 """Loading the customer files that upstream systems send."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from headgate.operators.hours import landing_hour
 from headgate.operators.landings import json_fields_by_source
 from headgate.sources.feeds import LOADED, parse_feed_lines, read_feed_files
 from headgate.sources.schemas import CUSTOMER_COLUMNS
-from headgate.sources.tables import read_table
+from headgate.sources.tables import read_since, read_table
 from headgate.storage.scratch import cached
 from headgate.storage.warehouse import Warehouse
 
@@ -45,14 +47,23 @@ def ingest_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
 
 def customer_file_ingest(
-    spark: SparkSession, source: str, *, warehouse: Warehouse | None = None, feed_folder: str | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    warehouse: Warehouse | None = None,
+    feed_folder: str | None = None,
+    since: datetime | None = None,
 ) -> DataFrame:
     """Load CSV and JSON customer files into a typed table by landing hour, setting unreadable lines aside.
 
     The lines come from the files under `feed_folder` if it is given, and else from the table
-    `customer_feed_lines`. Returns every line taken in so far with its outcome and, if it loaded, its values.
+    `customer_feed_lines`. With `since`, files that landed earlier are not read; runs may overlap. Returns every line
+    taken in so far with its outcome and, if it loaded, its values.
     """
-    lines = read_feed_files(spark, feed_folder) if feed_folder else read_table(spark, source, "customer_feed_lines")
+    if feed_folder:
+        lines = read_feed_files(spark, feed_folder, since)
+    else:
+        lines = read_since(spark, source, "customer_feed_lines", "landed_at", since)
     return ingest_lines(warehouse or Warehouse.scratch(spark), lines)
 
 

@@ -1,12 +1,14 @@
 """From the messages that job runs send to a table of metrics, and what it shows."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from headgate.operators.frames import value_range
 from headgate.operators.metrics import latest_values, row_count_changes
 from headgate.operators.runs import step_health, step_outcomes, steps_after_failure
 from headgate.sources.messages import classify_messages, reported_metrics, unreadable_messages
-from headgate.sources.tables import read_table
+from headgate.sources.tables import read_since, read_table
 from headgate.storage.warehouse import Warehouse
 
 # The steps of the hourly and the daily run as they name themselves in messages, each after the one it depends on.
@@ -30,9 +32,15 @@ def collect_metrics(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
     return metrics.read()
 
 
-def run_metrics_collect(spark: SparkSession, source: str, *, warehouse: Warehouse | None = None) -> DataFrame:
-    """Turn run reports into an append-only table with one typed row per metric. Rereading messages adds nothing."""
-    return collect_metrics(warehouse or Warehouse.scratch(spark), read_table(spark, source, "run_messages"))
+def run_metrics_collect(
+    spark: SparkSession, source: str, *, warehouse: Warehouse | None = None, since: datetime | None = None
+) -> DataFrame:
+    """Turn run reports into an append-only table with one typed row per metric.
+
+    With `since`, earlier messages are not read. Runs may overlap, as reading a message again adds nothing.
+    """
+    messages = read_since(spark, source, "run_messages", "recorded_at", since)
+    return collect_metrics(warehouse or Warehouse.scratch(spark), messages)
 
 
 def latest_run_metrics(spark: SparkSession, source: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Customer feeds: CSV and JSON-lines files that upstream systems drop off, one record per line."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from headgate.functions.csv_records import split_record
 from headgate.functions.json_values import member, parse_object, string_value
-from headgate.functions.timestamps import as_utc, parse_plain_time
+from headgate.functions.timestamps import as_utc, instant, parse_plain_time
 from headgate.operators.keys import join_on
 from headgate.sources.schemas import CUSTOMER_COLUMNS
 from headgate.storage.files import Folder
@@ -16,21 +18,27 @@ MALFORMED = "malformed"
 BAD_TIMESTAMP = "bad_timestamp"
 
 
-def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_feed_files(spark: SparkSession, folder: str, since: datetime | None = None) -> DataFrame:
     """The lines of the files under `<folder>/<source_system>/`, in the columns of `customer_feed_lines`.
 
     A file's extension, before any compression suffix, gives its format, and its modification time is its landing
-    time. A large file is read in many blocks: lines are counted within each block, and a block's first line
-    number is the sum of the blocks before it. `line_id` is a hash of a line's place, and so the same in every run.
+    time. Files that landed before `since` are not opened.
+
+    A large file is read in many blocks: lines are counted within each block, and a block's first line number is the
+    sum of the blocks before it. `line_id` is a hash of a line's place, and so the same in every run.
     """
     prefix = Folder(spark, folder).uri + "/"
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    landed_at = as_utc(F.col("_metadata.file_modification_time"))
+    text = spark.read.text(folder, recursiveFileLookup=True)
+    if since:
+        text = text.where(landed_at >= instant(since))
     lines = materialize(
-        spark.read.text(folder, recursiveFileLookup=True).select(
+        text.select(
             F.monotonically_increasing_id().alias("position"),
             F.substr(F.regexp_replace(path, r"\A(\w+):///", "$1:/"), F.lit(len(prefix) + 1)).alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
-            as_utc(F.col("_metadata.file_modification_time")).alias("landed_at"),
+            landed_at.alias("landed_at"),
             F.col("value").alias("line_text"),
         )
     )

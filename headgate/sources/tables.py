@@ -4,10 +4,13 @@ A `source` is either a folder that holds `<name>.parquet` files or folders, or `
 of a catalog schema.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from headgate.functions.timestamps import instant
 from headgate.sources.schemas import EVENT_COLUMNS, SCHEMAS
 
 CATALOG_PREFIX = "catalog:"
@@ -18,6 +21,12 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return _read(spark.read, source, name)
 
 
+def read_since(spark: SparkSession, source: str, name: str, time: str, since: datetime | None) -> DataFrame:
+    """The rows whose `time` column is at or after `since`, which the scan prunes by; without it, all rows."""
+    table = read_table(spark, source, name)
+    return table.where(table[time] >= instant(since)) if since else table
+
+
 def stream_table(spark: SparkSession, source: str, name: str, batch_bytes: int = 100 * 2**30) -> DataFrame:
     """A table that grows by new files, as a stream whose batches read about `batch_bytes` each."""
     return _read(spark.readStream.option("maxBytesPerTrigger", batch_bytes), source, name)

@@ -135,8 +135,7 @@ class Table:
         name = f"{WRITE_ID}={base.number + 1:010d}-{uuid4().hex[:8]}"
         target = f"{self._folder.uri}/{name}"
         if self._partition_by:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            rows.hint("rebalance", self._partition_by).write.partitionBy(self._partition_by).parquet(target)
+            _rebalanced(rows, self._partition_by).write.partitionBy(self._partition_by).parquet(target)
             folders = [f"{name}/{partition}" for partition in self._folder.names(name)]
         else:
             rows.write.parquet(target)
@@ -230,6 +229,15 @@ class Table:
         return reader.option("basePath", self._folder.uri).parquet(*paths).select(*map(quoted, written.names))
 
 
+def _rebalanced(rows: DataFrame, partition_by: str) -> DataFrame:
+    """Give a small partition one file, and spread a large one over many tasks.
+
+    Only adaptive execution does the spreading, and stateful streams turn it off. Their rows stay where they are.
+    """
+    adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+    return rows.hint("rebalance", partition_by) if adaptive else rows
+
+
 def _without_deleted(written: DataFrame) -> DataFrame:
     return written.where(~F.coalesce(DELETED, F.lit(False))).drop(DELETED, WRITE_ID)
 

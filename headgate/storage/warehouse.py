@@ -6,6 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from headgate.functions.text import quoted
+from headgate.storage.files import Folder
 from headgate.storage.run_log import RunLog
 from headgate.storage.scratch import scratch_folder
 from headgate.storage.tables import Draft, Table
@@ -20,7 +21,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, *, schema: str | None = None, run_id: int | None = None):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = Folder(spark, root).uri
         self.schema = schema
         self.log = RunLog(spark, f"{self.root}/runs", run_id)
 

@@ -21,7 +21,8 @@ class Consumer(ABC):
     """Keeps warehouse tables current from a stream.
 
     Spark delivers a batch again if the query stopped before it was marked done, so `apply` must leave the tables the
-    same when it is repeated. There are no watermarks: a watermark drops late rows, and these tables count them all.
+    same when it is repeated. If `prepare` keeps state, `apply` must read every batch, also a repeated one: reading it
+    is what updates the state. There are no watermarks: a watermark drops late rows, and these tables count them all.
     """
 
     name: str

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headgate.operators.events import event_date
-from headgate.operators.keys import least_per
+from headgate.operators.frames import union_all
+from headgate.operators.keys import least_per, nulls_last
 from headgate.sources.broker import parse_records
 from headgate.sources.schemas import EVENT, EVENT_COLUMNS
 from headgate.storage.scratch import cached
@@ -12,18 +13,21 @@ from headgate.storage.tables import Load
 from headgate.storage.warehouse import Warehouse
 from headgate.streaming.consumer import REPLAY_BATCHES, Consumer
 
-_POSITION = ("shard_id", "shard_offset")
+_ARRIVAL_ORDER = ("arrived_at", "shard_id", "shard_offset")
 
 
 class EventIngest(Consumer):
     """Appends each event id's first good record to `clickstream_events`, and each bad record to a quarantine.
 
-    Repeats are recognised against the stored ids rather than in watermarked state, so it does not matter how much
-    later they come. Only the id column is read for that, and only of files within the batch's range of ids.
+    Spark's streaming state counts how often each event id, or position of a bad record, has been read. An id is new
+    if the batch holds all of its readings. Repeats are thus recognised however much later they come, without reading
+    the table. Unlike `dropDuplicates`, this aggregates before the shuffle and leaves the choice of the first record
+    to the batch.
     """
 
     name = "event_ingest"
-    inputs = (*_POSITION, "arrived_at", "payload")
+    inputs = (*_ARRIVAL_ORDER, "payload")
+    output_mode = "update"
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
@@ -32,38 +36,33 @@ class EventIngest(Consumer):
         self.quarantine = warehouse.table("stream_records_quarantine")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return parse_records(stream).withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+        is_bad = F.col("reason").isNotNull()
+        position = F.concat_ws(" ", F.lit("record"), "shard_id", "shard_offset")
+        identity = F.when(is_bad, position).otherwise(F.concat(F.lit("event "), "event_id"))
+        records = parse_records(stream).withColumns({"identity": identity, "payload": F.when(is_bad, F.col("payload"))})
+        return union_all([records, records.groupBy("identity").agg(F.count("*").alias("readings"))])
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        if self.events.has(load):
-            return
-        with cached(batch):
-            records, least_id, greatest_id = batch.agg(F.count("*"), F.min("event_id"), F.max("event_id")).first()
-            quarantined = self._set_aside(batch.where(F.col("reason").isNotNull()), load)
-            good = batch.where(F.col("reason").isNull()).drop("payload", "reason")
-            firsts = least_per(good, ["event_id"], ["arrived_at", *_POSITION])
-            new = self.events.missing(firsts, ["event_id"], F.col("event_id").between(least_id, greatest_id))
-            draft = self.events.stage(new.select(*EVENT_COLUMNS, event_date(), "arrived_at"))
-        loaded = draft.rows.count()
-        counts = {"loaded": loaded, "repeated": records - loaded - quarantined, "quarantined": quarantined}
-        # The running totals are saved with the rows, so a repeated batch cannot count twice.
-        totals = {name: total + counts[name] for name, total in self.totals().items()}
-        self.events.append(draft, load, **totals)
-        self.warehouse.log.report("land_events", batch=load.sequence, **totals)
+        in_batch = F.count("arrived_at")
+        is_new, is_good = F.col("is_new"), F.col("reason").isNull()
+        tallies = (in_batch.alias("records"), (in_batch == F.max("readings")).alias("is_new"))
+        with cached(least_per(batch, ["identity"], nulls_last(*_ARRIVAL_ORDER), *tallies)) as firsts:
+            records, loaded, quarantined = firsts.agg(
+                F.coalesce(F.sum("records"), F.lit(0)), F.count_if(is_new & is_good), F.count_if(is_new & ~is_good)
+            ).first()
+            counts = {"loaded": loaded, "repeated": records - loaded - quarantined, "quarantined": quarantined}
+            # The running totals are saved with the rows, so a repeated batch cannot count twice.
+            totals = {name: total + counts[name] for name, total in self.totals().items()}
+            events = firsts.where(is_new & is_good).select(*EVENT_COLUMNS, event_date(), "arrived_at")
+            self.quarantine.append(firsts.where(is_new & ~is_good).select(*self.inputs, "reason"), load)
+            self.events.append(events, load, **totals)
+        self.warehouse.log.report("land_events", batch=load.sequence, **self.totals())
 
     def totals(self) -> dict[str, int]:
         """How many of the records so far were loaded, repeated an earlier one, or were quarantined."""
         notes = self.events.version().notes
         return {name: notes.get(name, 0) for name in ("loaded", "repeated", "quarantined")}
 
-    def _set_aside(self, bad: DataFrame, load: Load) -> int:
-        """Quarantine the bad records that are new, and return how many this load has added."""
-        if not self.quarantine.has(load):
-            records = bad.select(*_POSITION, "arrived_at", "payload", "reason").distinct()
-            draft = self.quarantine.stage(self.quarantine.missing(records, _POSITION))
-            self.quarantine.append(draft, load, last_added=draft.rows.count())
-        return self.quarantine.version().notes["last_added"]
-
 
 def clickstream_stream_ingest(
     spark: SparkSession, source: str, *, warehouse: Warehouse | None = None, replay_batches: int = REPLAY_BATCHES

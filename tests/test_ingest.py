@@ -1,14 +1,19 @@
 """Reading feed files and broker records. The broken lines and payloads are made up for the tests."""
 
 import gzip
+import json
+import os
 from datetime import datetime
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from headgate.plans.customers.ingest import customer_file_ingest
 from headgate.sources.broker import from_kafka, parse_records
 from headgate.sources.feeds import read_feed_files
-from tests.support import frame, rows_of, settings
+from headgate.sources.schemas import SCHEMAS
+from headgate.streaming.ingest import EventIngest, clickstream_stream_ingest
+from tests.support import arrow_table, frame, rows_of, settings
 
 HEADER = "customer_id,name,email,status,created_at"
 
@@ -54,6 +59,32 @@ def test_each_file_is_loaded_once_across_runs(spark, empty_source, warehouse, tm
     assert warehouse.log.reports("land_customers") == [{"loaded": 1, "quarantined": 1}] * 2
 
 
+def test_files_that_landed_earlier_are_not_opened(spark, tmp_path):
+    drop_off(tmp_path, "crm/new.csv", [HEADER])
+    unreadable = tmp_path / "crm" / "old.csv.gz"
+    unreadable.write_bytes(b"not compressed")
+    os.utime(unreadable, (0, 0))
+    lines = read_feed_files(spark, str(tmp_path), since=datetime(2000, 1, 1))
+    assert rows_of(lines.select("file_name", "line_no")) == [("crm/new.csv", 1)]
+
+
+def test_records_that_come_again_in_a_later_run_are_counted_as_repeats(spark, warehouse, tmp_path):
+    def record(offset, event_id, user):
+        event = {"event_id": event_id, "user_id": user, "event_timestamp": "2024-01-01T00:00:00Z"}
+        return 0, offset, datetime(2024, 1, 1), json.dumps(event)
+
+    # The last id is spelled like the name under which the ingest remembers the bad record.
+    first = [record(2, "a", "second"), record(1, "a", "first"), record(3, None, "bad")]
+    second = [*first[1:], record(4, "a", "resent"), *[record(5, "record 0 3", "new")] * 2]
+    folder = tmp_path / "stream_records.parquet"
+    folder.mkdir()
+    for number, records in enumerate([first, second]):
+        pq.write_table(arrow_table(records, SCHEMAS["stream_records"]), folder / str(number))
+        events = clickstream_stream_ingest(spark, str(tmp_path), warehouse=warehouse, replay_batches=0)
+    assert rows_of(events.select("user_id")) == [("first",), ("new",)]
+    assert EventIngest(warehouse).totals() == {"loaded": 2, "repeated": 5, "quarantined": 1}
+
+
 def test_kafka_rows_are_parsed_with_a_reason_for_each_bad_one(spark):
     payloads = ['{"event_id":"e","event_timestamp":"2024-01-01T00:00:00Z"}', '{"event_id":"e"}', '{"event_id":1}', "{"]
     messages = frame(spark, list(enumerate(payloads)), "offset bigint, value string").withColumns(

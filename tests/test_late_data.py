@@ -3,17 +3,20 @@
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from headgate import jobs
 from headgate.functions.timestamps import DAY, HOUR, MINUTE
 from headgate.plans.clickstream.event_table import MergedEvents
 from headgate.plans.customers.records import CurrentCustomers, CustomerHistory
+from headgate.plans.defaults import RUN_TIME
 from headgate.sources.schemas import SCHEMAS
 from headgate.sources.tables import read_table
 from headgate.storage.tables import Load
 from headgate.streaming.customers import LiveCustomerSummary
 from headgate.streaming.sessions import InactivityAlerts, LiveSessions
+from tests.awkward_tables import awkward_tables
 from tests.support import arrow_table, assert_matches_sql, frame, rows_of
 
 START = datetime(2024, 2, 1, 6)
@@ -89,6 +92,22 @@ def test_landings_that_were_merged_before_can_be_left_unread(spark, make_source,
     assert rows_of(history.select("version_no", "status")) == [(1, "new"), (2, "active")]
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "time"),
+    [
+        (jobs.customer_file_ingest, "customer_feed_lines", 4),
+        (jobs.clickstream_merge, "clickstream_arrivals", 5),
+        (jobs.run_metrics_collect, "run_messages", 4),
+    ],
+)
+def test_overlapping_runs_over_recent_input_add_up_to_one_run(spark, make_source, warehouse, job, table, time):
+    tables = awkward_tables()
+    early = [row for row in tables[table] if row[time] <= RUN_TIME + HOUR]
+    job(spark, make_source(**tables | {table: early}), warehouse=warehouse)
+    source = make_source(**tables)
+    assert_matches_sql(job(spark, source, warehouse=warehouse, since=RUN_TIME + 35 * MINUTE), job, source)
+
+
 def test_the_serving_copy_ends_up_as_the_new_features(spark, awkward_source, warehouse):
     jobs.feature_table_changes(spark, awkward_source, warehouse=warehouse)
     assert_matches_sql(warehouse.read("clickstream_features_serving"), jobs.user_features_incremental, awkward_source)
