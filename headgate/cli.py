@@ -85,6 +85,9 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.set_defaults(strict=True)
         elif parameter.kind is parameter.KEYWORD_ONLY:
             _add_parameter(command, parameter)
+        if name == "replay_batches":
+            # A command is run again and again, so by default it takes in what is new instead of replaying once.
+            command.set_defaults(replay_batches=0)
 
 
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

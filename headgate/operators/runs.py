@@ -11,9 +11,12 @@ from headgate.functions.timestamps import SECOND, elapsed
 def step_outcomes(classified: DataFrame) -> DataFrame:
     """Per run and step, the times of its first and last message and its `outcome`.
 
-    That is 'failed' after any sign of failure, else 'reported', or 'silent' for a step that never sent a report.
+    That is 'failed' or 'reported' by the last failure or report, so a retry that succeeds makes good an error. A step
+    that sent neither is 'silent'.
     """
-    outcome = F.when(F.bool_or("is_failure"), "failed").when(F.bool_or("is_report"), "reported").otherwise("silent")
+    verdict = F.when(F.col("is_failure"), "failed").when(F.col("is_report"), "reported")
+    last = F.max_by(verdict, F.when(verdict.isNotNull(), F.struct("recorded_at", "message_id")))
+    outcome = F.coalesce(last, F.lit("silent"))
     return classified.groupBy("tenant_id", "run_id", "step").agg(
         F.min("recorded_at").alias("started_at"), F.max("recorded_at").alias("finished_at"), outcome.alias("outcome")
     )

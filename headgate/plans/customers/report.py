@@ -67,7 +67,7 @@ def customer_report_job(
 
 def customer_summary(spark: SparkSession, source: str, *, table: str = "customers_raw") -> DataFrame:
     """Summarize customers per status without the gate, for example to see why a load failed it."""
-    return status_report(status_counts(read_table(spark, source, table)))
+    return status_report(materialize(status_counts(read_table(spark, source, table))))
 
 
 def hourly_report_backfill(

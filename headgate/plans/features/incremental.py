@@ -11,7 +11,7 @@ from headgate.plans.defaults import RUN_TIME
 from headgate.plans.features.table import FEATURE_TABLE
 from headgate.sources.tables import read_table
 from headgate.storage.files import Journal
-from headgate.storage.tables import Load
+from headgate.storage.tables import Draft, Load
 from headgate.storage.warehouse import Warehouse
 
 _VISIT = ("user_id", "page_url")
@@ -31,13 +31,16 @@ class FeatureState:
 
     def apply(self, events: DataFrame, load: Load) -> None:
         """Add events to the features. Only new pairs and the rows of the load's users are written."""
-        if self.features.has(load):
-            return
+        if not self.features.has(load):
+            self.features.upsert(self.stage(events, load), load)
+
+    def stage(self, events: DataFrame, load: Load) -> Draft:
+        """The new rows of the users in a load that the features do not have yet, ready to be upserted."""
         visits = events.where(F.col("page_url").isNotNull()).select(*_VISIT).distinct()
         self._visits.append(self._visits.missing(visits, _VISIT).withColumn("load", F.lit(str(load))), load)
         first_visits = self._visits.read().where(F.col("load") == str(load))
         parts = [self.features.lookup(events, ["user_id"]), event_increments(events), page_increments(first_visits)]
-        self.features.upsert(merge_features(parts), load)
+        return self.features.stage(merge_features(parts))
 
 
 def user_features_incremental(

@@ -6,7 +6,8 @@ WITH classified AS (
         kind = 'report' AND json_type(document, '$.metadata') = 'OBJECT' AS is_report,
         kind = 'log' AND json_extract_string(document, '$.level') = 'ERROR' AS is_error,
         json_extract(document, '$.metadata.passed') AS entry,
-        coalesce(json_extract(entry, '$.raw_value'), entry)::VARCHAR AS passed
+        coalesce(json_extract(entry, '$.raw_value'), entry)::VARCHAR AS passed,
+        CASE WHEN is_error OR (is_report AND passed = 'false') THEN 'failed' WHEN is_report THEN 'reported' END AS said
     FROM run_messages
 ),
 outcomes AS (
@@ -16,11 +17,7 @@ outcomes AS (
         step,
         min(recorded_at) AS started_at,
         max(recorded_at) AS finished_at,
-        CASE
-            WHEN bool_or(is_error OR (is_report AND passed = 'false')) THEN 'failed'
-            WHEN bool_or(is_report) THEN 'reported'
-            ELSE 'silent'
-        END AS outcome
+        coalesce(last(said ORDER BY recorded_at, message_id) FILTER (said IS NOT NULL), 'silent') AS outcome
     FROM classified
     GROUP BY ALL
 ),

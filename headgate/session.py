@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A hot join key costs more than the extra shuffle that splitting it sometimes needs.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where a load's partitions are measured to be small, hash them instead of sorting the stored table for a join.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Incremental jobs run the same plans for every load; keep their generated code.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Exact streams keep a state row per user and page; RocksDB holds those on disk instead of in the heap.

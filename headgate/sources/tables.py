@@ -12,13 +12,14 @@ from pyspark.sql.types import StructType
 
 from headgate.functions.timestamps import instant
 from headgate.sources.schemas import EVENT_COLUMNS, SCHEMAS
+from headgate.storage.files import Folder
 
 CATALOG_PREFIX = "catalog:"
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """A table as it stands now, with its declared schema if it has one."""
-    return _read(spark.read, source, name)
+    return _read(spark.read, source, name, f"{name}.parquet")
 
 
 def read_since(spark: SparkSession, source: str, name: str, time: str, since: datetime | None) -> DataFrame:
@@ -29,7 +30,11 @@ def read_since(spark: SparkSession, source: str, name: str, time: str, since: da
 
 def stream_table(spark: SparkSession, source: str, name: str, batch_bytes: int = 100 * 2**30) -> DataFrame:
     """A table that grows by new files, as a stream whose batches read about `batch_bytes` each."""
-    return _read(spark.readStream.option("maxBytesPerTrigger", batch_bytes), source, name)
+    files = f"{name}.parquet"
+    if not source.startswith(CATALOG_PREFIX) and Folder(spark, source).is_file(files):
+        # A stream refuses the path of a single file, but takes a pattern that matches only that file.
+        files = f"{{{files}}}"
+    return _read(spark.readStream.option("maxBytesPerTrigger", batch_bytes), source, name, files)
 
 
 def read_all_events(spark: SparkSession, source: str) -> DataFrame:
@@ -38,10 +43,10 @@ def read_all_events(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "clickstream_raw").unionByName(arrivals)
 
 
-def _read(reader: DataFrameReader | DataStreamReader, source: str, name: str) -> DataFrame:
+def _read(reader: DataFrameReader | DataStreamReader, source: str, name: str, files: str) -> DataFrame:
     source, declared = str(source), SCHEMAS.get(name)
     if not source.startswith(CATALOG_PREFIX):
-        return (reader.schema(declared) if declared else reader).parquet(f"{source.rstrip('/')}/{name}.parquet")
+        return (reader.schema(declared) if declared else reader).parquet(f"{source.rstrip('/')}/{files}")
     table = reader.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}")
     if not declared:
         return table

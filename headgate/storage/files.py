@@ -19,6 +19,9 @@ class Folder:
     def exists(self, name: str = ".") -> bool:
         return self._file_system.exists(self._path(name))
 
+    def is_file(self, name: str) -> bool:
+        return self._file_system.getFileStatus(self._path(name)).isFile()
+
     def names(self, name: str = ".") -> list[str]:
         """The sorted names inside `name`, without hidden files and markers."""
         if not self.exists(name):

@@ -58,6 +58,10 @@ class Consumer(ABC):
 
     def consume_table(self, source: str, table: str, order: str, replay_batches: int) -> None:
         """Replay a table in that many batches or, with 0, follow it and consume the files that are new."""
+        replayed = self._folder.exists("inbox")
+        if self._folder.exists("checkpoint") and replayed != bool(replay_batches):
+            earlier = "replayed" if replayed else "followed"
+            raise ValueError(f"{self.name} has {earlier} its input here; switching would count those rows again")
         if replay_batches:
             self.replay(read_table(self.warehouse.spark, source, table), order, replay_batches)
         else:

@@ -76,10 +76,13 @@ class LiveChurnScores(Consumer):
         return known_events(stream, self._scoring_time)
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        self._state.apply(batch, load)
-        touched = self._state.features.lookup(batch, ["user_id"]).withColumn("as_of", instant(self._scoring_time))
-        scored = self._model.score(touched)
+        if self._state.features.has(load):
+            return
+        touched = self._state.stage(batch, load)
+        scored = self._model.score(touched.rows.withColumn("as_of", instant(self._scoring_time)))
+        # The scores go first: while the features are unchanged, a repeated batch arrives at the same rows.
         self.scores.upsert(scored.select("user_id", "total_events", "last_seen", "probability"), load)
+        self._state.features.upsert(touched, load)
 
 
 def stream_user_features(

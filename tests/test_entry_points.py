@@ -31,6 +31,13 @@ def test_options_reach_the_job_and_the_result_is_written(spark, awkward_source,
     assert rows_of(spark.read.parquet(output)) == rows_of(expected)
 
 
+def test_a_stream_command_follows_its_table_and_counts_each_file_once(spark, awkward_source, warehouse):
+    for _ in range(2):
+        assert main(["stream_hourly_event_counts", "--source", awkward_source, "--warehouse", warehouse.root]) == 0
+    assert_matches_sql(warehouse.read("hourly_event_counts"), jobs.stream_hourly_event_counts, awkward_source)
+    assert warehouse.table("hourly_event_counts").version().number == 1
+
+
 def test_a_scheduled_job_must_be_told_its_time(capsys):
     with pytest.raises(SystemExit):
         main(["churn_daily_job", "--source", "in", "--warehouse", "out"])

@@ -170,6 +170,13 @@ def test_alerts_follow_the_clock_and_late_events(warehouse):
     assert alerts() == []
 
 
+def test_following_a_partitioned_table_keeps_its_partition_column(spark, awkward_source, warehouse, tmp_path):
+    arrivals = read_table(spark, awkward_source, "clickstream_arrivals").where("event_type IN ('click', 'signup')")
+    arrivals.write.partitionBy("event_type").parquet(str(tmp_path / "clickstream_arrivals.parquet"))
+    counts = jobs.stream_hourly_event_counts(spark, str(tmp_path), warehouse=warehouse, replay_batches=0)
+    assert rows_of(counts.select("event_type").distinct()) == [("click",), ("signup",)]
+
+
 def test_following_a_table_consumes_only_its_new_files(spark, warehouse, tmp_path):
     folder = tmp_path / "clickstream_arrivals.parquet"
     folder.mkdir()
@@ -177,3 +184,5 @@ def test_following_a_table_consumes_only_its_new_files(spark, warehouse, tmp_pat
         pq.write_table(arrow_table([(*event(START), START)], SCHEMAS["clickstream_arrivals"]), folder / f"{number}")
         features = jobs.stream_user_features(spark, str(tmp_path), warehouse=warehouse, replay_batches=0)
         assert rows_of(features.select("total_events", "unique_pages")) == [(number, 1)]
+    with pytest.raises(ValueError, match="has followed"):
+        jobs.stream_user_features(spark, str(tmp_path), warehouse=warehouse, replay_batches=2)

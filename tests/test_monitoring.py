@@ -31,6 +31,7 @@ def test_only_results_after_a_failure_in_the_same_chain_are_breaches(spark, make
         {"validate_customers": [verdict('"false"'), INFO], "customer_report": [REPORT]},
         {"validate_customers": [ERROR], "customer_report": [INFO, None, REPORT[:-1]], "train_model": [REPORT]},
         {"land_events": [REPORT], "build_features": [ERROR], "unknown": [REPORT], "other": [ERROR]},
+        {"build_features": [ERROR, REPORT, INFO], "train_model": [REPORT]},
     )
     source = make_source(run_messages=messages * 2)
     breaches = jobs.run_gate_breaches(spark, source)
