@@ -73,7 +73,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.set_defaults(job=job)
-    command.add_argument("--source", required=True, help="folder of <table>.parquet inputs, or catalog:<schema>")
+    command.add_argument("--source", required=True, help="folder of Parquet inputs, catalog:SCHEMA or warehouse:ROOT")
     command.add_argument("--output", help="write the result as Parquet to this new folder instead of showing it")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to show (default: 20)")
     for name, parameter in inspect.signature(job).parameters.items():

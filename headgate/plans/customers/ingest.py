@@ -10,7 +10,7 @@ from headgate.operators.hours import landing_hour
 from headgate.operators.landings import json_fields_by_source
 from headgate.sources.feeds import LOADED, parse_feed_lines, read_feed_files
 from headgate.sources.schemas import CUSTOMER_COLUMNS
-from headgate.sources.tables import read_since, read_table
+from headgate.sources.tables import LANDED_CUSTOMERS, read_since, read_table
 from headgate.storage.scratch import cached
 from headgate.storage.warehouse import Warehouse
 
@@ -23,7 +23,7 @@ def ingest_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
     A line is new if neither table has it, so the tables are their own ledger and a run may stop at any point.
     """
-    landed = warehouse.table("customers_landed", partition_by="landing_hour")
+    landed = warehouse.table(LANDED_CUSTOMERS, partition_by="landing_hour")
     quarantine = warehouse.table("customer_lines_quarantine")
 
     pending = lines.select("*", landing_hour())

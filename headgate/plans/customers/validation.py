@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from headgate.functions.ratios import rate
 from headgate.operators.customers import broken_row_rules, profile_customers
 from headgate.operators.hours import Period, landing_hour
-from headgate.operators.keys import with_keys, without_keys
 from headgate.operators.quality import (
     MAX_NULL_RATE,
     MIN_ROWS,
@@ -127,11 +126,12 @@ def hourly_validation(
     period = period or Period.covering(counts)
 
     gate = Gate(min_rows, max_null_rate)
-    passing = gate.judge(counts).where(F.col("validation") == PASSED)
+    # One timestamp per hour, under 9,000 a year, whatever the size of the landings.
+    passing = F.broadcast(gate.judge(counts).where(F.col("validation") == PASSED).select("landing_hour"))
     published = warehouse.table("customer_hours_published", partition_by="landing_hour")
     held = warehouse.table("customer_hours_held", partition_by="landing_hour")
-    draft = published.stage(with_keys(landings, passing, ["landing_hour"]))
-    held.replace_partitions(without_keys(landings, passing, ["landing_hour"]), period.starts())
+    draft = published.stage(landings.join(passing, "landing_hour", "left_semi"))
+    held.replace_partitions(landings.join(passing, "landing_hour", "left_anti"), period.starts())
     published.replace_partitions(draft, period.starts())
 
     written = draft.rows.groupBy("landing_hour").agg(F.count("*").alias("published_rows"))

@@ -51,10 +51,10 @@ def user_features(spark: SparkSession, source: str, *, table: str = "clickstream
 def feature_preview(spark: SparkSession, source: str, *, rows: int = PREVIEW_ROWS) -> DataFrame:
     """Show the feature rows with the least user ids, so that the same ones come each time.
 
-    The users are chosen from the id column first, which spares counting the pages of everyone else.
+    The `rows` users are chosen from the id column first, which spares counting the pages of everyone else.
     """
     events = read_table(spark, source, "clickstream_raw")
-    users = _first_users(events.select("user_id").distinct(), rows)
+    users = F.broadcast(_first_users(events.select("user_id").distinct(), rows))
     return _first_users(build_features(join_on(events, users, ["user_id"])), rows)
 
 

@@ -1,25 +1,39 @@
-"""Input tables by name.
+"""Input tables by name. A `source` takes one of three forms:
 
-A `source` is either a folder that holds `<name>.parquet` files or folders, or `catalog:<schema>` for the tables
-of a catalog schema.
+    <folder>            `<name>.parquet` files or folders
+    catalog:<schema>    the tables of a catalog schema
+    warehouse:<root>    what other jobs have written, so that the ingests feed the reports and the features
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from headgate.functions.timestamps import instant
+from headgate.functions.timestamps import as_utc, instant
 from headgate.sources.schemas import EVENT_COLUMNS, SCHEMAS
 from headgate.storage.files import Folder
+from headgate.storage.warehouse import Warehouse
 
 CATALOG_PREFIX = "catalog:"
+WAREHOUSE_PREFIX = "warehouse:"
+
+# The tables that the ingest jobs fill. In a warehouse they stand in for the raw tables.
+LANDED_CUSTOMERS = "customers_landed"
+LANDED_EVENTS = "clickstream_events"
+_STAND_INS = {"customers_raw": LANDED_CUSTOMERS, "clickstream_raw": LANDED_EVENTS}
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """A table as it stands now, with its declared schema if it has one."""
-    return _read(spark.read, source, name, f"{name}.parquet")
+    """A table as it stands now, with its declared columns if it has any."""
+    source = str(source)
+    if source.startswith(CATALOG_PREFIX):
+        return _as_declared(spark.read.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}"), name)
+    if source.startswith(WAREHOUSE_PREFIX):
+        return _as_declared(_read_stored(Warehouse(spark, source.removeprefix(WAREHOUSE_PREFIX)), name), name)
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(f"{source}/{name}.parquet")
 
 
 def read_since(spark: SparkSession, source: str, name: str, time: str, since: datetime | None) -> DataFrame:
@@ -28,26 +42,36 @@ def read_since(spark: SparkSession, source: str, name: str, time: str, since: da
     return table.where(table[time] >= instant(since)) if since else table
 
 
+def read_all_events(spark: SparkSession, source: str) -> DataFrame:
+    """The raw events and those that have arrived since, repeats included."""
+    arrivals = read_table(spark, source, "clickstream_arrivals").select(*EVENT_COLUMNS)
+    return read_table(spark, source, "clickstream_raw").unionByName(arrivals)
+
+
 def stream_table(spark: SparkSession, source: str, name: str, batch_bytes: int = 100 * 2**30) -> DataFrame:
-    """A table that grows by new files, as a stream whose batches read about `batch_bytes` each."""
+    """An input table that grows by new files, as a stream whose batches read about `batch_bytes` each."""
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    if source.startswith(CATALOG_PREFIX):
+        return _as_declared(reader.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}"), name)
+    if source.startswith(WAREHOUSE_PREFIX):
+        raise ValueError("A warehouse table can be replayed but not followed, as its files get rewritten")
     files = f"{name}.parquet"
-    if not source.startswith(CATALOG_PREFIX) and Folder(spark, source).is_file(files):
+    if Folder(spark, source).is_file(files):
         # A stream refuses the path of a single file, but takes a pattern that matches only that file.
         files = f"{{{files}}}"
-    return _read(spark.readStream.option("maxBytesPerTrigger", batch_bytes), source, name, files)
+    return reader.schema(SCHEMAS[name]).parquet(f"{source}/{files}")
 
 
-def read_all_events(spark: SparkSession, source: str) -> DataFrame:
-    """The raw events and those that have arrived since, repeats included."""
-    arrivals = read_table(spark, source, "clickstream_arrivals").select(*EVENT_COLUMNS)
-    return read_table(spark, source, "clickstream_raw").unionByName(arrivals)
+def _read_stored(warehouse: Warehouse, name: str) -> DataFrame:
+    if name == "run_messages":
+        return warehouse.log.all_messages()
+    return warehouse.read(name if warehouse.table(name).exists() else _STAND_INS.get(name, name))
 
 
-def _read(reader: DataFrameReader | DataStreamReader, source: str, name: str, files: str) -> DataFrame:
-    source, declared = str(source), SCHEMAS.get(name)
-    if not source.startswith(CATALOG_PREFIX):
-        return (reader.schema(declared) if declared else reader).parquet(f"{source.rstrip('/')}/{files}")
-    table = reader.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}")
-    if not declared:
+def _as_declared(table: DataFrame, name: str) -> DataFrame:
+    if name not in SCHEMAS:
         return table
-    return table.select(*[table[column.name].cast(column.dataType) for column in StructType.fromDDL(declared)])
+    zoned = {column: as_utc(table[column]) for column, kind in table.dtypes if kind == "timestamp"}
+    return table.withColumns(zoned).select(
+        *[F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(SCHEMAS[name])]
+    )

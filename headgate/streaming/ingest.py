@@ -8,6 +8,7 @@ from headgate.operators.frames import union_all
 from headgate.operators.keys import least_per, nulls_last
 from headgate.sources.broker import parse_records
 from headgate.sources.schemas import EVENT, EVENT_COLUMNS
+from headgate.sources.tables import LANDED_EVENTS
 from headgate.storage.scratch import cached
 from headgate.storage.tables import Load
 from headgate.storage.warehouse import Warehouse
@@ -32,7 +33,7 @@ class EventIngest(Consumer):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         columns = f"{EVENT}, event_date date, arrived_at timestamp_ntz"
-        self.events = warehouse.table("clickstream_events", partition_by="event_date", columns=columns)
+        self.events = warehouse.table(LANDED_EVENTS, partition_by="event_date", columns=columns)
         self.quarantine = warehouse.table("stream_records_quarantine")
 
     def prepare(self, stream: DataFrame) -> DataFrame:

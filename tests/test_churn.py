@@ -232,6 +232,46 @@ def test_promotion_keeps_both_models_and_uses_the_better(spark, sample_source, w
     assert registry.in_use() == winner
 
 
+def test_daily_job_and_scores_on_awkward_users(spark, awkward_source, warehouse):
+    training = examples(awkward_source)
+    _, score = newton_fit(training, 0.01)
+    (run,) = jobs.churn_daily_job(spark, awkward_source, warehouse=warehouse).collect()
+    area = roc_area(score(training), training.label)
+    assert run[5:] == (len(training), training.label.sum(), pytest.approx(area, abs=1e-3))
+
+    scores = by_user(jobs.churn_batch_scores(spark, awkward_source, warehouse=warehouse))
+    assert list(scores.probability) == pytest.approx(score(examples(awkward_source, RUN_TIME)), abs=1e-6)
+
+
+def test_backtest_and_promotion_on_events_at_the_very_cutoffs(spark, awkward_source, as_on_a_cluster):
+    oldest, older, newest = (examples(awkward_source, CUTOFF - weeks * WEEK) for weeks in (2, 1, 0))
+    result = by_user(jobs.churn_backtest(spark, awkward_source))
+    for cutoff, training, test in ((CUTOFF - WEEK, oldest, older), (CUTOFF, older, newest)):
+        scored = result[result.cutoff == cutoff]
+        assert scored.label.to_dict() == test.label.to_dict()
+        assert list(scored.probability) == pytest.approx(newton_fit(training, 0.01)[1](test), abs=1e-6)
+
+    areas = [roc_area(newton_fit(training, 0.01)[1](newest), newest.label) for training in (oldest, older)]
+    assert [row.auc for row in jobs.churn_model_promotion(spark, awkward_source).collect()] == pytest.approx(areas)
+
+
+def test_tuning_and_lift_use_out_of_fold_scores_of_awkward_users(spark, awkward_source):
+    users = examples(awkward_source)
+    folds = np.array([zlib.crc32(user.encode()) % 3 for user in users.index])
+    chance = np.zeros(len(users))
+    for fold in range(3):
+        chance[folds == fold] = newton_fit(users[folds != fold], 0.01)[1](users[folds == fold])
+
+    (tuned,) = jobs.churn_model_tuning(spark, awkward_source, penalties=[0.01]).collect()
+    assert tuned.log_loss == pytest.approx(-np.log(np.where(users.label == 1, chance, 1 - chance)).mean(), rel=1e-6)
+
+    ranked = users.assign(chance=chance).sort_values("chance", ascending=False, kind="stable")
+    deciles = ranked.groupby(10 * np.arange(len(users)) // len(users))
+    table = sorted(jobs.churn_lift_table(spark, awkward_source).collect())
+    assert [row.churners for row in table] == list(deciles.label.sum())
+    assert [row.mean_probability for row in table] == pytest.approx(list(deciles.chance.mean()), abs=1e-6)
+
+
 def test_streamed_scores_equal_batch_scores_despite_stops(spark, awkward_source, warehouse):
     jobs.churn_daily_job(spark, awkward_source, warehouse=warehouse)
     result, stops = run_with_a_stop_after_every_commit(
