@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from headgate.functions.text import normalized_email
 from headgate.operators.components import connected_components
+from headgate.operators.frames import union_all
 from headgate.operators.keys import greatest_per, join_on
 from headgate.operators.running import OrderedRows, Running
 from headgate.sources.schemas import CUSTOMER_COLUMNS, CUSTOMER_FIELDS
@@ -13,6 +14,11 @@ from headgate.storage.scratch import materialize
 # Which of two landings is the newer. It does not depend on the order in which they are loaded.
 LANDING_ORDER = ("landed_at", "landing_id")
 
+VERSION_COLUMNS = (
+    "customer_id string, version_no bigint, name string, email string, status string, created_at timestamp_ntz, "
+    "valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean"
+)
+
 
 def identified_landings(landings: DataFrame) -> DataFrame:
     """The landings that name a customer, reduced to the record and its place in time."""
@@ -36,20 +42,24 @@ def newer_records(landings: DataFrame, stored: DataFrame) -> DataFrame:
     return join_on(newest, previous, ["customer_id"], "left").where(F.struct(*LANDING_ORDER) > stored_order)
 
 
-def record_versions(landings: DataFrame) -> DataFrame:
-    """One row per run of equal records of a customer, with the period in which it was valid."""
-    record = F.struct(*CUSTOMER_FIELDS)
-    starts = (
-        OrderedRows.of(identified_landings(landings), ["customer_id"], LANDING_ORDER)
+def record_versions(landings: DataFrame, preceding: DataFrame) -> DataFrame:
+    """One row per run of equal records of a customer, with the period in which it was valid.
+
+    `preceding` holds the version that was valid just before a customer's first of these landings, if there is one.
+    It is returned again with its new end, and the numbering continues from it.
+    """
+    resumed = preceding.select(*CUSTOMER_COLUMNS, F.col("valid_from").alias("landed_at"), "version_no")
+    records = materialize(union_all([identified_landings(landings), resumed]))
+    record, counts_as = F.struct(*CUSTOMER_FIELDS), F.coalesce("version_no", F.lit(1))
+    versions = (
+        OrderedRows.of(records, ["customer_id"], LANDING_ORDER)
         .with_running({"before": Running(F.max, F.struct(*LANDING_ORDER, record.alias("record")))})
-        .keep(~F.col("before.record").eqNullSafe(record), [*CUSTOMER_COLUMNS, *LANDING_ORDER])
-    )
-    versions = starts.with_running(
-        {"earlier": Running(F.sum, F.lit(1)), "valid_to": Running(F.min, "landed_at", later=True)}
+        .keep(~F.col("before.record").eqNullSafe(record), records.columns)
+        .with_running({"earlier": Running(F.sum, counts_as), "valid_to": Running(F.min, "landed_at", later=True)})
     )
     return versions.rows.select(
         "customer_id",
-        (F.col("earlier") + 1).alias("version_no"),
+        (F.col("earlier") + counts_as).alias("version_no"),
         *CUSTOMER_FIELDS,
         F.col("landed_at").alias("valid_from"),
         "valid_to",

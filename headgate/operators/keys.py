@@ -62,7 +62,7 @@ def nulls_last(*names: str) -> list[Column | str]:
 
 
 def changes_between(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The upserts and `DELETED` rows that turn `old` into `new`. Both hold each key once."""
+    """The upserts, and the `DELETED` rows with their last values, that turn `old` into `new`. Keys are unique."""
     values = F.struct(*[name for name in new.columns if name not in key])
     sides = old.select(*key, values.alias("old")).unionByName(
         new.select(*key, values.alias("new")), allowMissingColumns=True
@@ -71,7 +71,8 @@ def changes_between(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataF
         sides.groupBy(*key)
         .agg(F.max("old").alias("old"), F.max("new").alias("new"))
         .where(~F.col("old").eqNullSafe(F.col("new")))
-        .select(*key, "new.*", F.col("new").isNull().alias(DELETED))
+        .withColumn("last", F.coalesce("new", "old"))
+        .select(*key, "last.*", F.col("new").isNull().alias(DELETED))
     )
 
 

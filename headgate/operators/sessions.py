@@ -1,11 +1,15 @@
 """Sessions: runs of a user's events with no pause longer than a gap."""
 
 from datetime import datetime, timedelta
+from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from headgate.functions.timestamps import SECOND, elapsed, floor_to, instant
+from headgate.functions.timestamps import DAY, SECOND, elapsed, floor_to, instant
 from headgate.operators.events import attributable
 
 SESSION_GAP = timedelta(minutes=30)
@@ -14,6 +18,8 @@ SESSION_COLUMNS = (
     "user_id string, session_start timestamp_ntz, session_end timestamp_ntz, event_count bigint, purchases bigint"
 )
 
+_REACH_RANGES = 8
+
 
 def session_pieces(events: DataFrame, gap: timedelta) -> DataFrame:
     """Events reduced to one partial session per user and time slot of length `gap`.
@@ -53,6 +59,23 @@ def join_pieces(pieces: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
+def within_reach_of(events: DataFrame, gap: timedelta) -> Column:
+    """A filter that keeps all sessions which these events could extend or join, and that a scan can prune by.
+
+    One range from the first event to the last would span all history as soon as a single device's clock is wrong.
+    The days of the events are therefore split into a few ranges, at the longest stretches without any.
+    """
+    days = sorted(day for (day,) in events.select(floor_to(F.col("event_timestamp"), DAY)).distinct().collect())
+    breaks = sorted(nlargest(_REACH_RANGES - 1, pairwise(days), key=lambda pair: pair[1] - pair[0]))
+    firsts, lasts = days[:1] + [after for _, after in breaks], [before for before, _ in breaks] + days[-1:]
+    ranges = [
+        (F.col("session_end") >= instant(first) - F.lit(gap))
+        & (F.col("session_start") <= instant(last) + F.lit(DAY + gap))
+        for first, last in zip(firsts, lasts, strict=True)
+    ]
+    return reduce(or_, ranges, F.lit(False))
+
+
 def build_sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """One row per user and session. A pause of exactly `gap` does not end a session."""
     return join_pieces(session_pieces(events, gap), gap)

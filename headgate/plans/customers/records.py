@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headgate.functions.timestamps import instant
 from headgate.operators.customer_records import (
     LANDING_ORDER,
+    VERSION_COLUMNS,
     base_records,
     identified_landings,
     identity_clusters,
@@ -12,10 +14,11 @@ from headgate.operators.customer_records import (
     record_versions,
     status_changes,
 )
-from headgate.operators.frames import slice_filters, union_all, value_range
+from headgate.operators.frames import slice_filters, union_all
 from headgate.operators.keys import join_on
 from headgate.sources.schemas import CUSTOMER_COLUMNS, CUSTOMER_FIELDS
 from headgate.sources.tables import read_table
+from headgate.storage.scratch import materialize
 from headgate.storage.warehouse import Warehouse
 
 
@@ -65,19 +68,28 @@ class CustomerHistory:
 
     def __init__(self, warehouse: Warehouse):
         self._landings = warehouse.table("customer_history_landings")
-        self._versions = warehouse.table("customer_history", key=["customer_id", "version_no"])
+        self._versions = warehouse.table("customer_history", key=["customer_id", "version_no"], columns=VERSION_COLUMNS)
 
     def merge(self, landings: DataFrame) -> None:
         """Take in one load, in any order and any number of times.
 
-        Versions are rebuilt for the customers in the load, and written from the load's earliest landing onwards.
-        More landings never mean fewer versions, so no stored version has to be deleted.
+        A customer's versions are rebuilt from their earliest landing in the load onwards, so a load that is on time
+        reads no older landing. More landings never mean fewer versions, so no stored version has to be deleted.
         """
         landings = identified_landings(landings)
-        self._landings.append(self._landings.missing(landings, ["landing_id"], value_range(landings, "landing_id")))
-        touched = landings.groupBy("customer_id").agg(F.min("landed_at").alias("earliest"))
-        versions = join_on(record_versions(self._landings.lookup(landings, ["customer_id"])), touched, ["customer_id"])
-        self._versions.upsert(versions.where("is_current OR valid_to >= earliest").drop("earliest"))
+        start, *ids = landings.agg(F.min("landed_at"), F.min("landing_id"), F.max("landing_id")).first()
+        if start is None:
+            return
+        self._landings.append(self._landings.missing(landings, ["landing_id"], F.col("landing_id").between(*ids)))
+
+        earliest, by_customer = F.col("earliest"), ["customer_id"]
+        touched = materialize(landings.groupBy("customer_id").agg(F.min("landed_at").alias("earliest")))
+        recent = self._landings.read().where(F.col("landed_at") >= instant(start))
+        following = join_on(recent, touched, by_customer).where(F.col("landed_at") >= earliest)
+        preceding = join_on(self._versions.lookup(touched, by_customer), touched, by_customer).where(
+            (F.col("valid_from") < earliest) & (F.col("is_current") | (F.col("valid_to") >= earliest))
+        )
+        self._versions.upsert(record_versions(following, preceding))
 
     def read(self) -> DataFrame:
         return self._versions.read()

@@ -25,7 +25,7 @@ from headgate.storage.files import Folder, Journal
 
 WRITE_ID = "write_id"
 
-# A table, or one of its partitions, that has grown to more writes than this is rewritten as one.
+# When a table, or one of its partitions, has gained more writes than this, they are rewritten as one.
 MAX_WRITES = 48
 
 
@@ -46,6 +46,8 @@ class Version:
 
     number: int = 0
     folders: Sequence[str] = ()
+    # The folders that appends and upserts have added, as opposed to those written as a whole.
+    added: Sequence[str] = ()
     schema: dict[str, Any] | None = None
     key: Sequence[str] = ()
     loads: dict[str, int] = field(default_factory=dict)
@@ -111,10 +113,14 @@ class Table:
         version = self.version(number)
         return self._live_rows(version.folders, version)
 
-    def lookup(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The current rows whose `on` columns, which are part of any key, occur in `wanted`."""
+    def lookup(self, wanted: DataFrame, on: Sequence[str], within: Column | None = None) -> DataFrame:
+        """The current rows whose `on` columns, which are part of any key, occur in `wanted`.
+
+        `within` filters the scan. Once it holds for a row, it must hold for all later rows with the same key.
+        """
         version = self.version()
-        found = with_keys(self._scan(version.folders, self._schema(version)), wanted, on)
+        stored = self._scan(version.folders, self._schema(version))
+        found = with_keys(stored if within is None else stored.where(within), wanted, on)
         if version.key and len(version.folders) > 1:
             found = greatest_per(found, version.key, [WRITE_ID])
         return _without_deleted(found)
@@ -131,16 +137,7 @@ class Table:
 
     def stage(self, rows: DataFrame) -> Draft:
         """Write `rows` next to the table without making them part of it."""
-        base = self.version()
-        name = f"{WRITE_ID}={base.number + 1:010d}-{uuid4().hex[:8]}"
-        target = f"{self._folder.uri}/{name}"
-        if self._partition_by:
-            _rebalanced(rows, self._partition_by).write.partitionBy(self._partition_by).parquet(target)
-            folders = [f"{name}/{partition}" for partition in self._folder.names(name)]
-        else:
-            rows.write.parquet(target)
-            folders = [name]
-        return Draft(self._scan(folders, _stored_schema(rows)).select(*map(quoted, rows.columns)), folders, base)
+        return self._stage(rows, self.version())
 
     def replace(self, rows: DataFrame | Draft, load: Load | None = None, **notes: Any) -> None:
         """Make `rows` the whole table."""
@@ -157,7 +154,7 @@ class Table:
         """Add `rows`. Partitions that get none keep their files."""
         if load is None or not self.has(load):
             draft = self._draft(rows)
-            self._compact(self._commit(draft, draft.base.folders, load, notes))
+            self._compact(self._commit(draft, draft.base.folders, load, notes, added=draft.folders))
 
     def upsert(self, rows: DataFrame | Draft, load: Load | None = None, **notes: Any) -> None:
         """Insert or replace rows by key, one row per key. A true `DELETED` column removes the key instead.
@@ -178,11 +175,27 @@ class Table:
             f"{self._folder.uri}/{name}" for name in self._folder.names() if name not in needed and name < unfinished
         ]
 
+    def _stage(self, rows: DataFrame, base: Version) -> Draft:
+        name = f"{WRITE_ID}={base.number + 1:010d}-{uuid4().hex[:8]}"
+        target = f"{self._folder.uri}/{name}"
+        if self._partition_by:
+            _rebalanced(rows, self._partition_by).write.partitionBy(self._partition_by).parquet(target)
+            folders = [f"{name}/{partition}" for partition in self._folder.names(name)]
+        else:
+            rows.write.parquet(target)
+            folders = [name]
+        return Draft(self._scan(folders, _stored_schema(rows)).select(*map(quoted, rows.columns)), folders, base)
+
     def _draft(self, rows: DataFrame | Draft) -> Draft:
         return rows if isinstance(rows, Draft) else self.stage(rows)
 
     def _commit(
-        self, draft: Draft, kept: Sequence[str], load: Load | None = None, notes: dict[str, Any] | None = None
+        self,
+        draft: Draft,
+        kept: Sequence[str],
+        load: Load | None = None,
+        notes: dict[str, Any] | None = None,
+        added: Sequence[str] = (),
     ) -> Version:
         base, schema = draft.base, _stored_schema(draft.rows)
         if kept and _column_types(schema) != _column_types(self._schema(base)):
@@ -190,6 +203,7 @@ class Table:
         version = Version(
             number=base.number + 1,
             folders=[*kept, *draft.folders],
+            added=sorted({*base.added} & {*kept} | {*added}),
             schema=schema.jsonValue(),
             key=self._key,
             loads=base.loads | ({load.name: load.sequence} if load else {}),
@@ -199,10 +213,13 @@ class Table:
         return version
 
     def _compact(self, version: Version) -> None:
-        writes = Counter(_partition(name) for name in version.folders)
-        crowded = [name for name in version.folders if writes[_partition(name)] > MAX_WRITES]
-        if crowded:
-            self.replace_partitions(self._live_rows(crowded, version), ())
+        writes = Counter(_partition(name) for name in version.added)
+        # Upserts have to be folded into the rows that they replace; appended rows are only merged with each other.
+        candidates = version.folders if version.key else version.added
+        if crowded := [name for name in candidates if writes[_partition(name)] > MAX_WRITES]:
+            merged = set(crowded)
+            kept = [name for name in version.folders if name not in merged]
+            self._commit(self._stage(self._live_rows(crowded, version), version), kept)
 
     def _live_rows(self, folders: Sequence[str], version: Version) -> DataFrame:
         schema = self._schema(version)

@@ -73,7 +73,7 @@ class Consumer(ABC):
         The rows are written once, one folder per batch, and the folders are moved into the stream's inbox in turn.
         A consumer replays once: calling this again finishes a replay that was stopped, and otherwise does nothing.
         """
-        if not self._folder.exists("waiting"):
+        if not (self._folder.exists("waiting") or self._folder.exists("inbox")):
             self._write_batches(rows, order, batches)
         self._folder.create_folder("inbox")
         reader = rows.sparkSession.readStream.schema(rows.select(*self.inputs).schema)

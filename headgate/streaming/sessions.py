@@ -1,7 +1,7 @@
 """Sessions and inactivity alerts that late events can still extend, join or withdraw.
 
 Spark's `session_window` closes a session for good at the watermark. Here the sessions are a table, and each batch
-is merged into the sessions of its users.
+is merged into those sessions of its users that lie near its events.
 """
 
 from collections.abc import Callable
@@ -14,7 +14,14 @@ from headgate.functions.timestamps import WEEK, instant
 from headgate.operators.events import attributable
 from headgate.operators.frames import union_all
 from headgate.operators.keys import changes_between
-from headgate.operators.sessions import SESSION_COLUMNS, SESSION_GAP, join_pieces, session_pieces, silence_alerts
+from headgate.operators.sessions import (
+    SESSION_COLUMNS,
+    SESSION_GAP,
+    join_pieces,
+    session_pieces,
+    silence_alerts,
+    within_reach_of,
+)
 from headgate.plans.defaults import RUN_TIME
 from headgate.storage.tables import Load
 from headgate.storage.warehouse import Warehouse
@@ -39,9 +46,9 @@ class LiveSessions(Consumer):
         return attributable(stream)
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        stored = self.sessions.lookup(batch, ["user_id"])
+        stored = self.sessions.lookup(batch, ["user_id"], within_reach_of(batch, self.gap))
         merged = join_pieces(stored.unionByName(session_pieces(batch, self.gap)), self.gap)
-        self.sessions.upsert(changes_between(stored, merged, _SESSION_KEY), load)
+        self.sessions.upsert(changes_between(stored, merged, _SESSION_KEY).sortWithinPartitions("session_start"), load)
 
 
 class InactivityAlerts(LiveSessions):

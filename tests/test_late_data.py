@@ -1,6 +1,8 @@
 """Loads and events that come late, twice or out of order."""
 
+import random
 from datetime import date, datetime
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,16 +10,17 @@ from pyspark.sql import functions as F
 
 from headgate import jobs
 from headgate.functions.timestamps import DAY, HOUR, MINUTE
+from headgate.operators.frames import slice_filters
 from headgate.plans.clickstream.event_table import MergedEvents
 from headgate.plans.customers.records import CurrentCustomers, CustomerHistory
 from headgate.plans.defaults import RUN_TIME
 from headgate.sources.schemas import SCHEMAS
 from headgate.sources.tables import read_table
-from headgate.storage.tables import Load
+from headgate.storage.tables import Load, Table
 from headgate.streaming.customers import LiveCustomerSummary
 from headgate.streaming.sessions import InactivityAlerts, LiveSessions
 from tests.awkward_tables import awkward_tables
-from tests.support import arrow_table, assert_matches_sql, frame, rows_of
+from tests.support import Stopped, arrow_table, assert_matches_sql, frame, rows_of
 
 START = datetime(2024, 2, 1, 6)
 
@@ -54,6 +57,18 @@ def test_a_late_load_turns_an_unchanged_resend_into_a_version(spark, warehouse):
     assert versions() == [(1, "new", 6, 7), (2, "active", 7, 8), (3, None, 8, 10), (4, "active", 10, None)]
 
 
+def test_history_recovers_when_a_stopped_load_is_retried_after_other_loads(spark, awkward_source, warehouse):
+    landings = read_table(spark, awkward_source, "customer_landings")
+    early, middle, late = (landings.where(part) for part in slice_filters(landings, "landed_at", 3))
+    history = CustomerHistory(warehouse)
+    history.merge(early)
+    with patch.object(Table, "upsert", side_effect=Stopped), pytest.raises(Stopped):
+        history.merge(middle)
+    for load in (late, middle, late):
+        history.merge(load)
+    assert_matches_sql(history.read(), jobs.customer_history, awkward_source)
+
+
 def test_merging_events_writes_only_under_dates_with_new_ones(spark, warehouse):
     events = MergedEvents(warehouse)
     events.start(frame(spark, [event(START, "a"), event(START + DAY, "b")], "clickstream_raw"))
@@ -147,6 +162,23 @@ def test_a_late_event_joins_two_sessions(warehouse):
     assert rows_of(live.sessions.read()) == [("u", START, START + HOUR, 3, 0)]
 
 
+def test_sessions_do_not_depend_on_the_order_of_the_batches(spark, make_source, warehouse):
+    draw = random.Random(4)
+    midnights = [datetime(2024, 1, 1) + day * DAY for day in range(0, 36, 3)] + [datetime(1970, 1, 1)]
+    times = [midnight + draw.randrange(-8, 8) * 15 * MINUTE for midnight in midnights for _ in range(9)]
+    events = [event(time, user=draw.choice("ab")) for time in times]
+    draw.shuffle(events)
+    # One batch holds only evenings, so its events reach the sessions of days that it does not touch.
+    evenings = [row for row in events[60:] if row[4].hour > 12]
+    batches = [events[:4], events[4:60], evenings, [row for row in events[60:] if row[4].hour <= 12], []]
+
+    live = LiveSessions(warehouse)
+    for number, batch in enumerate(batches):
+        feed(live, "clickstream_raw", number, batch)
+    source = make_source(clickstream_arrivals=[(*row, START) for row in events])
+    assert_matches_sql(live.sessions.read(), jobs.stream_user_sessions, source)
+
+
 def test_alerts_follow_the_clock_and_late_events(warehouse):
     def alerts():
         return [tuple(time and (time - START).days for time in row[1:]) for row in rows_of(live.alerts.read())]

@@ -82,6 +82,18 @@ def test_upserts_and_deletes_by_key_survive_compaction(spark, warehouse, monkeyp
     assert rows_of(table.lookup(frame(spark, [(None, 0), ("gone", 0)], PAIRS), ["key"])) == [(None, None)]
 
 
+def test_compaction_rewrites_appended_rows_once_and_leaves_the_rest(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_WRITES", 1)
+    table = warehouse.table("pairs", partition_by="key")
+    table.replace(frame(spark, [("busy", 0), ("quiet", 0)], PAIRS))
+    for pair in ((1, 2), (3, 4)):
+        before = table.locations()
+        for value in pair:
+            table.append(frame(spark, [("busy", value)], PAIRS))
+        assert table.locations()[:-1] == before
+    assert rows_of(table.read()) == [*[("busy", value) for value in range(5)], ("quiet", 0)]
+
+
 def test_only_the_named_partitions_are_replaced(spark, warehouse):
     columns = "hour timestamp_ntz, value bigint"
     first, second, third = (datetime(2024, 3, 10, hour) for hour in (1, 2, 3))
