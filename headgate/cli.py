@@ -5,6 +5,7 @@ A job's options are its keyword parameters. The exit status is 1 if a check on t
 
 import argparse
 import inspect
+import json
 import logging
 import re
 import sys
@@ -16,7 +17,7 @@ from typing import get_args, get_origin
 from pyspark.sql import SparkSession
 
 from headgate.jobs import JOBS
-from headgate.operators.quality import CheckFailed
+from headgate.operators.quality import CheckFailed, Rule
 from headgate.session import build_session
 from headgate.storage.warehouse import Warehouse
 
@@ -59,7 +60,20 @@ def utc_time(text: str) -> datetime:
     return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
 
 
-_READERS = {str: str, int: int, float: float, date: date.fromisoformat, datetime: utc_time, timedelta: duration}
+def rule(text: str) -> Rule:
+    """A JSON object with the fields of a `Rule`."""
+    return Rule(**json.loads(text))
+
+
+_READERS = {
+    str: str,
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    datetime: utc_time,
+    timedelta: duration,
+    Rule: rule,
+}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -94,8 +108,6 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     kind, container = parameter.annotation, get_origin(parameter.annotation)
     if container in (Sequence, UnionType):
         kind = get_args(kind)[0]
-    if kind not in _READERS:
-        return
     # A scheduled run must name its own time; a fixed default would silently go stale.
     required = isinstance(parameter.default, datetime)
     command.add_argument(

@@ -46,7 +46,9 @@ def stored_example_series(
     return {cutoff: examples.where(F.col("as_of") == instant(cutoff)) for cutoff in times}
 
 
-def retrain(warehouse: Warehouse, events: DataFrame, run_time: datetime, horizon: timedelta = HORIZON) -> Training:
+def retrain(
+    warehouse: Warehouse, events: DataFrame, run_time: datetime, horizon: timedelta = HORIZON, penalty: float = PENALTY
+) -> Training:
     """If the feature table is ready, train on the latest complete labels and put the new model to use.
 
     Without both churned and retained users there is nothing to learn, and the model in use stays.
@@ -54,12 +56,12 @@ def retrain(warehouse: Warehouse, events: DataFrame, run_time: datetime, horizon
     require_ready_features(warehouse, events)
     cutoff = run_time - horizon
     examples = stored_examples(events, cutoff, horizon)
-    model = train(examples)
+    model = train(examples, penalty)
     counts = model.trained_on
     auc = roc_area(model.score(examples), counts)
     if counts.has_both:
         registry = ModelRegistry(warehouse)
-        registry.promote(registry.save(model, cutoff=cutoff, training_auc=auc))
+        registry.promote(registry.save(model, cutoff=cutoff, penalty=penalty, training_auc=auc))
     training = Training(TRAINED if counts.has_both else SKIPPED, counts.users, counts.churned, auc)
     warehouse.log.report("train_model", model=MODEL_NAME, **asdict(training))
     return training
@@ -97,16 +99,18 @@ def churn_daily_job(
     warehouse: Warehouse | None = None,
     run_time: datetime = RUN_TIME,
     horizon: timedelta = HORIZON,
+    penalty: float = PENALTY,
 ) -> DataFrame:
     """The daily job: rebuild the feature table, confirm that it is complete, then train and save the churn model.
 
     Returns one row with the model's name and status, the counts of each stage and the ROC area on the training
-    users. A failed feature step or check raises, and the previous model stays in use.
+    users. A failed feature step or check raises, and the previous model stays in use. `churn_model_tuning` finds a
+    good `penalty`.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     events = read_table(spark, source, "clickstream_raw")
     features = publish_features(warehouse, events)
-    training = retrain(warehouse, events, run_time, horizon)
+    training = retrain(warehouse, events, run_time, horizon, penalty)
     feature_counts = (features.total_events, features.row_count, features.feature_count)
     return literal_frame(
         spark,

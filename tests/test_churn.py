@@ -232,10 +232,11 @@ def test_promotion_keeps_both_models_and_uses_the_better(spark, sample_source, w
     assert registry.in_use() == winner
 
 
-def test_daily_job_and_scores_on_awkward_users(spark, awkward_source, warehouse):
+@pytest.mark.parametrize("penalty", [0.01, 1.0])
+def test_daily_job_and_scores_on_awkward_users(spark, awkward_source, warehouse, penalty):
     training = examples(awkward_source)
-    _, score = newton_fit(training, 0.01)
-    (run,) = jobs.churn_daily_job(spark, awkward_source, warehouse=warehouse).collect()
+    _, score = newton_fit(training, penalty)
+    (run,) = jobs.churn_daily_job(spark, awkward_source, warehouse=warehouse, penalty=penalty).collect()
     area = roc_area(score(training), training.label)
     assert run[5:] == (len(training), training.label.sum(), pytest.approx(area, abs=1e-3))
 

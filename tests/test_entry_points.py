@@ -31,6 +31,12 @@ def test_options_reach_the_job_and_the_result_is_written(spark, awkward_source,
     assert rows_of(spark.read.parquet(output)) == rows_of(expected)
 
 
+def test_rules_can_be_given_as_json(spark, awkward_source, warehouse, capsys):
+    rule = """{"name": "no_pending", "observed": "count_if(status = 'pending')", "threshold": 0}"""
+    assert main(["gated_publish", "--source", awkward_source, "--warehouse", warehouse.root, "--rules", rule]) == 1
+    assert capsys.readouterr().err.endswith("no_pending should be at most 0\n")
+
+
 def test_a_stream_command_follows_its_table_and_counts_each_file_once(spark, awkward_source, warehouse):
     for _ in range(2):
         assert main(["stream_hourly_event_counts", "--source", awkward_source, "--warehouse", warehouse.root]) == 0
