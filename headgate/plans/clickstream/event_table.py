@@ -1,6 +1,6 @@
 """Keeping the event table free of repeats, and knowing which of its days are sound and which have changed."""
 
-from datetime import datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ from headgate.sources.schemas import EVENT_COLUMNS
 from headgate.sources.tables import read_since, read_table
 from headgate.storage.warehouse import Warehouse
 
+DAY_VERDICTS = "clickstream_day_verdicts"
+
 
 class MergedEvents:
     """An event table, laid out by event date, that holds each event id once.
@@ -69,10 +71,19 @@ def clickstream_daily_validation(
     warehouse: Warehouse | None = None,
     min_rows: int = MIN_ROWS,
     max_null_rate: float = MAX_NULL_RATE,
+    since: date | None = None,
 ) -> DataFrame:
-    """Write one verdict per event date on its row count and its share of events without a user."""
-    verdicts = validate_days(read_table(spark, source, "clickstream_raw"), Gate(min_rows, max_null_rate))
-    return (warehouse or Warehouse.scratch(spark)).publish("clickstream_day_verdicts", verdicts)
+    """Write one verdict per event date on its row count and its share of events without a user.
+
+    With `since`, only the dates from then on are judged again; the others keep their stored verdicts.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    events = read_since(spark, source, "clickstream_raw", "event_timestamp", since and datetime.combine(since, time()))
+    verdicts = validate_days(events, Gate(min_rows, max_null_rate))
+    if since and warehouse.table(DAY_VERDICTS).exists():
+        not_judged = F.col("event_date").isNull() | (F.col("event_date") < since)
+        verdicts = verdicts.unionByName(warehouse.read(DAY_VERDICTS).where(not_judged))
+    return warehouse.publish(DAY_VERDICTS, verdicts)
 
 
 def event_date_versions(spark: SparkSession, source: str, *, warehouse: Warehouse | None = None) -> DataFrame:

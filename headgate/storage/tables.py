@@ -128,7 +128,7 @@ class Table:
     def missing(self, rows: DataFrame, on: Sequence[str], within: Column | None = None) -> DataFrame:
         """Those of `rows` whose `on` columns are not stored yet. `within` prunes where to look for them.
 
-        The stored keys are narrowed to those of `rows` first, so a small load never shuffles a large table.
+        The stored keys are narrowed to those of `rows` first, which needs no shuffle if Spark can broadcast those.
         """
         if not self.exists():
             return rows

@@ -129,6 +129,14 @@ def test_the_serving_copy_ends_up_as_the_new_features(spark, awkward_source, war
     assert jobs.feature_table_changes(spark, awkward_source, warehouse=warehouse).isEmpty()
 
 
+def test_only_recent_days_are_judged_again(spark, make_source, warehouse):
+    events = [event(None), event(START), event(START + DAY - 6 * HOUR)]
+    jobs.clickstream_daily_validation(spark, make_source(clickstream_raw=events), warehouse=warehouse)
+    source = make_source(clickstream_raw=events * 2)
+    verdicts = jobs.clickstream_daily_validation(spark, source, warehouse=warehouse, since=date(2024, 2, 2))
+    assert [row[:2] for row in rows_of(verdicts)] == [(None, 1), (date(2024, 2, 1), 1), (date(2024, 2, 2), 2)]
+
+
 def test_date_versions_change_only_with_content(spark, make_source, warehouse):
     raw = [event(START), event(START), event(START + DAY), event(None)]
     arrivals = [(*row, START) for row in (event(START), event(START + DAY, page=""), event(START + 2 * DAY))]

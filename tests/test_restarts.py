@@ -3,6 +3,7 @@
 import pytest
 
 from headgate import jobs
+from headgate.storage import tables
 from headgate.storage.warehouse import Warehouse
 from headgate.streaming.ingest import EventIngest
 from tests.support import assert_matches_sql, query, rows_of, run_with_a_stop_after_every_commit
@@ -36,6 +37,21 @@ def test_streams(spark, awkward_source, warehouse, job):
     run_with_stops(job, spark, awkward_source, warehouse.root, replay_batches=2)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.clickstream_stream_ingest,
+        jobs.stream_customer_summary,
+        jobs.stream_inactivity_alerts,
+        jobs.stream_user_sessions,
+        jobs.user_features_incremental,
+    ],
+)
+def test_compaction_between_loads_changes_nothing(spark, awkward_source, monkeypatch, job):
+    monkeypatch.setattr(tables, "MAX_WRITES", 1)
+    assert_matches_sql(job(spark, awkward_source), job, awkward_source)
+
+
 def test_stream_ingest_accounts_for_every_record_once(spark, awkward_source, warehouse):
     run_with_stops(jobs.clickstream_stream_ingest, spark, awkward_source, warehouse.root, replay_batches=2)
     ingest = EventIngest(warehouse)
