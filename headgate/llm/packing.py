@@ -4,28 +4,29 @@ The pieces stay distributed. Only their length histogram goes to the planner, an
 of both depends on the capacity and not on the corpus.
 """
 
-import json
 from collections import Counter
 from functools import partial
-from itertools import chain, groupby, islice, pairwise
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from headgate.llm.batches import map_texts, running_total
+from headgate.llm.literals import integer_array
 from headgate.llm.packing_plan import Configuration, plan_sequences
 from headgate.llm.vocabularies import vocabulary_file
-from headgate.llm.words import NON_SPACE_CASED, Words, concatenated
+from headgate.llm.words import NON_SPACE_CASED, SPACE, Words, concatenated
 from headgate.storage.scratch import materialize
 
 CAPACITY = 2048
 TOKENIZER = "word_bpe_49k.json"
 ID_TYPE = np.dtype("<u4")
-# The words whose ids one worker remembers, at about 150 bytes each.
-REMEMBERED_WORDS = 1_000_000
+# The words whose ids one worker remembers, at about 40 bytes each.
+REMEMBERED_WORDS = 500_000
 
 
 def token_ids(spark: SparkSession, text: Column | str, tokenizer_file: str = TOKENIZER) -> Column:
@@ -36,10 +37,10 @@ def token_ids(spark: SparkSession, text: Column | str, tokenizer_file: str = TOK
     tokenizer = Tokenizer.from_file(str(vocabulary_file(tokenizer_file)))
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    # A worker loads a broadcast once, so the dictionary in it serves all the tasks of that worker.
-    shared = spark.sparkContext.broadcast((tokenizer, {}))
-    if _discards_white_space(tokenizer):
-        return map_texts(text, "binary", lambda: partial(_encode_by_word, *shared.value), slice_bytes=8 << 20)
+    # A worker loads a broadcast once, so the words that it remembers there serve all of its tasks.
+    shared = spark.sparkContext.broadcast((tokenizer, [pa.array([], pa.string()), pa.array([], pa.binary())]))
+    if _encodes_word_by_word(tokenizer):
+        return map_texts(text, "binary", lambda: partial(_encode_by_word, *shared.value), slice_bytes=4 << 20)
     return map_texts(text, "binary", lambda: partial(_encode_whole, shared.value[0]))
 
 
@@ -84,7 +85,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     slots = _slots(pieces.sparkSession, plan_sequences(demand))
     in_run = F.expr("length = run_length AND rank >= first_rank AND rank < first_rank + sequences * per_sequence")
     return (
-        _ranked_by_length(pieces)
+        _ranked_by_length(pieces, demand)
         .join(F.broadcast(slots), in_run)
         .selectExpr(
             "row.*",
@@ -106,14 +107,22 @@ def _length(ids: str) -> Column:
     return (F.octet_length(ids) / ID_TYPE.itemsize).cast("long")
 
 
-def _ranked_by_length(pieces: DataFrame) -> DataFrame:
-    """Number the pieces of each length from 0. All tasks share each length, as one may have most of the pieces."""
-    lanes = 8 * int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = pieces.select("length", F.struct("*").alias("row")).withColumn("lane", F.pmod(F.xxhash64("row"), lanes))
-    earlier_lanes = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
-    before = rows.groupBy("length", "lane").count().select("length", "lane", earlier_lanes.alias("before"))
-    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("row"))
-    return rows.join(before, ["length", "lane"]).select("length", "row", (F.col("before") + in_lane - 1).alias("rank"))
+def _ranked_by_length(pieces: DataFrame, demand: np.ndarray) -> DataFrame:
+    """Number the pieces of each length from 0.
+
+    One length may have most of the pieces, so each is dealt into as many lanes as its count needs. That makes at most
+    one lane per length and four per task, whose sizes are collected.
+    """
+    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = 1 + 4 * tasks * demand // max(demand.sum(), 1)
+    first_lane, length = running_total(lanes), F.col("length").cast("int")
+    lane = integer_array(first_lane)[length] + F.pmod(F.xxhash64("row"), integer_array(lanes)[length])
+    rows = pieces.select("length", F.struct("*").alias("row")).withColumn("lane", lane.cast("int"))
+
+    sizes = dict(rows.groupBy("lane").count().collect())
+    before = running_total([sizes.get(number, 0) for number in range(first_lane[-1])])
+    before = integer_array(before[:-1] - np.repeat(before[first_lane[:-1]], lanes))[F.col("lane")]
+    return rows.withColumn("rank", before + F.row_number().over(Window.partitionBy("lane").orderBy("row")) - 1)
 
 
 def _slots(spark: SparkSession, plan: Counter[Configuration]) -> DataFrame:
@@ -131,13 +140,21 @@ def _slots(spark: SparkSession, plan: Counter[Configuration]) -> DataFrame:
     return spark.createDataFrame(pa.table(list(np.array(runs, np.int64).reshape(-1, len(names)).T), names))
 
 
-def _discards_white_space(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer splits at white space and drops it, judged by a text with every kind of boundary."""
-    words = ["It's", "a", "Test", ",", "12", "3", "é", "!", "?", "end"]
-    text = "".join(word + space for word, space in zip(words, [" ", "  ", "\n", "\t", "\r\n"] * 2, strict=True))
-    by_word = [tokenizer.encode(word, add_special_tokens=False).ids for word in words]
-    splits = json.loads(tokenizer.to_str())["pre_tokenizer"] is not None
-    return splits and tokenizer.encode(text, add_special_tokens=False).ids == list(chain(*by_word))
+def _encodes_word_by_word(tokenizer: Tokenizer) -> bool:
+    """Whether it drops white space and parts words from their punctuation, judged by every kind of boundary."""
+    text = "It's a  Test,\n12\t3\r\né ! ? end."
+    words = _detached(pa.array([text]))[0].as_py().split()
+    whole, *by_word = (tokenizer.encode(part, add_special_tokens=False).ids for part in [text, *words])
+    return tokenizer.pre_tokenizer is not None and whole == list(chain(*by_word))
+
+
+def _detached(texts: pa.Array) -> pa.Array:
+    """A space before each full stop or comma that follows a-z, so that these make no further distinct words."""
+    raw, before = np.frombuffer(concatenated(texts), np.uint8), running_total(pc.binary_length(texts).to_numpy())
+    marks = np.flatnonzero((raw == ord(".")) | (raw == ord(",")))
+    marks = marks[(raw[marks - 1] >= ord("a")) & (raw[marks - 1] <= ord("z"))]
+    buffers = (before + np.searchsorted(marks, before)).astype(np.int32), np.insert(raw, marks, SPACE)
+    return pa.Array.from_buffers(pa.string(), len(texts), [None, *map(pa.py_buffer, buffers)])
 
 
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> list[bytes]:
@@ -145,24 +162,25 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> list[bytes]:
     return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
 
 
-def _encode_by_word(tokenizer: Tokenizer, remembered: dict[str, bytes], texts: pa.Array) -> list[bytes]:
-    words = Words.of(texts, NON_SPACE_CASED)
-    coded = words.to_arrow().dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    known = list(map(remembered.get, distinct))
-    unknown = [word for word, ids in zip(distinct, known, strict=True) if ids is None]
-    new = [ids for at in range(0, len(unknown), 256) for ids in _encode_each(tokenizer, unknown[at : at + 256])]
-    remembered.update(islice(zip(unknown, new, strict=True), REMEMBERED_WORDS - len(remembered)))
-
-    in_turn = iter(new)
-    per_word = pa.array([next(in_turn) if ids is None else ids for ids in known], pa.binary()).take(coded.indices)
-    return [concatenated(per_word[start:stop]) for start, stop in pairwise(words.first.tolist())]
+def _encode_by_word(tokenizer: Tokenizer, remembered: list[pa.Array], texts: pa.Array) -> pa.Array:
+    """`remembered` holds distinct words and their ids. They are numbered first, so the new words come last."""
+    known_words, known_ids = remembered
+    words = Words.of(_detached(texts.cast(pa.string())), NON_SPACE_CASED)
+    coded = pa.concat_arrays([known_words, words.to_arrow()]).dictionary_encode()
+    new = (coded.dictionary[at : at + 512] for at in range(len(known_words), len(coded.dictionary), 512))
+    ids = pa.concat_arrays([known_ids, *(_encode_each(tokenizer, some) for some in new)])
+    remembered[:] = coded.dictionary[:REMEMBERED_WORDS], ids[:REMEMBERED_WORDS]
+    _, offsets, data = ids.take(coded.indices[len(known_words) :]).buffers()
+    return _binaries(np.frombuffer(offsets, np.int32)[words.first], data)
 
 
-def _encode_each(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+def _encode_each(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
     """The ids of words that end in a space, from one call to the tokenizer."""
-    encoding = tokenizer.encode("".join(words), add_special_tokens=False)
+    encoding = tokenizer.encode(concatenated(words).decode(), add_special_tokens=False)
     token_starts = [start for start, _ in encoding.offsets]
-    bounds = np.searchsorted(token_starts, running_total([len(word) for word in words])) * ID_TYPE.itemsize
-    ids = np.array(encoding.ids, ID_TYPE).tobytes()
-    return [ids[start:stop] for start, stop in pairwise(bounds.tolist())]
+    first_tokens = np.searchsorted(token_starts, running_total(pc.utf8_length(words).to_numpy()))
+    return _binaries(first_tokens * ID_TYPE.itemsize, pa.py_buffer(np.array(encoding.ids, ID_TYPE)))
+
+
+def _binaries(offsets: np.ndarray, data: pa.Buffer) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), data])

@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from headgate.llm.literals import integer_array
 from headgate.storage.scratch import materialize
 
 # A range of a round is all keys that agree but for this many low bits.
@@ -53,8 +54,8 @@ def assign_shards(rows: DataFrame, key: Column, size: Column, shards: int, toler
     in_cell = F.row_number().over(Window.partitionBy("cell").orderBy("key", F.xxhash64(F.to_json("row"))))
     return keyed.withColumn("cell", _last_at_most(lows, F.col("key"))).select(
         "row.*",
-        _longs(shard_of)[F.col("cell")].cast("int").alias("shard"),
-        (_longs(first_slot)[F.col("cell")] + in_cell - 1).alias("slot"),
+        integer_array(shard_of)[F.col("cell")].cast("int").alias("shard"),
+        (integer_array(first_slot)[F.col("cell")] + in_cell - 1).alias("slot"),
     )
 
 
@@ -112,17 +113,12 @@ def _cells(ranges: Sequence[KeyRange], shards: int, tasks: int) -> list[tuple[in
     return list(cells.values()) or [(0, 0, 0)]
 
 
-def _longs(values: Sequence[int]) -> Column:
-    """An array literal that is sent to the JVM as one string rather than number by number."""
-    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
-
-
 def _last_at_most(bounds: Sequence[int], value: Column) -> Column:
     """Binary search: the index of the last of the rising `bounds` that is not above `value`."""
-    steps = _longs([2**power for power in reversed(range(len(bounds).bit_length()))])
+    steps = integer_array([2**power for power in reversed(range(len(bounds).bit_length()))])
 
     def advance(index: Column, step: Column) -> Column:
         further = (index + step).cast("int")
-        return F.when(F.get(_longs(bounds), further) <= value, further).otherwise(index)
+        return F.when(F.get(integer_array(bounds), further) <= value, further).otherwise(index)
 
     return F.aggregate(steps, F.lit(0), advance)
