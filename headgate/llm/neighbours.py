@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headgate.llm.kmeans_tree import KMeansTree
+from headgate.llm.literals import integer_array
 from headgate.llm.sampling import bounded_sample
 from headgate.storage.scratch import materialize
 
@@ -27,6 +28,7 @@ MAX_NUMBERS = 1 << 22
 # The most numbers in the sample that the tree is fitted on, however wide the vectors are.
 MAX_SAMPLE_NUMBERS = 1 << 24
 
+_VISITS = "id long, vector array<double>, block int, leaves array<int>"
 _PAIRS = "query_id long, vec_id long, leaf int, score double"
 
 
@@ -100,14 +102,15 @@ class VectorIndex:
 
         tasks = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         cell_rows = max(1, MAX_NUMBERS // self.width)
-        block_rows = int(np.clip(self.leaf_rows.sum() // (2 * tasks), 1, cell_rows))
+        # A cell hands on k rows per visitor, so one that held few more than k would hand on all of its pairs.
+        block_rows = min(max(int(self.leaf_rows.sum()) // (2 * tasks), 50 * k), cell_rows)
         block_of = _blocks(self.leaf_rows, block_rows)
         walk = partial(_visits, self.tree, self.leaf_rows, block_of, calibration.leaves, k)
-        visits = materialize(queries.mapInArrow(walk, "id long, vector array<double>, block int, leaves array<int>"))
+        visits = materialize(queries.repartition(tasks, "id").mapInArrow(walk, _VISITS))
 
         row_parts = _parts(np.bincount(block_of, self.leaf_rows), 2 * block_rows)
         query_parts = _parts(_counts(visits, "block", block_of[-1] + 1), cell_rows)
-        rows = self.rows.withColumn("block", _ints(block_of)[F.col("leaf")])
+        rows = self.rows.withColumn("block", integer_array(block_of, "int")[F.col("leaf")])
         rows = _spread(rows, "row_part", row_parts, "query_part", query_parts)
         visits = _spread(visits, "query_part", query_parts, "row_part", row_parts)
         cell = ["block", "row_part", "query_part"]
@@ -165,10 +168,6 @@ def _counts(rows: DataFrame, name: str, length: int) -> np.ndarray:
     return counts
 
 
-def _ints(values: np.ndarray) -> Column:
-    return F.from_json(F.lit(str(values.tolist())), "array<int>")
-
-
 def _blocks(leaf_rows: np.ndarray, block_rows: int) -> np.ndarray:
     """The block of each node: neighbouring leaves up to about `block_rows`, or one larger leaf alone."""
     opens = np.diff((np.cumsum(leaf_rows) - leaf_rows) // block_rows, prepend=0) > 0
@@ -177,7 +176,7 @@ def _blocks(leaf_rows: np.ndarray, block_rows: int) -> np.ndarray:
 
 def _parts(block_sizes: np.ndarray, part_size: int) -> Column:
     """Into how many parts the column `block` is cut."""
-    return _ints(np.maximum(np.ceil(block_sizes / part_size), 1).astype(int))[F.col("block")]
+    return integer_array(np.maximum(np.ceil(block_sizes / part_size), 1).astype(int), "int")[F.col("block")]
 
 
 def _spread(side: DataFrame, own: str, own_parts: Column, other: str, other_parts: Column) -> DataFrame:
