@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from headgate.functions.timestamps import DAY, ceil_to, elapsed, instant
 from headgate.operators.events import attributable
 from headgate.operators.frames import named, union_all
+from headgate.operators.keys import join_on
 from headgate.operators.running import OrderedRows, Running
 from headgate.sources.schemas import EVENT_TYPES
+from headgate.storage.scratch import materialize
 
 # The feature that counts each event type.
 TYPE_COUNTS = dict(zip(("page_views", "clicks", "signups", "purchases"), EVENT_TYPES, strict=True))
@@ -97,9 +99,10 @@ def feature_snapshots(events: DataFrame, first_run: datetime, runs: int, step: t
 def features_before_purchases(events: DataFrame) -> DataFrame:
     """Per user and time of a purchase, the features over the user's strictly earlier events."""
     events = attributable(events)
-    per_instant = _increments_at(events, F.col("event_timestamp")).withColumn("purchased", F.col("purchases") > 0)
+    buyers = materialize(events.where(F.col("event_type") == TYPE_COUNTS["purchases"]).select("user_id").distinct())
+    per_instant = materialize(_increments_at(join_on(events, buyers, ["user_id"]), F.col("event_timestamp")))
     return (
-        OrderedRows.of(per_instant, ["user_id"], ["moment"], origin=events)
+        OrderedRows.of(per_instant.withColumn("purchased", F.col("purchases") > 0), ["user_id"], ["moment"])
         .with_running({name: Running(merge, name) for name, merge in MERGE.items()})
         .rows.where("purchased")
         .select("user_id", F.col("moment").alias("purchase_at"), *FEATURES)

@@ -50,9 +50,9 @@ class OrderedRows:
     order: Sequence[str]
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], origin: DataFrame | None = None) -> Self:
-        """Split the hot keys only. If `rows` are costly to compute, those are looked for in their `origin` instead."""
-        is_hot = hot_key_filter(rows if origin is None else origin, key)
+    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Self:
+        """Split the hot keys only. The rows are read several times, so they should be stored."""
+        is_hot = hot_key_filter(rows, key)
         if is_hot is None:
             return cls([rows], key, order)
         return cls([rows.where(~is_hot), *cls.chunked(rows.where(is_hot), key, order).parts], key, order)

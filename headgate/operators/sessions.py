@@ -2,8 +2,6 @@
 
 from datetime import datetime, timedelta
 from functools import reduce
-from heapq import nlargest
-from itertools import pairwise
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -65,9 +63,12 @@ def within_reach_of(events: DataFrame, gap: timedelta) -> Column:
     One range from the first event to the last would span all history as soon as a single device's clock is wrong.
     The days of the events are therefore split into a few ranges, at the longest stretches without any.
     """
-    days = sorted(day for (day,) in events.select(floor_to(F.col("event_timestamp"), DAY)).distinct().collect())
-    breaks = sorted(nlargest(_REACH_RANGES - 1, pairwise(days), key=lambda pair: pair[1] - pair[0]))
-    firsts, lasts = days[:1] + [after for _, after in breaks], [before for before, _ in breaks] + days[-1:]
+    days = events.select(floor_to(F.col("event_timestamp"), DAY).alias("day")).distinct()
+    previous, last_day = F.lag("day").over(Window.orderBy("day")), F.max("day").over(Window.partitionBy())
+    pauses = days.select("day", previous.alias("previous"), last_day.alias("last_day"))
+    opening = sorted(pauses.orderBy((F.col("day") - F.col("previous")).desc_nulls_first()).take(_REACH_RANGES))
+    firsts = [row.day for row in opening]
+    lasts = [row.previous for row in opening[1:]] + [row.last_day for row in opening[:1]]
     ranges = [
         (F.col("session_end") >= instant(first) - F.lit(gap))
         & (F.col("session_start") <= instant(last) + F.lit(DAY + gap))

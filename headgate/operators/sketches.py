@@ -9,8 +9,6 @@ from headgate.operators.events import attributable, event_date
 
 # 2**14 registers: 8 KB per sketch and a standard error of 0.8%.
 HLL_PRECISION = 14
-# Ranks are off by at most one part in this many.
-QUANTILE_ACCURACY = 2_000
 # Values tracked per frequent-items sketch; counts are off by at most 0.09% of the rows.
 TRACKED_VALUES = 3_000
 # Every scan task makes its own sketches, too many for one task to merge. They are merged in this many groups first.
@@ -55,14 +53,21 @@ def rolling_users(sketches: DataFrame, span_days: Sequence[int]) -> DataFrame:
 
 
 def quantile_estimates(features: DataFrame, names: Sequence[str], percentiles: Sequence[int]) -> DataFrame:
-    """Per named column and percentile, a value of about that rank among the users."""
-    fractions = [percentile / 100 for percentile in percentiles]
-    estimates = [F.percentile_approx(name, fractions, QUANTILE_ACCURACY).alias(name) for name in names]
+    """Per named column of counts and percentile, the least value that so many of the users do not exceed.
+
+    The summary is the exact histogram: counts that add up to n take at most the square root of 2n distinct values.
+    """
+    by_feature = Window.partitionBy("feature")
+    reached = F.sum("count").over(by_feature.orderBy("value"))
     return (
-        features.agg(F.count("*").alias("users"), *estimates)
-        .unpivot("users", list(names), "feature", "estimates")
-        .select("feature", "users", F.posexplode("estimates").alias("index", "estimate"))
-        .select("feature", F.get(F.lit(list(percentiles)), "index").alias("percentile"), "users", "estimate")
+        features.unpivot([], list(names), "feature", "value")
+        .groupBy("feature", "value")
+        .count()
+        .withColumns({"reached": reached, "users": F.sum("count").over(by_feature)})
+        .withColumn("percentile", F.explode(F.lit(list(percentiles))))
+        .where(100 * F.col("reached") >= F.col("percentile") * F.col("users"))
+        .groupBy("feature", "percentile", "users")
+        .agg(F.min("value").alias("estimate"))
     )
 
 
@@ -80,12 +85,13 @@ def frequent_values(rows: DataFrame, names: Sequence[str], min_share: float) ->
         )
         for name in names
     ]
-    once_per_list = F.when(F.col("place") == 0, F.col("rows"))
+    # A group without a frequent value has an empty list, and its rows count all the same.
+    once_per_list = F.when(F.coalesce("place", F.lit(0)) == 0, F.col("rows"))
     return (
         by_merge_group(rows)
         .agg(F.array(*summaries).alias("columns"))
         .select(F.inline("columns"))
-        .select("column_name", "rows", F.posexplode("top").alias("place", "entry"))
+        .select("column_name", "rows", F.posexplode_outer("top").alias("place", "entry"))
         .groupBy("column_name", F.col("entry.item").alias("key_value"))
         .agg(F.sum("entry.count").alias("count_estimate"), F.sum(once_per_list).alias("counted_rows"))
         .withColumn("counted_rows", F.sum("counted_rows").over(Window.partitionBy("column_name")))
