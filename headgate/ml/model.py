@@ -24,6 +24,8 @@ WEIGHT_TOLERANCE = 1e-12
 # A fit is a chain of short Spark jobs, so a few independent fits run side by side.
 PARALLEL_FITS = 6
 
+MAX_ITERATIONS = 300
+
 
 @dataclass(frozen=True)
 class ChurnModel:
@@ -103,10 +105,13 @@ def train(examples: DataFrame, penalty: float = PENALTY, tolerance: float = SCOR
             # Spark standardizes by the sample deviation; this factor turns that into the population deviation.
             regParam=penalty * (counts.users - 1) / counts.users,
             tol=tolerance,
-            maxIter=300,
+            maxIter=MAX_ITERATIONS,
         ),
     ]
-    return ChurnModel(Pipeline(stages=stages).fit(examples), counts)
+    pipeline = Pipeline(stages=stages).fit(examples)
+    if pipeline.stages[-1].summary.totalIterations >= MAX_ITERATIONS:
+        raise ArithmeticError(f"The model did not converge in {MAX_ITERATIONS} iterations; try a greater penalty")
+    return ChurnModel(pipeline, counts)
 
 
 def train_each(tasks: Sequence[tuple[DataFrame, float]]) -> list[ChurnModel]:

@@ -48,6 +48,10 @@ class ModelRegistry:
         pipeline = PipelineModel.read().session(self._spark).load(f"{self._location}/{folder}") if folder else None
         return ChurnModel(pipeline, LabelCounts(**entry["trained_on"]))
 
+    def has_learned(self, version: int) -> bool:
+        """Whether a version was fitted to both labels, and is not a constant stand-in."""
+        return LabelCounts(**self._entry(version)["trained_on"]).has_both
+
     def metrics(self, version: int) -> dict[str, Any]:
         return self._entry(version)["metrics"]
 

@@ -26,11 +26,6 @@ def with_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     return join_on(rows, keys.select(*on).distinct(), on, "left_semi")
 
 
-def without_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows whose `on` columns do not occur in `keys`."""
-    return join_on(rows, keys.select(*on).distinct(), on, "left_anti")
-
-
 def hot_key_filter(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """A filter for the keys with more rows than an even shuffle partition has; None if there is no such key.
 

@@ -1,11 +1,13 @@
 """How the steps of job runs ended, judged by the messages that they sent."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from headgate.functions.timestamps import SECOND, elapsed
+from headgate.functions.timestamps import HOUR, SECOND, elapsed, instant
+from headgate.operators.keys import join_on
 
 
 def step_outcomes(classified: DataFrame) -> DataFrame:
@@ -55,3 +57,45 @@ def steps_after_failure(outcomes: DataFrame, chains: Sequence[Sequence[str]]) ->
         .where((F.col("outcome") == "reported") & F.col("failed_step").isNotNull())
         .select("tenant_id", "run_id", "step", "finished_at", "failed_step")
     )
+
+
+def run_starts(messages: DataFrame, chains: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Per tenant, run and chain, the time of its first message. Steps outside the `chains` are left out."""
+    chain = F.coalesce(*[F.when(F.col("step").isin(*steps), name) for name, steps in chains.items()])
+    in_chains = messages.withColumn("chain", chain).where(F.col("chain").isNotNull())
+    return in_chains.groupBy("tenant_id", "run_id", "chain").agg(F.min("recorded_at").alias("started_at"))
+
+
+def missed_runs(schedules: DataFrame, starts: DataFrame, until: datetime) -> DataFrame:
+    """Per schedule, each longest stretch of slots in which no run of its tenant and chain started.
+
+    The slots are never listed. The stretches lie between the slots that had a run, so a schedule that began decades
+    ago costs no more than any other.
+    """
+    first_due, last_due, period = F.col("first_due"), F.col("last_due"), F.col("period_hours")
+
+    def slot_of(time: Column) -> Column:
+        return F.call_function("div", F.call_function("div", time - first_due, F.lit(HOUR)), F.nullif(period, F.lit(0)))
+
+    ever_due = (period >= 1) & (first_due <= instant(until)) & (last_due.isNull() | (last_due >= first_due))
+    due = schedules.where(ever_due).withColumn("slots", F.least(slot_of(instant(until)), slot_of(last_due) + 1))
+    served = (
+        join_on(starts, due, ["tenant_id", "chain"])
+        .withColumn("slot", slot_of(F.col("started_at")))
+        .where((F.col("started_at") >= first_due) & (F.col("slot") < F.col("slots")))
+    )
+    # The slot after the last closes the final stretch.
+    bounds = served.select(*due.columns, "slot").union(due.withColumn("slot", F.col("slots"))).distinct()
+    opens = F.lag("slot", 1, -1).over(Window.partitionBy("schedule_id").orderBy("slot")) + 1
+    return (
+        bounds.withColumn("opens", opens)
+        .where(F.col("opens") < F.col("slot"))
+        .select(
+            "schedule_id",
+            "tenant_id",
+            "chain",
+            (first_due + F.lit(HOUR) * (period * F.col("opens"))).alias("first_missed"),
+            (first_due + F.lit(HOUR) * (period * (F.col("slot") - 1))).alias("last_missed"),
+            (F.col("slot") - F.col("opens")).alias("missed_runs"),
+        )
+    )

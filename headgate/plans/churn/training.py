@@ -13,6 +13,7 @@ from headgate.ml.examples import HORIZON, LabelCounts, examples_by_cutoff, label
 from headgate.ml.model import PENALTY, ChurnModel, train, train_each
 from headgate.ml.registry import MODEL_NAME, ModelRegistry
 from headgate.operators.frames import literal_frame
+from headgate.operators.quality import CheckFailed
 from headgate.plans.defaults import CUTOFF, RUN_TIME
 from headgate.plans.features.monitoring import require_ready_features
 from headgate.plans.features.table import publish_features
@@ -47,13 +48,20 @@ def stored_example_series(
 
 
 def retrain(
-    warehouse: Warehouse, events: DataFrame, run_time: datetime, horizon: timedelta = HORIZON, penalty: float = PENALTY
+    warehouse: Warehouse,
+    events: DataFrame,
+    run_time: datetime,
+    horizon: timedelta = HORIZON,
+    penalty: float = PENALTY,
+    *,
+    features_checked: bool = False,
 ) -> Training:
     """If the feature table is ready, train on the latest complete labels and put the new model to use.
 
     Without both churned and retained users there is nothing to learn, and the model in use stays.
     """
-    require_ready_features(warehouse, events)
+    if not features_checked:
+        require_ready_features(warehouse, events)
     cutoff = run_time - horizon
     examples = stored_examples(events, cutoff, horizon)
     model = train(examples, penalty)
@@ -70,7 +78,7 @@ def retrain(
 def model_in_use(registry: ModelRegistry, events: DataFrame, cutoff: datetime) -> tuple[int, ChurnModel]:
     """The version in use and its loaded copy. A registry without one first gets a model trained at `cutoff`."""
     version = registry.in_use()
-    if version is None:
+    if version is None or not registry.has_learned(version):
         model = train(stored_examples(events, cutoff))
         version = registry.save(model, cutoff=cutoff)
         # A constant stand-in serves this run only, so that the next one tries to train again.
@@ -157,13 +165,14 @@ def churn_model_promotion(
     """Compare a retrained model with the one in use on later data, and switch only if it is better.
 
     The candidate learns one horizon before `test_cutoff`, so none of its labels overlap the test. If no model is in
-    use yet, the incumbent learns two horizons before. Both versions stay loadable.
+    use yet, the incumbent learns two horizons before. Both versions stay loadable. An incumbent that has learned from
+    the test's labels would win unfairly, so that raises `CheckFailed`. A constant stand-in is never put to use.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     registry = ModelRegistry(warehouse)
     events = read_table(spark, source, "clickstream_raw")
 
-    in_use = registry.in_use()
+    in_use = _incumbent(registry, test_cutoff, horizon)
     cutoffs = {} if in_use else {"incumbent": test_cutoff - 2 * horizon}
     cutoffs["candidate"] = test_cutoff - horizon
     examples = stored_example_series(events, test_cutoff, len(cutoffs) + 1, horizon)
@@ -181,7 +190,8 @@ def churn_model_promotion(
         for role, cutoff in cutoffs.items()
     }
     winner = "candidate" if _is_better(areas["candidate"], areas["incumbent"]) else "incumbent"
-    registry.promote(versions[winner])
+    if models[winner].trained_on.has_both:
+        registry.promote(versions[winner])
     warehouse.log.report(
         "promote_model", winner=winner, version=versions[winner], **{f"{role}_auc": areas[role] for role in areas}
     )
@@ -195,5 +205,15 @@ def churn_model_promotion(
     )
 
 
+def _incumbent(registry: ModelRegistry, test_cutoff: datetime, horizon: timedelta) -> int | None:
+    version = registry.in_use()
+    if version is None or not registry.has_learned(version):
+        return None
+    cutoff = registry.metrics(version).get("cutoff")
+    if cutoff and (labels_end := datetime.fromisoformat(cutoff) + horizon) > test_cutoff:
+        raise CheckFailed(f"Version {version} has learned from labels up to {labels_end}; test at or after that time")
+    return version
+
+
 def _is_better(area: float | None, other: float | None) -> bool:
     return area is not None and (other is None or area > other)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headgate.operators.events import date_versions, event_date, one_per_event_id, validate_days
-from headgate.operators.frames import value_range
 from headgate.operators.keys import join_on
 from headgate.operators.quality import MAX_NULL_RATE, MIN_ROWS, Gate
 from headgate.sources.schemas import EVENT_COLUMNS
 from headgate.sources.tables import read_since, read_table
+from headgate.storage.tables import Load
 from headgate.storage.warehouse import Warehouse
 
 DAY_VERDICTS = "clickstream_day_verdicts"
@@ -24,27 +24,27 @@ class MergedEvents:
     """
 
     def __init__(self, warehouse: Warehouse):
-        self._events = warehouse.table("clickstream_merged", partition_by="event_date")
+        self.table = warehouse.table("clickstream_merged", partition_by="event_date", bucket_by=["event_id"])
         self._without_id = warehouse.table("clickstream_without_id", key=[*EVENT_COLUMNS, "arrived_at"])
 
     def start(self, raw: DataFrame) -> None:
         """Fill the table from the raw events, unless that was done before."""
-        if not self._events.exists():
+        if not self.table.exists():
             self._quarantine(raw.withColumn("arrived_at", F.lit(None).cast("timestamp_ntz")))
-            self._events.replace(_stored(one_per_event_id(raw), "raw"))
+            self.table.append(_stored(one_per_event_id(raw), "raw"))
 
-    def merge(self, arrivals: DataFrame) -> None:
+    def merge(self, arrivals: DataFrame, load: Load | None = None) -> None:
         """Insert the arrivals whose id is new. No stored file is rewritten for them.
 
-        A resend may carry another time, so ids are looked up under all dates. Only that column is read, and files
-        outside the load's range of ids are skipped.
+        A resend may carry another time, so ids are looked up under all dates. Only the ids are read, and the
+        stored ones stay in their buckets.
         """
         self._quarantine(arrivals)
-        new = self._events.missing(one_per_event_id(arrivals), ["event_id"], value_range(arrivals, "event_id"))
-        self._events.append(_stored(new, "arrival"))
+        new = self.table.missing(one_per_event_id(arrivals), ["event_id"])
+        self.table.append(_stored(new, "arrival"), load)
 
     def read(self) -> DataFrame:
-        return self._events.read()
+        return self.table.read()
 
     def _quarantine(self, events: DataFrame) -> None:
         without_id = events.where(F.col("event_id").isNull())

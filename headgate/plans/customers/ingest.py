@@ -14,6 +14,8 @@ from headgate.sources.tables import LANDED_CUSTOMERS, read_since, read_table
 from headgate.storage.scratch import cached
 from headgate.storage.warehouse import Warehouse
 
+LINE_QUARANTINE = "customer_lines_quarantine"
+
 # What identifies a line across runs. A file that lands again later under the same name is a new file.
 _LINE = ("line_id", "source_system", "file_name", "landed_at", "line_no")
 
@@ -24,7 +26,7 @@ def ingest_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     A line is new if neither table has it, so the tables are their own ledger and a run may stop at any point.
     """
     landed = warehouse.table(LANDED_CUSTOMERS, partition_by="landing_hour")
-    quarantine = warehouse.table("customer_lines_quarantine")
+    quarantine = warehouse.table(LINE_QUARANTINE)
 
     pending = lines.select("*", landing_hour())
     if landed.exists() or quarantine.exists():

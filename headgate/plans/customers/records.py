@@ -30,24 +30,24 @@ class CurrentCustomers:
     """
 
     def __init__(self, warehouse: Warehouse):
-        self._current = warehouse.table("customers_current", key=["customer_id"])
+        self.table = warehouse.table("customers_current", key=["customer_id"])
         self._raw_without_id = warehouse.table("customers_without_id")
         self._landings_without_id = warehouse.table("customer_landings_without_id", key=["landing_id"])
 
     def start(self, customers: DataFrame) -> None:
         """Fill the table from the raw customers, unless that was done before."""
-        if self._current.exists():
+        if self.table.exists():
             return
         self._raw_without_id.replace(_without_id(customers))
         records = base_records(customers)
         types = {"landed_at": "timestamp_ntz", "landing_id": "bigint", "base": records.select(*CUSTOMER_FIELDS).schema}
-        self._current.replace(records.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items()}))
+        self.table.replace(records.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items()}))
 
     def merge(self, landings: DataFrame) -> None:
         """Upsert one load. Only the customers that it changes are written."""
         self._landings_without_id.upsert(_without_id(landings))
-        stored = self._current.lookup(landings, ["customer_id"]).select("customer_id", *LANDING_ORDER, _raw_fields())
-        self._current.upsert(newer_records(landings, stored).select(*CUSTOMER_COLUMNS, *LANDING_ORDER, "previous.base"))
+        stored = self.table.lookup(landings, ["customer_id"]).select("customer_id", *LANDING_ORDER, _raw_fields())
+        self.table.upsert(newer_records(landings, stored).select(*CUSTOMER_COLUMNS, *LANDING_ORDER, "previous.base"))
 
     def read(self) -> DataFrame:
         """The current records, each with the `action` that leads to it from the customer's raw row."""
@@ -56,7 +56,7 @@ class CurrentCustomers:
             .when(_raw_fields() == F.struct(*CUSTOMER_FIELDS), "unchanged")
             .otherwise("updated")
         )
-        return self._current.read().select(*CUSTOMER_COLUMNS, "landed_at", action.alias("action"))
+        return self.table.read().select(*CUSTOMER_COLUMNS, "landed_at", action.alias("action"))
 
 
 class CustomerHistory:
@@ -67,8 +67,10 @@ class CustomerHistory:
     """
 
     def __init__(self, warehouse: Warehouse):
-        self._landings = warehouse.table("customer_history_landings")
-        self._versions = warehouse.table("customer_history", key=["customer_id", "version_no"], columns=VERSION_COLUMNS)
+        self._landings = warehouse.table("customer_history_landings", bucket_by=["landing_id"])
+        self._versions = warehouse.table(
+            "customer_history", key=["customer_id", "version_no"], bucket_by=["customer_id"], columns=VERSION_COLUMNS
+        )
 
     def merge(self, landings: DataFrame) -> None:
         """Take in one load, in any order and any number of times.

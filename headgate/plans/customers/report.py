@@ -9,7 +9,7 @@ from headgate.operators.keys import join_on
 from headgate.operators.landings import run_verdicts, status_counts_per_run
 from headgate.operators.quality import MAX_NULL_RATE, MIN_ROWS, PASSED, CheckFailed, Gate
 from headgate.plans.customers.validation import decide_gate
-from headgate.sources.tables import read_table
+from headgate.sources.tables import read_base, read_table
 from headgate.storage.scratch import materialize
 from headgate.storage.warehouse import Warehouse
 
@@ -36,7 +36,7 @@ def publish_report(warehouse: Warehouse) -> DataFrame:
     validated = warehouse.table(_VALIDATED_COUNTS)
     version = validated.version()
     report = status_report(validated.read(version.number), total=F.lit(version.notes["row_count"]))
-    published = warehouse.publish(REPORT, report)
+    published = warehouse.publish_versioned(REPORT, report)
     warehouse.log.report("customer_report", report=REPORT, status="generated")
     return published
 
@@ -84,7 +84,7 @@ def hourly_report_backfill(
     headline figures of the report that consumers saw after that run.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    customers, landings = (read_table(spark, source, name) for name in ("customers_raw", "customer_landings"))
+    customers, landings = read_base(spark, source, "customers_raw"), read_table(spark, source, "customer_landings")
     counts = materialize(status_counts_per_run(customers, landings))
     verdicts = warehouse.publish("customer_run_verdicts", run_verdicts(counts, Gate(min_rows, max_null_rate)))
     passing = verdicts.where(F.col("validation") == PASSED).select("run_at", "row_count")

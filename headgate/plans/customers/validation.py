@@ -86,14 +86,17 @@ def gated_publish(
     """Publish a table as `target` only if it meets every blocking rule, and keep one verdict per rule.
 
     The rows are written first and the rules run on the written files. What is published is therefore exactly
-    what was checked, even if the source changes meanwhile. On failure readers keep the previous version.
+    what was checked, even if the source changes meanwhile. On failure readers keep the previous version, and
+    the rejected copy is removed.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    draft = warehouse.table(target).stage(read_table(spark, source, table))
+    validated = warehouse.table(target)
+    draft = validated.stage(read_table(spark, source, table))
     verdicts = warehouse.publish(f"{target}_verdicts", evaluate_rules(draft.rows, rules))
     objections = [verdict.message for verdict in verdicts.where("blocking AND NOT passed").collect()]
 
     published_rows = 0 if objections else warehouse.publish(target, draft).count()
+    validated.remove_own_unused()
     warehouse.log.report("publish_validated", table=target, passed=not objections, row_count=published_rows)
     if strict and objections:
         raise CheckFailed("; ".join(objections))

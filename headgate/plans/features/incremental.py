@@ -1,17 +1,18 @@
 """Keeping the feature table current from new events alone."""
 
 from datetime import datetime
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headgate.functions.timestamps import DAY, floor_to, instant
 from headgate.operators.features import FEATURE_TABLE_COLUMNS, event_increments, merge_features, page_increments
 from headgate.plans.defaults import RUN_TIME
 from headgate.plans.features.table import FEATURE_TABLE
-from headgate.sources.tables import read_table
-from headgate.storage.files import Journal
-from headgate.storage.tables import Draft, Load
+from headgate.sources.loads import store_new_loads
+from headgate.sources.tables import read_base, read_table
+from headgate.storage.tables import Draft, Load, Table
 from headgate.storage.warehouse import Warehouse
 
 _VISIT = ("user_id", "page_url")
@@ -20,65 +21,58 @@ _VISIT = ("user_id", "page_url")
 class FeatureState:
     """Exact per-user features that take in events load by load, however late they are.
 
-    Two tables are kept: the features, and each (user, page) pair with the load that first brought it. A pair is
-    credited to one load for good and the features take each load once, so a load that stopped halfway can simply be
-    applied again, even after other loads.
+    Two bucketed tables are kept: the features, and each (user, page) pair with the load that first brought it. A pair
+    is credited to one load for good and the features take each load once, so a load that stopped halfway can simply be
+    applied again, even after other loads or with further events.
     """
 
     def __init__(self, warehouse: Warehouse, name: str):
         self.features = warehouse.table(name, key=["user_id"], columns=FEATURE_TABLE_COLUMNS)
-        self._visits = warehouse.table(f"{name}_pages")
+        self._visits = warehouse.table(f"{name}_pages", bucket_by=_VISIT)
 
-    def apply(self, events: DataFrame, load: Load) -> None:
+    def apply(self, events: DataFrame, load: Load, **notes: Any) -> None:
         """Add events to the features. Only new pairs and the rows of the load's users are written."""
         if not self.features.has(load):
-            self.features.upsert(self.stage(events, load), load)
+            self.features.upsert(self.stage(events, load), load, **notes)
+
+    def follow(self, events: Table) -> None:
+        """Apply each append to a table of events that the features do not have yet."""
+        for number in range(max(self.features.last_sequence("appends"), 0) + 1, events.version().number + 1):
+            self.apply(events.appended(number, number), Load("appends", number))
 
     def stage(self, events: DataFrame, load: Load) -> Draft:
         """The new rows of the users in a load that the features do not have yet, ready to be upserted."""
         visits = events.where(F.col("page_url").isNotNull()).select(*_VISIT).distinct()
-        self._visits.append(self._visits.missing(visits, _VISIT).withColumn("load", F.lit(str(load))), load)
+        self._visits.append(self._visits.missing(visits, _VISIT).withColumn("load", F.lit(str(load))))
         first_visits = self._visits.read().where(F.col("load") == str(load))
         parts = [self.features.lookup(events, ["user_id"]), event_increments(events), page_increments(first_visits)]
         return self.features.stage(merge_features(parts))
 
 
 def user_features_incremental(
-    spark: SparkSession, source: str, *, warehouse: Warehouse | None = None, until: datetime | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    warehouse: Warehouse | None = None,
+    since: datetime | None = None,
+    until: datetime | None = None,
 ) -> DataFrame:
     """Refresh the feature table from daily loads of arrivals, with the same result as a full rebuild.
 
-    The raw events are read in the first run only. Arrivals are split into days at 06:00, and only those after the
-    last one taken in are read, so the rest of a day that was incomplete becomes a load of its own. If rows do not
-    become visible in order of arrival, pass `until` to leave out the days that end after it.
+    The raw events are read in the first run only. Arrivals are split into days at 06:00. A day whose ids and times of
+    arrival have changed is compared with the rows already taken from it, so a row counts whenever it becomes visible.
+    `since` leaves out the days that end at or before it, and `until` those that end after it.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    state = FeatureState(warehouse, "daily_feature_state")
-    state.apply(read_table(spark, source, "clickstream_raw"), Load("raw"))
-
-    arrivals = read_table(spark, source, "clickstream_arrivals")
-    loads = Journal(spark, f"{warehouse.root}/loads/daily_feature_state")
-    _record_new_loads(loads, arrivals, until)
-    for number in range(max(state.features.last_sequence("arrivals"), 0) + 1, loads.length() + 1):
-        first, last = _bounds(loads, number)
-        state.apply(arrivals.where(F.col("arrived_at").between(first, last)), Load("arrivals", number))
-    return warehouse.publish(FEATURE_TABLE, state.features.read())
-
+    state = FeatureState(warehouse, "daily_features")
+    state.apply(read_base(spark, source, "clickstream_raw"), Load("raw"))
 
-def _record_new_loads(loads: Journal, arrivals: DataFrame, until: datetime | None) -> None:
-    """Fix the bounds of each new load before it is applied, so that a stopped load is retried on the same rows."""
-    if loads.length():
-        _, last = _bounds(loads, loads.length())
-        arrivals = arrivals.where(F.col("arrived_at") > last)
+    arrivals, time = read_table(spark, source, "clickstream_arrivals"), F.col("arrived_at")
+    if since:
+        arrivals = arrivals.where(time >= floor_to(instant(since), DAY, origin=RUN_TIME))
     if until:
-        arrivals = arrivals.where(F.col("arrived_at") < floor_to(instant(until), DAY, origin=RUN_TIME))
-    days = arrivals.groupBy(floor_to(F.col("arrived_at"), DAY, origin=RUN_TIME).alias("day")).agg(
-        F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last")
-    )
-    for day in sorted(days.collect()):
-        loads.append(day.asDict())
-
-
-def _bounds(loads: Journal, number: int) -> list[Column]:
-    entry = loads.entry(number)
-    return [instant(datetime.fromisoformat(entry[end])) for end in ("first", "last")]
+        arrivals = arrivals.where(time < floor_to(instant(until), DAY, origin=RUN_TIME))
+    loads = warehouse.table("daily_features_loads")
+    store_new_loads(loads, arrivals, DAY, origin=RUN_TIME)
+    state.follow(loads)
+    return warehouse.publish_versioned(FEATURE_TABLE, state.features.read())

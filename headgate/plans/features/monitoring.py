@@ -15,6 +15,7 @@ from headgate.operators.sketches import quantile_estimates
 from headgate.plans.defaults import RUN_TIME
 from headgate.plans.features.table import FEATURE_TABLE
 from headgate.sources.tables import read_all_events, read_table
+from headgate.storage.scratch import materialize
 from headgate.storage.warehouse import Warehouse
 
 MAX_LAG = DAY
@@ -33,17 +34,19 @@ def feature_freshness_check(
     max_lag: timedelta = MAX_LAG,
     strict: bool = False,
 ) -> DataFrame:
-    """Check the stored feature table against all events, before and after it is refreshed.
+    """Check the stored feature table against all events, and show what a refresh would give, without making one.
 
-    Returns a verdict each for the 'previous' and the 'current' version. If no table is stored yet, the previous
-    version is built from the raw events without the arrivals. `strict` applies to the current version.
+    Returns a verdict each for the 'previous' version, which is the stored table, and for a 'current' one built aside
+    from all events. If no table is stored, the raw events without the arrivals stand in for it. `strict` applies to
+    the previous version, as that is the one that training would read.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    if not warehouse.table(FEATURE_TABLE).exists():
-        warehouse.publish(FEATURE_TABLE, build_features(read_table(spark, source, "clickstream_raw")))
     events = read_all_events(spark, source)
-    previous = warehouse.read(FEATURE_TABLE)
-    current = warehouse.publish(FEATURE_TABLE, build_features(events))
+    if warehouse.table(FEATURE_TABLE).exists():
+        previous = warehouse.read(FEATURE_TABLE)
+    else:
+        previous = materialize(build_features(read_table(spark, source, "clickstream_raw")))
+    current = materialize(build_features(events))
     verdicts = warehouse.publish(
         "feature_readiness",
         union_all(
@@ -51,7 +54,7 @@ def feature_freshness_check(
             for version, features in (("previous", previous), ("current", current))
         ),
     )
-    _act_on(warehouse, verdicts.where(F.col("version") == "current").drop("version").first(), strict=strict)
+    _act_on(warehouse, verdicts.where(F.col("version") == "previous").drop("version").first(), strict=strict)
     return verdicts
 
 
@@ -70,7 +73,7 @@ def feature_quantiles_approx(
 
 
 def _act_on(warehouse: Warehouse, verdict: Row, *, strict: bool) -> None:
-    warehouse.log.report("check_features", table=FEATURE_TABLE, **verdict.asDict())
+    warehouse.log.report("check_features", table=FEATURE_TABLE, passed=verdict.ready, **verdict.asDict())
     if strict and not verdict.ready:
         raise CheckFailed(
             f"{FEATURE_TABLE} is not ready: it reaches {verdict.feature_max} and the events {verdict.raw_max}; "

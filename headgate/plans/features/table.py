@@ -30,8 +30,8 @@ class Publication:
 
 
 def publish_features(warehouse: Warehouse, events: DataFrame) -> Publication:
-    """Replace the feature table, and record its counts as taken from the written files."""
-    written = warehouse.publish(FEATURE_TABLE, build_features(events))
+    """Replace the feature table, and record its counts and data version as taken from the written files."""
+    written = warehouse.publish_versioned(FEATURE_TABLE, build_features(events))
     users, total_events = written.agg(F.count("*"), F.coalesce(F.sum("total_events"), F.lit(0))).first()
     version = warehouse.table(FEATURE_TABLE).version().number
     publication = Publication(version, users, len(written.drop("user_id").columns), total_events)

@@ -4,18 +4,20 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from headgate.functions.timestamps import DAY
 from headgate.operators.frames import value_range
 from headgate.operators.metrics import latest_values, row_count_changes
-from headgate.operators.runs import step_health, step_outcomes, steps_after_failure
+from headgate.operators.runs import missed_runs, run_starts, step_health, step_outcomes, steps_after_failure
+from headgate.plans.defaults import RUN_TIME
 from headgate.sources.messages import classify_messages, reported_metrics, unreadable_messages
 from headgate.sources.tables import read_since, read_table
 from headgate.storage.warehouse import Warehouse
 
 # The steps of the hourly and the daily run as they name themselves in messages, each after the one it depends on.
-STEP_CHAINS = (
-    ("land_customers", "validate_customers", "customer_report"),
-    ("land_events", "build_features", "train_model"),
-)
+STEP_CHAINS = {
+    "customers": ("land_customers", "validate_customers", "customer_report"),
+    "clickstream": ("land_events", "build_features", "train_model"),
+}
 
 
 def collect_metrics(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
@@ -61,4 +63,13 @@ def run_step_health(spark: SparkSession, source: str) -> DataFrame:
 def run_gate_breaches(spark: SparkSession, source: str) -> DataFrame:
     """List the steps that went ahead after an upstream failure: the reports and models that may rest on bad data."""
     outcomes = step_outcomes(classify_messages(read_table(spark, source, "run_messages")))
-    return steps_after_failure(outcomes, STEP_CHAINS)
+    return steps_after_failure(outcomes, list(STEP_CHAINS.values()))
+
+
+def run_schedule_gaps(spark: SparkSession, source: str, *, until: datetime = RUN_TIME + 4 * DAY) -> DataFrame:
+    """Find the runs that a tenant's schedule called for but that never took place, as stretches of due times.
+
+    A due time is missed if no run of its chain starts within one period. Only periods that end by `until` count.
+    """
+    starts = run_starts(read_table(spark, source, "run_messages"), STEP_CHAINS)
+    return missed_runs(read_table(spark, source, "run_schedules"), starts, until)

@@ -16,14 +16,18 @@ from headgate.operators.quality import MAX_NULL_RATE, MIN_ROWS, PASSED, CheckFai
 from headgate.plans.churn.training import TRAINED, retrain
 from headgate.plans.customers.report import publish_report, validate_for_report
 from headgate.plans.defaults import RUN_TIME
+from headgate.plans.features.monitoring import require_ready_features
 from headgate.plans.features.table import publish_features
+from headgate.plans.operations.metrics import STEP_CHAINS
+from headgate.sources.loads import as_first_seen
 from headgate.sources.tables import read_table
+from headgate.storage.files import Journal
 from headgate.storage.run_log import RunLog
 from headgate.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-CHAINS = ("customers", "clickstream")
+CHAINS = tuple(STEP_CHAINS)
 
 SUCCEEDED = "succeeded"
 SKIPPED = "skipped"
@@ -82,31 +86,37 @@ def _customer_steps(warehouse: Warehouse, source: str, gate: Gate) -> dict[str,
 
 
 def _clickstream_steps(warehouse: Warehouse, source: str, run_time: datetime) -> dict[str, Step]:
-    # Opened once, so that all steps see the same files while new ones keep landing.
+    # All steps see the same files while new ones keep landing, also when the run is resumed.
     @cache
     def events() -> DataFrame:
-        return read_table(warehouse.spark, source, "clickstream_raw")
+        record = Journal(warehouse.spark, f"{warehouse.root}/run_inputs/{warehouse.log.run_id}")
+        return as_first_seen(read_table(warehouse.spark, source, "clickstream_raw"), record)
+
+    def features() -> int:
+        publication = publish_features(warehouse, events())
+        require_ready_features(warehouse, events())
+        return publication.row_count
 
     def train() -> int | None:
-        training = retrain(warehouse, events(), run_time)
+        training = retrain(warehouse, events(), run_time, features_checked=True)
         return training.training_users if training.status == TRAINED else None
 
     return {
         "raw": lambda: events().count(),
-        "features": lambda: publish_features(warehouse, events()).row_count,
+        "features": features,
         "train": train,
     }
 
 
 def _run_chain(log: RunLog, chain: str, steps: Mapping[str, Step]) -> Iterator[dict]:
     upstream_succeeded = True
-    for name, step in steps.items():
-        earlier = log.reports(f"{chain}.{name}")
+    for logged_as, (name, step) in zip(STEP_CHAINS[chain], steps.items(), strict=True):
+        earlier = [report for report in log.reports(logged_as) if "state" in report]
         if earlier and earlier[-1]["state"] in (SUCCEEDED, SKIPPED):
             outcome = earlier[-1]
         else:
             outcome = {"chain": chain, "step": name, **(_attempt(step) if upstream_succeeded else {"state": BLOCKED})}
-            log.report(f"{chain}.{name}", **outcome)
+            log.report(logged_as, passed=outcome["state"] in (SUCCEEDED, SKIPPED), **outcome)
         upstream_succeeded = outcome["state"] == SUCCEEDED
         yield outcome
 

@@ -1,4 +1,7 @@
-"""A Spark session tuned for these jobs. Any other Spark 4.1 session gives the same results."""
+"""A Spark session tuned for these jobs. Any other classic Spark 4.1 session gives the same results.
+
+Spark Connect is not supported: the tables and the scratch space need the session's JVM.
+"""
 
 from collections.abc import Mapping
 

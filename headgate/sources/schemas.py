@@ -26,4 +26,8 @@ SCHEMAS = {
     "run_messages": (
         "message_id bigint, tenant_id bigint, run_id bigint, step string, recorded_at timestamp_ntz, body string"
     ),
+    "run_schedules": (
+        "schedule_id bigint, tenant_id bigint, chain string, period_hours bigint, "
+        "first_due timestamp_ntz, last_due timestamp_ntz"
+    ),
 }

@@ -19,10 +19,18 @@ from headgate.storage.warehouse import Warehouse
 CATALOG_PREFIX = "catalog:"
 WAREHOUSE_PREFIX = "warehouse:"
 
-# The tables that the ingest jobs fill. In a warehouse they stand in for the raw tables.
+# The tables that the ingest jobs fill. In a warehouse they stand in for the input tables.
 LANDED_CUSTOMERS = "customers_landed"
 LANDED_EVENTS = "clickstream_events"
-_STAND_INS = {"customers_raw": LANDED_CUSTOMERS, "clickstream_raw": LANDED_EVENTS}
+_STAND_INS = {
+    "customers_raw": LANDED_CUSTOMERS,
+    "customer_landings": LANDED_CUSTOMERS,
+    "clickstream_raw": LANDED_EVENTS,
+    "clickstream_arrivals": LANDED_EVENTS,
+}
+
+# By default a stream skips files that are a week older than its newest, such as a backfill that kept its times.
+ANY_FILE_AGE = "365000d"
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -42,15 +50,29 @@ def read_since(spark: SparkSession, source: str, name: str, time: str, since: da
     return table.where(table[time] >= instant(since)) if since else table
 
 
+def read_base(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """A raw table that landings or arrivals are added to. It is empty if one ingested table stands in for both."""
+    source, table = str(source), read_table(spark, source, name)
+    if source.startswith(WAREHOUSE_PREFIX):
+        return table.where(F.lit(Warehouse(spark, source.removeprefix(WAREHOUSE_PREFIX)).table(name).exists()))
+    return table
+
+
+def as_landings(lines: DataFrame) -> DataFrame:
+    """Loaded customer lines in the columns of `customer_landings`. Each file is a delivery."""
+    ids = {"landing_id": F.col("line_id"), "delivery_id": F.xxhash64("source_system", "file_name", "landed_at")}
+    return _as_declared(lines.withColumns(ids), "customer_landings")
+
+
 def read_all_events(spark: SparkSession, source: str) -> DataFrame:
     """The raw events and those that have arrived since, repeats included."""
     arrivals = read_table(spark, source, "clickstream_arrivals").select(*EVENT_COLUMNS)
-    return read_table(spark, source, "clickstream_raw").unionByName(arrivals)
+    return read_base(spark, source, "clickstream_raw").unionByName(arrivals)
 
 
 def stream_table(spark: SparkSession, source: str, name: str, batch_bytes: int = 100 * 2**30) -> DataFrame:
     """An input table that grows by new files, as a stream whose batches read about `batch_bytes` each."""
-    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE)
     if source.startswith(CATALOG_PREFIX):
         return _as_declared(reader.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}"), name)
     if source.startswith(WAREHOUSE_PREFIX):
@@ -65,7 +87,10 @@ def stream_table(spark: SparkSession, source: str, name: str, batch_bytes: int =
 def _read_stored(warehouse: Warehouse, name: str) -> DataFrame:
     if name == "run_messages":
         return warehouse.log.all_messages()
-    return warehouse.read(name if warehouse.table(name).exists() else _STAND_INS.get(name, name))
+    if warehouse.table(name).exists() or name not in _STAND_INS:
+        return warehouse.read(name)
+    stand_in = warehouse.read(_STAND_INS[name])
+    return as_landings(stand_in) if name == "customer_landings" else stand_in
 
 
 def _as_declared(table: DataFrame, name: str) -> DataFrame:

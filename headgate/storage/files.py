@@ -29,6 +29,15 @@ class Folder:
         found = (status.getPath().getName() for status in self._file_system.listStatus(self._path(name)))
         return sorted(entry for entry in found if not entry.startswith((".", "_")))
 
+    def sizes(self, name: str) -> list[int]:
+        """The bytes of each of the files that `names` lists."""
+        found = self._file_system.listStatus(self._path(name))
+        return [status.getLen() for status in found if not status.getPath().getName().startswith((".", "_"))]
+
+    def remove(self, name: str) -> None:
+        """Remove a folder with its files. Only for one that the caller has made itself in this run."""
+        self._file_system.delete(self._path(name), True)
+
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._path(name))
         try:

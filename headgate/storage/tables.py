@@ -6,27 +6,23 @@ version. A run that stops before that entry has changed nothing, and earlier ver
 
     <table>/write_id=0000000002-5f0c1e7a/[event_date=2024-01-31/]part-*.parquet
     <table>/_versions/0000000002.json
+
+No load rewrites stored rows. Merging the files of many loads is a job of its own, `compact_table`.
 """
 
-from collections import Counter
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from headgate.functions.text import quoted
-from headgate.operators.keys import DELETED, greatest_per, join_on, with_keys, without_keys
+from headgate.operators.keys import DELETED, join_on, with_keys
 from headgate.storage.files import Folder, Journal
-
-WRITE_ID = "write_id"
-
-# When a table, or one of its partitions, has gained more writes than this, they are rewritten as one.
-MAX_WRITES = 48
+from headgate.storage.layout import BUCKET_KEY, WRITE_ID, Layout, partition_value
 
 
 @dataclass(frozen=True)
@@ -41,15 +37,14 @@ class Load:
 
 
 @dataclass(frozen=True)
-class Version:
+class Version(Layout):
     """One journal entry. Number 0 stands for a table that was never written."""
 
     number: int = 0
     folders: Sequence[str] = ()
-    # The folders that appends and upserts have added, as opposed to those written as a whole.
+    # The folders that this version appended.
     added: Sequence[str] = ()
     schema: dict[str, Any] | None = None
-    key: Sequence[str] = ()
     loads: dict[str, int] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
@@ -66,8 +61,8 @@ class Draft:
 class Table:
     """A table with one writer at a time and any number of readers.
 
-    `partition_by` lays the files out by a column. `key` makes the table one that is changed by `upsert`.
-    `columns` is a DDL schema that lets the table be read, as empty, before its first write.
+    The first write fixes the `layout`. `columns` is a DDL schema that lets the table be read, as empty, before that.
+    With a `view`, a catalog schema and a name in it, SQL can read the current rows under that name.
 
     The writing methods take a DataFrame or a `Draft`. With a `load` that the table already has, they do nothing.
     `notes` are small values that are saved in the same step as the rows.
@@ -77,22 +72,24 @@ class Table:
         self,
         spark: SparkSession,
         location: str,
-        *,
-        partition_by: str | None = None,
-        key: Sequence[str] = (),
+        layout: Layout | None = None,
         columns: str | None = None,
+        view: tuple[str, str] | None = None,
     ):
         self._spark = spark
         self._folder = Folder(spark, location)
         self._journal = Journal(spark, f"{location}/_versions")
-        self._partition_by = partition_by
-        self._key = tuple(key)
+        self._layout = layout or Layout()
         self._columns = columns
+        self._view = view
+        self._own_folders: set[str] = set()
 
     def version(self, number: int | None = None) -> Version:
         """The version with this number, by default the current one."""
         number = self._journal.length() if number is None else number
-        return Version(**self._journal.entry(number)) if number else Version()
+        if not number:
+            return Version(**asdict(self._layout))
+        return Version(**{"partition_by": self._layout.partition_by} | self._journal.entry(number))
 
     def exists(self) -> bool:
         return self._journal.length() > 0
@@ -108,60 +105,78 @@ class Table:
         """The folders that hold the current version."""
         return [f"{self._folder.uri}/{name}" for name in self.version().folders]
 
-    def read(self, number: int | None = None) -> DataFrame:
-        """The rows of a version, by default the current one. Later writes never change this DataFrame."""
+    def file_sizes(self, folder: str) -> list[int]:
+        return self._folder.sizes(folder)
+
+    def read(self, number: int | None = None, folders: Sequence[str] | None = None) -> DataFrame:
+        """The rows of a version, by default the current one, or of some of its folders. Later writes change nothing."""
         version = self.version(number)
-        return self._live_rows(version.folders, version)
+        version = version if folders is None else replace(version, folders=folders)
+        return self._current(self._scan(version, bucketed=bool(version.key) and len(version.folders) > 1), version)
+
+    def appended(self, first: int, last: int) -> DataFrame:
+        """The rows that the versions from `first` to `last` appended, for jobs that follow this table."""
+        return self.read(folders=[name for number in range(first, last + 1) for name in self.version(number).added])
 
     def lookup(self, wanted: DataFrame, on: Sequence[str], within: Column | None = None) -> DataFrame:
         """The current rows whose `on` columns, which are part of any key, occur in `wanted`.
 
-        `within` filters the scan. Once it holds for a row, it must hold for all later rows with the same key.
+        If the table is bucketed by `on`, only the wanted keys are shuffled. `within` filters the scan. Once it holds
+        for a row, it must hold for all later rows with the same key.
         """
         version = self.version()
-        stored = self._scan(version.folders, self._schema(version))
-        found = with_keys(stored if within is None else stored.where(within), wanted, on)
-        if version.key and len(version.folders) > 1:
-            found = greatest_per(found, version.key, [WRITE_ID])
-        return _without_deleted(found)
+        bucketed = bool(version.folders) and list(version.bucket_by) == list(on)
+        stored = self._scan(version, bucketed).where(F.lit(True) if within is None else within)
+        if not bucketed:
+            return self._current(with_keys(stored, wanted, on), version)
+        keys = version.in_buckets(wanted.select(*on).distinct()).select(BUCKET_KEY)
+        return self._current(stored.join(keys, BUCKET_KEY, "left_semi"), version)
 
     def missing(self, rows: DataFrame, on: Sequence[str], within: Column | None = None) -> DataFrame:
-        """Those of `rows` whose `on` columns are not stored yet. `within` prunes where to look for them.
-
-        The stored keys are narrowed to those of `rows` first, which needs no shuffle if Spark can broadcast those.
-        """
-        if not self.exists():
-            return rows
-        stored = self.read() if within is None else self.read().where(within)
-        return join_on(rows, with_keys(stored.select(*on), rows, on), on, "left_anti")
+        """Those of `rows` whose `on` columns are not stored yet; see `lookup`."""
+        return join_on(rows, self.lookup(rows, on, within).select(*on), on, "left_anti") if self.exists() else rows
 
-    def stage(self, rows: DataFrame) -> Draft:
-        """Write `rows` next to the table without making them part of it."""
-        return self._stage(rows, self.version())
+    def stage(self, rows: DataFrame, files: Mapping[str, int] | None = None) -> Draft:
+        """Write `rows` next to the table without making them part of it; see `Layout.write` for `files`."""
+        base = self.version()
+        name = f"{WRITE_ID}={base.number + 1:010d}-{uuid4().hex[:8]}"
+        base.write(rows, f"{self._folder.uri}/{name}", files)
+        folders = [f"{name}/{part}" for part in self._folder.names(name)] if base.partition_by else [name]
+        self._own_folders.update(folders)
+        written = self._scan(replace(base, folders=folders, schema=_stored_schema(rows).jsonValue()))
+        return Draft(written.select(*map(quoted, rows.columns)), folders, base)
 
     def replace(self, rows: DataFrame | Draft, load: Load | None = None, **notes: Any) -> None:
         """Make `rows` the whole table."""
-        if load is None or not self.has(load):
+        if self._is_new(load):
             self._commit(self._draft(rows), (), load, notes)
 
     def replace_partitions(self, rows: DataFrame | Draft, values: Iterable[Any]) -> None:
         """Replace the partitions in `rows` and those with these `values`, which may thereby become empty."""
         draft = self._draft(rows)
-        replaced = {str(value) for value in values} | {_partition(name) for name in draft.folders}
-        self._commit(draft, [name for name in draft.base.folders if _partition(name) not in replaced])
+        replaced = {str(value) for value in values} | set(map(partition_value, draft.folders))
+        self._commit(draft, [name for name in draft.base.folders if partition_value(name) not in replaced])
+
+    def replace_folders(self, draft: Draft, folders: Iterable[str]) -> None:
+        """Put a draft in the place of some folders, and keep whatever has been appended since it was staged."""
+        latest, replaced = self.version(), set(folders)
+        # Changes count in the order of their folders, which a draft could upset by overtaking them.
+        if not replaced <= set(latest.folders) or (latest.key and replaced != set(latest.folders)):
+            raise FileExistsError(f"{self._folder.uri} was changed by another writer")
+        self._commit(replace(draft, base=latest), [name for name in latest.folders if name not in replaced])
 
     def append(self, rows: DataFrame | Draft, load: Load | None = None, **notes: Any) -> None:
-        """Add `rows`. Partitions that get none keep their files."""
-        if load is None or not self.has(load):
+        """Add `rows`. Partitions that get none keep their files, and if nothing changes there is no new version."""
+        if self._is_new(load):
             draft = self._draft(rows)
-            self._compact(self._commit(draft, draft.base.folders, load, notes, added=draft.folders))
+            if draft.folders or load or notes or not draft.base.number:
+                self._commit(draft, draft.base.folders, load, notes, added=draft.folders)
+            else:
+                self._update_view(draft.base)
 
     def upsert(self, rows: DataFrame | Draft, load: Load | None = None, **notes: Any) -> None:
-        """Insert or replace rows by key, one row per key. A true `DELETED` column removes the key instead.
-
-        Only these rows are written; readers take the newest row of each key.
-        """
-        if not self._key:
+        """Append one change per key, which readers prefer to earlier ones. A true `DELETED` column removes the key."""
+        if not self._layout.key:
             raise ValueError(f"{self._folder.uri} has no key to upsert by")
         self.append(rows, load, **notes)
 
@@ -169,22 +184,24 @@ class Table:
         """Folders that none of the last `keep` versions needs, for a retention job to remove."""
         last = self._journal.length()
         kept = [self.version(number) for number in range(max(last - keep, 0) + 1, last + 1)]
-        needed = {name.partition("/")[0] for version in kept for name in version.folders}
-        unfinished = f"{WRITE_ID}={last + 1:010d}"
-        return [
-            f"{self._folder.uri}/{name}" for name in self._folder.names() if name not in needed and name < unfinished
-        ]
-
-    def _stage(self, rows: DataFrame, base: Version) -> Draft:
-        name = f"{WRITE_ID}={base.number + 1:010d}-{uuid4().hex[:8]}"
-        target = f"{self._folder.uri}/{name}"
-        if self._partition_by:
-            _rebalanced(rows, self._partition_by).write.partitionBy(self._partition_by).parquet(target)
-            folders = [f"{name}/{partition}" for partition in self._folder.names(name)]
-        else:
-            rows.write.parquet(target)
-            folders = [name]
-        return Draft(self._scan(folders, _stored_schema(rows)).select(*map(quoted, rows.columns)), folders, base)
+        found = [name for name in self._folder.names() if name < f"{WRITE_ID}={last + 1:010d}"]
+        if self.version().partition_by:
+            found = [f"{name}/{part}" for name in found for part in self._folder.names(name)]
+        needed = {name for version in kept for name in version.folders}
+        return [f"{self._folder.uri}/{name}" for name in found if name not in needed]
+
+    def remove_own_unused(self) -> None:
+        """Remove the folders that this very object wrote and that the current version does not use."""
+        for name in self._own_folders - set(self.version().folders):
+            self._folder.remove(name)
+            self._own_folders.remove(name)
+
+    def _is_new(self, load: Load | None) -> bool:
+        if load is None or not self.has(load):
+            return True
+        # The run that took the load may have stopped before it moved the view.
+        self._update_view(self.version())
+        return False
 
     def _draft(self, rows: DataFrame | Draft) -> Draft:
         return rows if isinstance(rows, Draft) else self.stage(rows)
@@ -196,39 +213,34 @@ class Table:
         load: Load | None = None,
         notes: dict[str, Any] | None = None,
         added: Sequence[str] = (),
-    ) -> Version:
+    ) -> None:
         base, schema = draft.base, _stored_schema(draft.rows)
         if kept and _column_types(schema) != _column_types(self._schema(base)):
             raise ValueError(f"{schema.simpleString()} does not match the columns of {self._folder.uri}")
-        version = Version(
+        version = replace(
+            base,
             number=base.number + 1,
             folders=[*kept, *draft.folders],
-            added=sorted({*base.added} & {*kept} | {*added}),
+            added=added,
             schema=schema.jsonValue(),
-            key=self._key,
             loads=base.loads | ({load.name: load.sequence} if load else {}),
             notes=base.notes | (notes or {}),
         )
         self._journal.append(asdict(version), after=base.number)
-        return version
-
-    def _compact(self, version: Version) -> None:
-        writes = Counter(_partition(name) for name in version.added)
-        # Upserts have to be folded into the rows that they replace; appended rows are only merged with each other.
-        candidates = version.folders if version.key else version.added
-        if crowded := [name for name in candidates if writes[_partition(name)] > MAX_WRITES]:
-            merged = set(crowded)
-            kept = [name for name in version.folders if name not in merged]
-            self._commit(self._stage(self._live_rows(crowded, version), version), kept)
-
-    def _live_rows(self, folders: Sequence[str], version: Version) -> DataFrame:
-        schema = self._schema(version)
-        if not version.key or len(folders) < 2:
-            return _without_deleted(self._scan(folders, schema))
-        # The first write holds most of the table. It is only filtered, which needs no shuffle while few keys changed.
-        first, later = self._scan(folders[:1], schema), self._scan(folders[1:], schema)
-        changed = greatest_per(later, version.key, [WRITE_ID]) if len(folders) > 2 else later
-        return _without_deleted(without_keys(first, later, version.key).unionByName(changed))
+        self._update_view(version)
+
+    def _update_view(self, version: Version) -> None:
+        if self._view:
+            (schema, name), columns = self._view, self._schema(version)
+            written = version.declare(self._spark, schema, self._folder.uri, columns, version.folders)
+            self._spark.sql(
+                f"CREATE OR REPLACE VIEW {schema}.{quoted(name)} AS SELECT {', '.join(map(quoted, columns.names))} "
+                f"FROM (SELECT *, {_is_current(version, bool(version.bucket_by))} FROM ({written})) WHERE _current"
+            )
+
+    def _current(self, written: DataFrame, version: Version) -> DataFrame:
+        marked = written.selectExpr("*", _is_current(version, BUCKET_KEY in written.columns))
+        return marked.where("_current").select(*map(quoted, self._schema(version).names))
 
     def _schema(self, version: Version) -> StructType:
         if version.schema is not None:
@@ -237,26 +249,24 @@ class Table:
             raise FileNotFoundError(f"No table has been published at {self._folder.uri}")
         return StructType.fromDDL(self._columns)
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        written = StructType([*schema, StructField(DELETED, BooleanType()), StructField(WRITE_ID, StringType())])
-        reader = self._spark.read.schema(written)
-        if not folders:
+    def _scan(self, version: Version, bucketed: bool = False) -> DataFrame:
+        """All rows in a version's folders. Spark knows of their buckets only if it reads them through its catalog."""
+        root, columns = self._folder.uri, self._schema(version)
+        if bucketed:
+            schema = self._view[0] if self._view else "default"
+            return self._spark.sql(version.declare(self._spark, schema, root, columns, version.folders))
+        reader = self._spark.read.schema(columns.add(DELETED, "boolean").add(WRITE_ID, "string"))
+        if not version.folders:
             return reader.parquet().where(F.lit(False))
-        paths = [f"{self._folder.uri}/{name}" for name in folders]
-        return reader.option("basePath", self._folder.uri).parquet(*paths).select(*map(quoted, written.names))
+        return reader.option("basePath", root).parquet(*[f"{root}/{name}" for name in version.folders])
 
 
-def _rebalanced(rows: DataFrame, partition_by: str) -> DataFrame:
-    """Give a small partition one file, and spread a large one over many tasks.
-
-    Only adaptive execution does the spreading, and stateful streams turn it off. Their rows stay where they are.
-    """
-    adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
-    return rows.hint("rebalance", partition_by) if adaptive else rows
-
-
-def _without_deleted(written: DataFrame) -> DataFrame:
-    return written.where(~F.coalesce(DELETED, F.lit(False))).drop(DELETED, WRITE_ID)
+def _is_current(version: Version, bucketed: bool) -> str:
+    """SQL for `_current`: whether a row is the last change of its key, and no deletion."""
+    if not version.key or len(version.folders) < 2:
+        return f"{f'{DELETED} IS NOT TRUE' if version.key else 'true'} AS _current"
+    key = ", ".join(map(quoted, [BUCKET_KEY, *version.key] if bucketed else version.key))
+    return f"row_number() OVER (PARTITION BY {key} ORDER BY {WRITE_ID} DESC) = 1 AND {DELETED} IS NOT TRUE AS _current"
 
 
 def _stored_schema(rows: DataFrame) -> StructType:
@@ -265,8 +275,3 @@ def _stored_schema(rows: DataFrame) -> StructType:
 
 def _column_types(schema: StructType) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in schema}
-
-
-def _partition(folder: str) -> str:
-    """The partition value in a folder name; '' for a table without partitions."""
-    return unquote(folder.partition("/")[2].partition("=")[2])

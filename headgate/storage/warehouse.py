@@ -1,12 +1,16 @@
 """The folder that holds everything jobs produce."""
 
 from collections.abc import Sequence
-from typing import Self
+from functools import cached_property
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from headgate.functions.fingerprints import content_version
 from headgate.functions.text import quoted
 from headgate.storage.files import Folder
+from headgate.storage.layout import Layout
 from headgate.storage.run_log import RunLog
 from headgate.storage.scratch import scratch_folder
 from headgate.storage.tables import Draft, Table
@@ -15,7 +19,7 @@ from headgate.storage.tables import Draft, Table
 class Warehouse:
     """Tables, models, stream checkpoints and run logs under one root that all executors share.
 
-    With a catalog `schema`, tables that are published whole also appear as `schema.name` for SQL users.
+    With a catalog `schema`, SQL users can read every table as `schema.name`.
     Pass the `run_id` of a stopped run to resume it.
     """
 
@@ -31,27 +35,53 @@ class Warehouse:
         return cls(spark, scratch_folder(spark), schema=schema)
 
     def table(
-        self, name: str, *, partition_by: str | None = None, key: Sequence[str] = (), columns: str | None = None
+        self,
+        name: str,
+        *,
+        partition_by: str | None = None,
+        key: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
+        columns: str | None = None,
     ) -> Table:
-        return Table(self.spark, f"{self.root}/tables/{name}", partition_by=partition_by, key=key, columns=columns)
+        """A table that loads add to.
+
+        One with a `key` takes upserts. It is bucketed by that key, or by the columns in `bucket_by` that it is looked
+        up by, into as many buckets as the session that first writes it has shuffle partitions.
+        """
+        layout = Layout(partition_by, key, bucket_by or key, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        view = (self._catalog_schema, name) if self.schema else None
+        return Table(self.spark, f"{self.root}/tables/{name}", layout, columns, view)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of any table, however it is written."""
         return self.table(name).read()
 
-    def publish(self, name: str, rows: DataFrame | Draft) -> DataFrame:
-        """Create or replace a table in one step, and return what its readers now see."""
-        table = self.table(name)
-        table.replace(rows)
-        published = table.read()
+    def publish(self, name: str, rows: DataFrame | Draft, **notes: Any) -> DataFrame:
+        """Create or replace a table and its notes in one step, and return what its readers now see."""
+        table = Table(self.spark, f"{self.root}/tables/{name}")
+        table.replace(rows, **dict.fromkeys(table.version().notes) | notes)
+        self.register(name)
+        return table.read()
+
+    def register(self, name: str) -> None:
+        """Point the catalog at a published table. A job that skips publishing calls this, in case a run stopped."""
         if self.schema:
-            self._point_catalog_at(name, table.locations()[0], published)
-        return published
+            self._point_catalog_at(name, self.table(name).locations()[0], self.read(name))
 
-    def _point_catalog_at(self, name: str, location: str, published: DataFrame) -> None:
+    def publish_versioned(self, name: str, rows: DataFrame, **notes: Any) -> DataFrame:
+        """`publish`, with the `row_count` and `data_version` of the written files among the notes."""
+        draft = self.table(name).stage(rows)
+        row_count, data_version = draft.rows.agg(F.count("*"), content_version(rows.schema)).first()
+        return self.publish(name, draft, row_count=row_count, data_version=data_version, **notes)
+
+    @cached_property
+    def _catalog_schema(self) -> str:
         schema = ".".join(quoted(part) for part in self.schema.split("."))
-        table = f"{schema}.{quoted(name)}"
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION :folder", {"folder": f"{self.root}/tables"})
+        return schema
+
+    def _point_catalog_at(self, name: str, location: str, published: DataFrame) -> None:
+        table = f"{self._catalog_schema}.{quoted(name)}"
         if not self.spark.catalog.tableExists(table):
             self.spark.catalog.createTable(table, path=location, source="parquet", schema=published.schema)
         elif self.spark.table(table).dtypes == published.dtypes:

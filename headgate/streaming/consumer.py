@@ -4,19 +4,30 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from headgate.operators.frames import slice_filters
-from headgate.sources.tables import read_table, stream_table
+from headgate.sources.tables import ANY_FILE_AGE, WAREHOUSE_PREFIX, read_table, stream_table
 from headgate.storage.files import Folder
+from headgate.storage.scratch import materialize
 from headgate.storage.tables import Load
 from headgate.storage.warehouse import Warehouse
 
 REPLAY_BATCHES = 3
 
 
+def stamped(stream: DataFrame) -> DataFrame:
+    """Add `batch_stamp`: the time at which Spark planned the row's batch, which it keeps when the batch is repeated."""
+    return stream.withColumn("batch_stamp", F.unix_micros(F.current_timestamp()))
+
+
+def is_new_key() -> Column:
+    """Aggregate over `stamped` rows: whether all came in one batch, which in update mode is the current one."""
+    return F.min("batch_stamp") == F.max("batch_stamp")
+
+
 class Consumer(ABC):
     """Keeps warehouse tables current from a stream.
 
@@ -57,7 +68,11 @@ class Consumer(ABC):
         self.start(stream).awaitTermination()
 
     def consume_table(self, source: str, table: str, order: str, replay_batches: int) -> None:
-        """Replay a table in that many batches or, with 0, follow it and consume the files that are new."""
+        """Replay a table in that many batches or, with 0, follow it and consume the files that are new.
+
+        A warehouse table is always replayed, as compaction gives its old rows new files.
+        """
+        replay_batches = replay_batches or int(str(source).startswith(WAREHOUSE_PREFIX))
         replayed = self._folder.exists("inbox")
         if self._folder.exists("checkpoint") and replayed != bool(replay_batches):
             earlier = "replayed" if replayed else "followed"
@@ -71,18 +86,25 @@ class Consumer(ABC):
         """Consume stored rows as a stream of batches that follow the `order` column.
 
         The rows are written once, one folder per batch, and the folders are moved into the stream's inbox in turn.
-        A consumer replays once: calling this again finishes a replay that was stopped, and otherwise does nothing.
+        A later call finishes a replay that was stopped, and goes on with the rows that those folders lack. To find
+        them it compares all rows, so a large table that grows by files is better followed.
         """
-        if not (self._folder.exists("waiting") or self._folder.exists("inbox")):
-            self._write_batches(rows, order, batches)
+        rows = rows.select(*dict.fromkeys([*self.inputs, order]))
+        reader = rows.sparkSession.read.schema(rows.schema).option("recursiveFileLookup", True)
+        written = [f"{self._folder.uri}/{name}" for name in ("waiting", "inbox") if self._folder.exists(name)]
+        new = materialize(rows.exceptAll(reader.parquet(*written))) if written else rows
+        if not written or not new.isEmpty():
+            self._write_batches(new, order, batches)
+
         self._folder.create_folder("inbox")
-        reader = rows.sparkSession.readStream.schema(rows.select(*self.inputs).schema)
-        query = self.start(reader.parquet(f"{self._folder.uri}/inbox", recursiveFileLookup=True), "0 seconds")
+        stream = rows.sparkSession.readStream.schema(rows.schema).option("maxFileAge", ANY_FILE_AGE)
+        query = self.start(stream.parquet(f"{self._folder.uri}/inbox", recursiveFileLookup=True), "0 seconds")
         try:
             query.processAllAvailable()
-            for batch in self._folder.names("waiting"):
-                self._folder.move(f"waiting/{batch}", f"inbox/{batch}")
-                query.processAllAvailable()
+            for replay in self._folder.names("waiting"):
+                for batch in self._folder.names(f"waiting/{replay}"):
+                    self._folder.move(f"waiting/{replay}/{batch}", f"inbox/{replay}/{batch}")
+                    query.processAllAvailable()
         finally:
             query.stop()
 
@@ -90,6 +112,5 @@ class Consumer(ABC):
         filters = slice_filters(rows, order, batches)
         batch = F.coalesce(*[F.when(in_batch, f"{number:06d}") for number, in_batch in enumerate(filters)])
         unfinished = f"writing-{uuid4().hex}"
-        numbered = rows.select(*self.inputs, batch.alias("batch"))
-        numbered.write.partitionBy("batch").parquet(f"{self._folder.uri}/{unfinished}")
-        self._folder.move(unfinished, "waiting")
+        rows.withColumn("batch", batch).write.partitionBy("batch").parquet(f"{self._folder.uri}/{unfinished}")
+        self._folder.move(unfinished, f"waiting/{len(self._folder.names('waiting')):06d}")

@@ -9,27 +9,29 @@ from headgate.functions.timestamps import DAY, instant
 from headgate.ml.examples import known_events
 from headgate.ml.model import ChurnModel
 from headgate.ml.registry import ModelRegistry
-from headgate.operators.features import FEATURE_TABLE_COLUMNS, event_increments, merge_features, page_increments
+from headgate.operators.events import attributable
+from headgate.operators.features import FEATURE_TABLE_COLUMNS, feature_aggregates, merge_features
+from headgate.operators.frames import named
 from headgate.plans.churn.training import model_in_use
 from headgate.plans.defaults import CUTOFF, RUN_TIME
 from headgate.plans.features.incremental import FeatureState
-from headgate.sources.tables import read_table
+from headgate.sources.tables import read_base, read_table
+from headgate.storage.scratch import materialize
 from headgate.storage.tables import Load
 from headgate.storage.warehouse import Warehouse
-from headgate.streaming.consumer import REPLAY_BATCHES, Consumer
+from headgate.streaming.consumer import REPLAY_BATCHES, Consumer, is_new_key, stamped
 
 SCORING_TIME = RUN_TIME + 3 * DAY
 
 _FEATURE_INPUTS = ("user_id", "event_type", "page_url", "event_timestamp")
-_SALTS = 64
 
 
 class LiveFeatures(Consumer):
     """Upserts the exact features of the users in each batch.
 
-    Spark's streaming state holds one row per user and one per (user, page) pair, so a batch touches only its own
-    keys and a busy user's pages are spread over all tasks. A stream cannot count distinct values, but a pair gets
-    through `dropDuplicates` only once, and those first visits can be summed.
+    One streaming aggregate holds a row per user and a row per (user, page) pair. It is summed up before the shuffle,
+    and a busy user's pages are spread over all tasks. A stream cannot count distinct values, so the pairs that are new
+    in a batch are added to the user's stored `unique_pages`.
     """
 
     name = "clickstream_features_live"
@@ -41,49 +43,75 @@ class LiveFeatures(Consumer):
         self.features = warehouse.table(self.name, key=["user_id"], columns=FEATURE_TABLE_COLUMNS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        visits = stream.where(F.col("page_url").isNotNull()).select("user_id", "page_url")
-        # A stream drops nothing before the shuffle, so the copies of a hot pair are first thinned out in many tasks.
-        thinned = visits.withColumn("salt", F.spark_partition_id() % _SALTS).dropDuplicates()
-        first_visits = thinned.drop("salt").dropDuplicates()
-        return merge_features([event_increments(stream), page_increments(first_visits)])
+        # The null page stands for the user as a whole.
+        pages = F.explode(F.array_distinct(F.array(F.lit(None), "page_url")))
+        totals = feature_aggregates(F.col("page").isNull())
+        totals["unique_pages"] = (F.col("page").isNotNull() & is_new_key()).cast("bigint")
+        return stamped(stream).withColumn("page", pages).groupBy("user_id", "page").agg(*named(totals)).drop("page")
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        self.features.upsert(batch)
+        touched = materialize(merge_features([batch]))
+        earlier_pages = self.features.lookup(touched, ["user_id"]).select("user_id", "unique_pages")
+        self.features.upsert(merge_features([touched, earlier_pages]), load)
 
 
 class LiveChurnScores(Consumer):
     """Rescores the users in each batch with a given model, on their features as of `scoring_time`.
 
     The features are kept in tables rather than in streaming state, which a batch job over the history could not fill.
+    Events after the scoring time wait in a table of their own until a run has a time that reaches them.
     """
 
     name = "churn_scores_live"
     inputs = _FEATURE_INPUTS
 
-    def __init__(self, warehouse: Warehouse, model: ChurnModel, scoring_time: datetime):
+    def __init__(self, warehouse: Warehouse, model: ChurnModel, model_version: int, scoring_time: datetime):
         super().__init__(warehouse)
         self._model = model
         self._scoring_time = scoring_time
+        self._scored_with = {"model_version": model_version, "clock": scoring_time.isoformat()}
         self._state = FeatureState(warehouse, f"{self.name}_features")
+        self._waiting = warehouse.table(f"{self.name}_waiting")
         columns = "user_id string, total_events bigint, last_seen timestamp_ntz, probability double"
         self.scores = warehouse.table(self.name, key=["user_id"], columns=columns)
 
-    def add_history(self, events: DataFrame) -> None:
-        """Start the features from the events before the stream. Done once; it scores nobody."""
-        self._state.apply(self.prepare(events), Load("history"))
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return known_events(stream, self._scoring_time)
+    def open(self, history: DataFrame) -> None:
+        """Call before the stream starts. Takes in the earlier events once, and moves all state to the scoring time."""
+        self._hold_back(history, Load("history"), batch=-1)
+        clock = self._scoring_time.isoformat()
+        self._state.apply(known_events(history, self._scoring_time), Load("history"), clock=clock)
+
+        features = self._state.features
+        last = datetime.fromisoformat(features.version().notes["clock"])
+        if self._scoring_time < last:
+            raise ValueError(f"The features have reached {last} and cannot go back to {self._scoring_time}")
+        # A batch that stopped halfway comes again, and then brings its own events that are due.
+        taken = self._waiting.read().where(F.col("batch") <= features.last_sequence(self.name))
+        due = known_events(taken, self._scoring_time)
+        if self._scoring_time > last:
+            move = Load("clock", features.last_sequence("clock") + 1)
+            self._state.apply(due.where(F.col("event_timestamp") > instant(last)), move, clock=clock)
+        if self.scores.exists() and self.scores.version().notes != self._scored_with:
+            users = self.scores.read().select("user_id").union(due.where("batch >= 0").select("user_id"))
+            self.scores.replace(self._scored(features.lookup(users, ["user_id"])), **self._scored_with)
 
     def apply(self, batch: DataFrame, load: Load) -> None:
         if self._state.features.has(load):
             return
-        touched = self._state.stage(batch, load)
-        scored = self._model.score(touched.rows.withColumn("as_of", instant(self._scoring_time)))
+        self._hold_back(batch, load, batch=load.sequence)
+        touched = self._state.stage(known_events(batch, self._scoring_time), load)
         # The scores go first: while the features are unchanged, a repeated batch arrives at the same rows.
-        self.scores.upsert(scored.select("user_id", "total_events", "last_seen", "probability"), load)
+        self.scores.upsert(self._scored(touched.rows), **self._scored_with)
         self._state.features.upsert(touched, load)
 
+    def _hold_back(self, events: DataFrame, load: Load, batch: int) -> None:
+        later = attributable(events).where(F.col("event_timestamp") > instant(self._scoring_time))
+        self._waiting.append(later.select(*self.inputs, F.lit(batch).cast("bigint").alias("batch")), load)
+
+    def _scored(self, features: DataFrame) -> DataFrame:
+        scored = self._model.score(features.withColumn("as_of", instant(self._scoring_time)))
+        return scored.select("user_id", "total_events", "last_seen", "probability")
+
 
 def stream_user_features(
     spark: SparkSession, source: str, *, warehouse: Warehouse | None = None, replay_batches: int = REPLAY_BATCHES
@@ -105,13 +133,12 @@ def stream_churn_scores(
 ) -> DataFrame:
     """Rescore users with the saved churn model as their events stream in, on top of their raw history.
 
-    The model is loaded once, before the stream starts; a warehouse without one gets one trained at `cutoff`.
-    Returns the scores of the users who have had an arrival.
+    The model is loaded once, before the stream starts; a warehouse without one gets one trained at `cutoff`. A later
+    `scoring_time`, or another model, rescores everyone. Returns the scores of the users who have had an arrival.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    history = read_table(spark, source, "clickstream_raw")
-    _, model = model_in_use(ModelRegistry(warehouse), history, cutoff)
-    live = LiveChurnScores(warehouse, model, scoring_time)
-    live.add_history(history)
+    version, model = model_in_use(ModelRegistry(warehouse), read_table(spark, source, "clickstream_raw"), cutoff)
+    live = LiveChurnScores(warehouse, model, version, scoring_time)
+    live.open(read_base(spark, source, "clickstream_raw"))
     live.consume_table(source, "clickstream_arrivals", "arrived_at", replay_batches)
     return live.scores.read()

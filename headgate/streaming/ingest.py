@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headgate.operators.events import event_date
-from headgate.operators.frames import union_all
-from headgate.operators.keys import least_per, nulls_last
 from headgate.sources.broker import parse_records
 from headgate.sources.schemas import EVENT, EVENT_COLUMNS
 from headgate.sources.tables import LANDED_EVENTS
+from headgate.storage.layout import ROWS_PER_FILE
 from headgate.storage.scratch import cached
 from headgate.storage.tables import Load
 from headgate.storage.warehouse import Warehouse
-from headgate.streaming.consumer import REPLAY_BATCHES, Consumer
+from headgate.streaming.consumer import REPLAY_BATCHES, Consumer, is_new_key, stamped
 
 _ARRIVAL_ORDER = ("arrived_at", "shard_id", "shard_offset")
 
@@ -20,10 +19,9 @@ _ARRIVAL_ORDER = ("arrived_at", "shard_id", "shard_offset")
 class EventIngest(Consumer):
     """Appends each event id's first good record to `clickstream_events`, and each bad record to a quarantine.
 
-    Spark's streaming state counts how often each event id, or position of a bad record, has been read. An id is new
-    if the batch holds all of its readings. Repeats are thus recognised however much later they come, without reading
-    the table. Unlike `dropDuplicates`, this aggregates before the shuffle and leaves the choice of the first record
-    to the batch.
+    Each record is parsed once. One streaming aggregate then holds the first record of each event id, or of each
+    position of a bad record, and knows whether the id is new. Repeats are thus recognised however much later they
+    come, without reading the table. Unlike `dropDuplicates`, this aggregates before the shuffle and chooses the record.
     """
 
     name = "event_ingest"
@@ -41,13 +39,24 @@ class EventIngest(Consumer):
         position = F.concat_ws(" ", F.lit("record"), "shard_id", "shard_offset")
         identity = F.when(is_bad, position).otherwise(F.concat(F.lit("event "), "event_id"))
         records = parse_records(stream).withColumns({"identity": identity, "payload": F.when(is_bad, F.col("payload"))})
-        return union_all([records, records.groupBy("identity").agg(F.count("*").alias("readings"))])
+        record = F.struct(*self.inputs, *EVENT_COLUMNS, "reason")
+        # Every record also counts under the name of its batch, which gives the batch's size.
+        identities = F.array("identity", F.concat(F.lit("batch "), "batch_stamp"))
+        return (
+            stamped(records)
+            .select(record.alias("record"), "batch_stamp", F.posexplode(identities).alias("place", "identity"))
+            .groupBy("identity")
+            .agg(
+                F.min(F.when(F.col("place") == 0, F.col("record"))).alias("first"),
+                ((F.max("place") == 0) & is_new_key()).alias("is_new"),
+                F.sum("place").alias("records"),
+            )
+            .select("first.*", "is_new", "records")
+        )
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        in_batch = F.count("arrived_at")
         is_new, is_good = F.col("is_new"), F.col("reason").isNull()
-        tallies = (in_batch.alias("records"), (in_batch == F.max("readings")).alias("is_new"))
-        with cached(least_per(batch, ["identity"], nulls_last(*_ARRIVAL_ORDER), *tallies)) as firsts:
+        with cached(batch) as firsts:
             records, loaded, quarantined = firsts.agg(
                 F.coalesce(F.sum("records"), F.lit(0)), F.count_if(is_new & is_good), F.count_if(is_new & ~is_good)
             ).first()
@@ -55,7 +64,8 @@ class EventIngest(Consumer):
             # The running totals are saved with the rows, so a repeated batch cannot count twice.
             totals = {name: total + counts[name] for name, total in self.totals().items()}
             events = firsts.where(is_new & is_good).select(*EVENT_COLUMNS, event_date(), "arrived_at")
-            self.quarantine.append(firsts.where(is_new & ~is_good).select(*self.inputs, "reason"), load)
+            bad = firsts.where(is_new & ~is_good).select(*self.inputs, "reason")
+            self.quarantine.append(bad.repartition(1 + quarantined // ROWS_PER_FILE), load)
             self.events.append(events, load, **totals)
         self.warehouse.log.report("land_events", batch=load.sequence, **self.totals())
 

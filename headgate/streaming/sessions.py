@@ -40,7 +40,7 @@ class LiveSessions(Consumer):
     def __init__(self, warehouse: Warehouse, gap: timedelta = SESSION_GAP):
         super().__init__(warehouse)
         self.gap = gap
-        self.sessions = warehouse.table(self.name, key=_SESSION_KEY, columns=SESSION_COLUMNS)
+        self.sessions = warehouse.table(self.name, key=_SESSION_KEY, bucket_by=["user_id"], columns=SESSION_COLUMNS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return attributable(stream)
@@ -48,7 +48,7 @@ class LiveSessions(Consumer):
     def apply(self, batch: DataFrame, load: Load) -> None:
         stored = self.sessions.lookup(batch, ["user_id"], within_reach_of(batch, self.gap))
         merged = join_pieces(stored.unionByName(session_pieces(batch, self.gap)), self.gap)
-        self.sessions.upsert(changes_between(stored, merged, _SESSION_KEY).sortWithinPartitions("session_start"), load)
+        self.sessions.upsert(changes_between(stored, merged, _SESSION_KEY), load)
 
 
 class InactivityAlerts(LiveSessions):
@@ -64,7 +64,7 @@ class InactivityAlerts(LiveSessions):
         super().__init__(warehouse, gap=silence)
         self._clock = clock
         columns = "user_id string, last_event_at timestamp_ntz, alert_at timestamp_ntz, returned_at timestamp_ntz"
-        self.alerts = warehouse.table("inactivity_alerts", key=_ALERT_KEY, columns=columns)
+        self.alerts = warehouse.table("inactivity_alerts", key=_ALERT_KEY, bucket_by=["user_id"], columns=columns)
 
     def apply(self, batch: DataFrame, load: Load) -> None:
         super().apply(batch, load)

@@ -98,6 +98,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "clickstream_arrivals": _arrivals(draw, raw_events),
         "stream_records": _stream_records(draw),
         "run_messages": _run_messages(draw),
+        "run_schedules": [_schedule(draw, number) for number in range(40)],
     }
 
 
@@ -165,6 +166,12 @@ def _event(draw: random.Random) -> tuple:
     )
 
 
+def _schedule(draw: random.Random, number: int) -> tuple:
+    chain, period = draw.choice(["customers", "clickstream", "Customers"]), draw.choice([6, 24, 48, 0, -1, None])
+    first_due, last_due = draw.choices([*ODD_TIMES, RUN_TIME, RUN_TIME - TICK, RUN_TIME + TICK], k=2)
+    return number, draw.choice([1, 2]), chain, period, first_due, last_due
+
+
 def _arrivals(draw: random.Random, raw_events: list[tuple]) -> list[tuple]:
     rows = []
     for number in range(240):

@@ -6,7 +6,7 @@ import pytest
 from headgate.session import build_session
 from headgate.storage.warehouse import Warehouse
 from tests.awkward_tables import awkward_tables
-from tests.support import settings, write_source
+from tests.support import GrowingSource, settings, write_source
 
 
 @pytest.fixture(scope="session")
@@ -46,6 +46,11 @@ def make_source(tmp_path_factory):
     return lambda **tables: write_source(tmp_path_factory.mktemp("source"), **tables)
 
 
+@pytest.fixture
+def growing_source(tmp_path_factory):
+    return GrowingSource(tmp_path_factory.mktemp("growing"))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

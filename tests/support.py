@@ -1,5 +1,6 @@
 """Helpers for building inputs, comparing results and stopping jobs halfway."""
 
+import os
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import count
@@ -52,6 +53,24 @@ def write_source(folder: Path, **tables: Sequence[Sequence]) -> str:
     return str(folder)
 
 
+class GrowingSource:
+    """A source whose tables start empty and grow by files."""
+
+    def __init__(self, folder: Path):
+        self.path = str(folder)
+        self._numbers = count()
+        for name in SCHEMAS:
+            (folder / f"{name}.parquet").mkdir()
+        self.add(**dict.fromkeys(SCHEMAS, ()))
+
+    def add(self, days_old: int = 0, **tables: Sequence[Sequence]) -> str:
+        for name, rows in tables.items():
+            file = f"{self.path}/{name}.parquet/{next(self._numbers)}.parquet"
+            pq.write_table(arrow_table(rows, SCHEMAS[name]), file)
+            os.utime(file, (os.path.getmtime(file) - days_old * 86400,) * 2)
+        return self.path
+
+
 def ordered(rows) -> list[tuple]:
     """Rows as tuples, in an order that small differences between floats do not change."""
     return sorted(map(tuple, rows), key=lambda row: [f"{v:.6e}" if isinstance(v, float) else repr(v) for v in row])
@@ -64,7 +83,8 @@ def rows_of(result: DataFrame) -> list[tuple]:
 def query(source: str, sql: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SCHEMAS:
-        connection.read_parquet(f"{source}/{name}.parquet").create_view(name)
+        files = Path(source, f"{name}.parquet")
+        connection.read_parquet(str(files / "*.parquet" if files.is_dir() else files)).create_view(name)
     return connection.execute(sql)
 
 

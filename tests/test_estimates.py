@@ -80,6 +80,15 @@ def test_a_barely_heavy_key_is_found_among_many_rare_ones_and_nulls(spark):
     assert found == ("key", "-1", pytest.approx(2021, abs=200), 200_000)
 
 
+def test_a_file_without_a_frequent_key_still_counts(spark, growing_source):
+    growing_source.add(clickstream_raw=[("e", f"u{number}", None, None, None) for number in range(100_000)])
+    with_a_rare_user = [("e", f"v{max(number, 49)}", None, None, None) for number in range(1000)]
+    source = growing_source.add(clickstream_raw=with_a_rare_user)
+    assert rows_of(jobs.heavy_keys_approx(spark, source)) == []
+    growing_source.add(clickstream_raw=[("e", "heavy", None, None, None)] * 2000)
+    assert rows_of(jobs.heavy_keys_approx(spark, source)) == [("user_id", "heavy", 2000, 103_000)]
+
+
 def test_sketches_merge_when_most_partitions_are_empty(spark, make_source, as_on_a_cluster):
     source = make_source(clickstream_raw=[("e", "", None, None, None)])
     assert rows_of(jobs.heavy_keys_approx(spark, source)) == [("user_id", "", 1, 1)]

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from headgate import jobs
 from headgate.ml.examples import labelled_examples
 from headgate.plans.defaults import CUTOFF
-from headgate.sources.tables import read_table
+from headgate.sources.tables import read_table, stream_table
+from headgate.streaming.features import LiveFeatures
+from headgate.streaming.ingest import EventIngest
+from tests.support import rows_of, settings
 
 READ_ONLY_JOBS = [job for job in jobs.JOBS if "warehouse" not in inspect.signature(job).parameters]
 
@@ -63,9 +66,42 @@ def test_the_end_of_the_horizon_reaches_the_scan(spark, awkward_source, plan_of)
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(event_timestamp", plan)
 
 
-def test_reading_a_table_after_a_small_upsert_shuffles_only_the_changed_keys(spark, warehouse, plan_of):
-    table = warehouse.table("numbers", key=["id"])
-    table.replace(spark.range(1000).withColumn("value", F.lit("old")))
-    table.upsert(spark.range(3).withColumn("value", F.lit("new")))
-    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(table.read()))
-    assert [re.findall(r"(\w+)#", columns) for columns in shuffled] == [["id"]]
+def test_stored_state_is_never_shuffled_even_without_broadcasts(spark, warehouse, plan_of, as_on_a_cluster):
+    def shuffled_scans(rows):
+        """For each scan of stored files, whether an exchange lies above it."""
+        above = {}
+        for indent, node in re.findall(r"(?m)^([ :+-]*)(\w[\w ]*)", plan_of(rows).split("\n\n")[0]):
+            above = {depth: name for depth, name in above.items() if depth < len(indent)} | {len(indent): node}
+            if node.startswith("Scan parquet"):
+                yield any("Exchange" in name for name in above.values())
+
+    table = warehouse.table("numbers", key=["id", "part"], bucket_by=["id"])
+    table.replace(spark.range(1000).selectExpr("nullif(id, 0) AS id", "0 AS part", "'old' AS value"))
+    table.upsert(spark.range(2).selectExpr("nullif(id, 0) AS id", "0 AS part", "'new' AS value"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "50"}):
+        found = table.lookup(spark.range(3).selectExpr("nullif(id, 0) AS id"), ["id"])
+        assert list(shuffled_scans(found)) == list(shuffled_scans(table.read())) == [False]
+        assert list(shuffled_scans(found.distinct())) == [True]
+        assert rows_of(found) == [(1, 0, "new"), (2, 0, "old"), (None, 0, "new")]
+
+
+def test_the_ingest_reads_each_record_once_and_writes_one_file_per_date(spark, sample_source, warehouse):
+    ingest = EventIngest(warehouse)
+    progress = one_batch(ingest, stream_table(spark, sample_source, "stream_records"))
+    events = ingest.events.read()
+    assert progress.numInputRows == read_table(spark, sample_source, "stream_records").count()
+    assert len(events.inputFiles()) == events.select("event_date").distinct().count()
+
+
+def test_live_features_read_each_event_once_and_keep_one_row_per_pair(spark, awkward_source, warehouse):
+    progress = one_batch(LiveFeatures(warehouse), stream_table(spark, awkward_source, "clickstream_arrivals"))
+    visits = rows_of(read_table(spark, awkward_source, "clickstream_arrivals").select("user_id", "page_url"))
+    assert progress.numInputRows == len(visits)
+    users = {(user, None) for user, _ in visits}
+    assert [state.numRowsTotal for state in progress.stateOperators] == [len(users | set(visits))]
+
+
+def one_batch(consumer, stream):
+    query = consumer.start(stream)
+    query.awaitTermination()
+    return query.recentProgress[0]

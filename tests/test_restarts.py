@@ -3,7 +3,8 @@
 import pytest
 
 from headgate import jobs
-from headgate.storage import tables
+from headgate.plans.operations.compaction import compact_table
+from headgate.storage.tables import Table
 from headgate.storage.warehouse import Warehouse
 from headgate.streaming.ingest import EventIngest
 from tests.support import assert_matches_sql, query, rows_of, run_with_a_stop_after_every_commit
@@ -48,7 +49,13 @@ def test_streams(spark, awkward_source, warehouse, job):
     ],
 )
 def test_compaction_between_loads_changes_nothing(spark, awkward_source, monkeypatch, job):
-    monkeypatch.setattr(tables, "MAX_WRITES", 1)
+    append = Table.append
+
+    def append_and_compact(table, *arguments, **notes):
+        append(table, *arguments, **notes)
+        compact_table(spark, table)
+
+    monkeypatch.setattr(Table, "append", append_and_compact)
     assert_matches_sql(job(spark, awkward_source), job, awkward_source)
 
 

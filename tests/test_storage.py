@@ -1,14 +1,15 @@
 from datetime import datetime
 from pathlib import Path
-from unittest.mock import MagicMock
+from unittest.mock import MagicMock, patch
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
+from headgate.operators.quality import CheckFailed
+from headgate.plans.operations.compaction import compact_table
 from headgate.plans.operations.metrics import collect_metrics
 from headgate.sources.tables import read_table
-from headgate.storage import tables
 from headgate.storage.files import Journal
 from headgate.storage.scratch import materialize, scratch_folder
 from headgate.storage.tables import Load
@@ -67,8 +68,7 @@ def test_rows_with_other_columns_are_not_appended(spark, warehouse):
         table.append(frame(spark, [("a", "1")], "key string, value string"))
 
 
-def test_upserts_and_deletes_by_key_survive_compaction(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_WRITES", 2)
+def test_upserts_and_deletes_by_key_survive_compaction(spark, warehouse):
     table = warehouse.table("pairs", key=["key"])
     table.upsert(frame(spark, [(None, 1), ("", 1), ("gone", 1), ("back", 1)], PAIRS), Load("first"))
     changes = [(None, None, False), ("gone", None, True), ("back", None, True)]
@@ -76,22 +76,65 @@ def test_upserts_and_deletes_by_key_survive_compaction(spark, warehouse, monkeyp
     assert rows_of(warehouse.read("pairs")) == [("", 1), (None, None)]
 
     table.upsert(frame(spark, [("back", 3)], PAIRS))
+    assert len(table.locations()) == 3
+    compact_table(spark, warehouse.table("pairs"))
     assert len(table.locations()) == 1
     assert table.has(Load("first"))
     assert rows_of(table.read()) == [("", 1), ("back", 3), (None, None)]
     assert rows_of(table.lookup(frame(spark, [(None, 0), ("gone", 0)], PAIRS), ["key"])) == [(None, None)]
 
 
-def test_compaction_rewrites_appended_rows_once_and_leaves_the_rest(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_WRITES", 1)
+def test_compaction_rewrites_crowded_partitions_and_keeps_rows_loaded_meanwhile(spark, warehouse):
     table = warehouse.table("pairs", partition_by="key")
-    table.replace(frame(spark, [("busy", 0), ("quiet", 0)], PAIRS))
-    for pair in ((1, 2), (3, 4)):
-        before = table.locations()
-        for value in pair:
-            table.append(frame(spark, [("busy", value)], PAIRS))
-        assert table.locations()[:-1] == before
-    assert rows_of(table.read()) == [*[("busy", value) for value in range(5)], ("quiet", 0)]
+    table.replace(frame(spark, [(None, 0), ("quiet", 0)], PAIRS))
+    quiet = table.locations()[-1]
+    table.append(frame(spark, [(None, 0), (None, 1)], PAIRS))
+
+    def stage_during_a_load(rows, files, stage=table.stage):
+        draft = stage(rows, files)
+        warehouse.table("pairs").append(frame(spark, [("late", 2)], PAIRS))
+        return draft
+
+    with patch.object(table, "stage", stage_during_a_load):
+        files = compact_table(spark, table)
+    assert rows_of(files.select("files_before", "files_after", "compacted")) == [(1, 1, False), (2, 1, True)]
+    assert quiet in table.locations() and len(table.retired_locations(keep=1)) == 2
+    assert rows_of(table.read()) == [("late", 2), ("quiet", 0), (None, 0), (None, 0), (None, 1)]
+    assert rows_of(table.appended(3, 4)) == [("late", 2)]
+
+
+def test_compaction_that_would_lose_a_row_changes_nothing(spark, warehouse):
+    table = warehouse.table("pairs")
+    for _ in range(2):
+        table.append(frame(spark, [("a", 1)], PAIRS))
+    stage = table.stage
+    with patch.object(table, "stage", lambda rows, files: stage(rows.distinct(), files)), pytest.raises(CheckFailed):
+        compact_table(spark, table)
+    assert table.version().number == 2
+
+
+def test_a_table_removes_only_unused_folders_that_it_wrote_itself(spark, warehouse):
+    warehouse.table("numbers").replace(spark.range(1))
+    table = warehouse.table("numbers")
+    for count in (2, 3):
+        table.replace(spark.range(count))
+    foreign, _ = table.retired_locations(keep=1)
+    table.remove_own_unused()
+    assert table.retired_locations(keep=1) == [foreign] and table.read().count() == 3
+
+
+def test_appended_and_upserted_tables_can_be_read_through_the_catalog(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "it's here"), schema="loaded")
+    keyed, columns = warehouse.table("keyed", key=["key"]), f"{PAIRS}, _deleted boolean"
+    keyed.upsert(frame(spark, [(None, 1, False), ("gone", 1, False), ("kept", 1, False)], columns))
+    keyed.upsert(frame(spark, [(None, 2, False), ("gone", 1, True)], columns))
+    assert rows_of(spark.sql("SELECT * FROM loaded.keyed")) == [("kept", 1), (None, 2)]
+
+    hours, columns = warehouse.table("hours", partition_by="hour"), "hour timestamp_ntz, value bigint"
+    skipped_by_daylight_saving = datetime(2024, 3, 10, 2)
+    hours.append(frame(spark, [(skipped_by_daylight_saving, 1), (None, 1)], columns))
+    hours.replace_partitions(frame(spark, [(skipped_by_daylight_saving, 2)], columns), [])
+    assert rows_of(spark.sql("SELECT * FROM loaded.hours")) == [(None, 1), (skipped_by_daylight_saving, 2)]
 
 
 def test_only_the_named_partitions_are_replaced(spark, warehouse):
