@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 
 from headgate.jobs import JOBS
 from headgate.operators.quality import CheckFailed, Rule
+from headgate.plans.operations.compaction import compact
 from headgate.session import build_session
 from headgate.storage.warehouse import Warehouse
 
@@ -26,7 +27,7 @@ _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(_parser().parse_args(arguments))
-    job, source, output, shown = (options.pop(name) for name in ("job", "source", "output", "show"))
+    job, output, shown = (options.pop(name) for name in ("job", "output", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("headgate").setLevel(logging.INFO)
 
@@ -35,7 +36,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         root, schema, run_id = (options.pop(name) for name in ("warehouse", "schema", "run_id"))
         options["warehouse"] = Warehouse(spark, root, schema=schema, run_id=run_id)
     try:
-        result = job(spark, source, **options)
+        result = job(spark, **options)
     except CheckFailed as failure:
         print(failure, file=sys.stderr)
         return 1
@@ -79,7 +80,7 @@ _READERS = {
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="headgate", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in (*JOBS, compact):
         description = inspect.getdoc(job)
         _add_options(commands.add_parser(job.__name__, help=description.splitlines()[0], description=description), job)
     return parser
@@ -87,20 +88,21 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.set_defaults(job=job)
-    command.add_argument("--source", required=True, help="folder of Parquet inputs, catalog:SCHEMA or warehouse:ROOT")
     command.add_argument("--output", help="write the result as Parquet to this new folder instead of showing it")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to show (default: 20)")
     for name, parameter in inspect.signature(job).parameters.items():
-        if name == "warehouse":
+        if name == "source":
+            command.add_argument("--source", required=True, help="folder of Parquet, catalog:SCHEMA or warehouse:ROOT")
+        elif name == "warehouse":
             command.add_argument("--warehouse", required=True, help="shared folder for tables, models and run logs")
-            command.add_argument("--schema", help="catalog schema in which published tables also appear")
+            command.add_argument("--schema", help="catalog schema in which the tables also appear")
             command.add_argument("--run-id", type=int, help="id to record the run under; repeat it to resume")
         elif name == "strict":
             command.set_defaults(strict=True)
         elif parameter.kind is parameter.KEYWORD_ONLY:
             _add_parameter(command, parameter)
         if name == "replay_batches":
-            # A command is run again and again, so by default it takes in what is new instead of replaying once.
+            # A command is run again and again, so by default it reads only the files that are new.
             command.set_defaults(replay_batches=0)
 
 
@@ -109,7 +111,7 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     if container in (Sequence, UnionType):
         kind = get_args(kind)[0]
     # A scheduled run must name its own time; a fixed default would silently go stale.
-    required = isinstance(parameter.default, datetime)
+    required = isinstance(parameter.default, datetime) or parameter.default is parameter.empty
     command.add_argument(
         "--" + parameter.name.replace("_", "-"),
         type=_READERS[kind],

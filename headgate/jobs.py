@@ -21,6 +21,7 @@ from headgate.plans.clickstream.audits import (
 )
 from headgate.plans.clickstream.behaviour import active_users_approx, conversion_funnel, retention_cohorts
 from headgate.plans.clickstream.event_table import clickstream_daily_validation, clickstream_merge, event_date_versions
+from headgate.plans.customers.hourly_chain import customer_files_to_report_job
 from headgate.plans.customers.ingest import customer_file_ingest, feed_schema_drift
 from headgate.plans.customers.monitoring import (
     delivery_reconciliation,
@@ -59,17 +60,21 @@ from headgate.plans.features.table import (
     feature_table_replace,
     user_features,
 )
+from headgate.plans.operations.compaction import event_table_compaction_job
 from headgate.plans.operations.metrics import (
     latest_run_metrics,
     run_gate_breaches,
     run_metrics_collect,
     run_row_count_changes,
+    run_schedule_gaps,
     run_step_health,
 )
 from headgate.plans.operations.profiling import table_fingerprint, table_summary, table_summary_approx
+from headgate.plans.operations.refresh import versioned_refresh_job
 from headgate.plans.operations.scheduled_run import scheduled_run_resume
 from headgate.plans.operations.seeds import clickstream_seed_job, customers_seed_job
 from headgate.streaming.customers import stream_customer_summary
+from headgate.streaming.event_chain import clickstream_broker_to_features_job
 from headgate.streaming.features import stream_churn_scores, stream_user_features
 from headgate.streaming.ingest import clickstream_stream_ingest
 from headgate.streaming.monitors import stream_hourly_event_counts, stream_null_rate_monitor
@@ -97,6 +102,7 @@ JOBS = (
     hourly_validation,
     customer_row_quarantine,
     customer_duplicate_keys,
+    customer_files_to_report_job,
     # Click events
     raw_scan_count,
     clickstream_profile,
@@ -151,7 +157,11 @@ JOBS = (
     scheduled_run_resume,
     customers_seed_job,
     clickstream_seed_job,
+    run_schedule_gaps,
+    versioned_refresh_job,
+    event_table_compaction_job,
     # Streams
+    clickstream_broker_to_features_job,
     stream_customer_summary,
     stream_user_features,
     stream_churn_scores,
