@@ -22,24 +22,35 @@ FIRST_SOLVE = np.geomspace(20, 2000, 24)
 LATER_SOLVES = np.geomspace(100, 2000, 8)
 UPDATES_PER_ROUND = 30
 ROUNDED_PER_SOLVE = 0.6
+RETRIES = 6
+NEGLIGIBLE_WASTE = 1e-4
 
 
 def plan_sequences(demand: np.ndarray) -> Counter[Configuration]:
     """How many sequences of each configuration hold exactly `demand[n]` pieces of every length n from 1.
 
+    The program is solved and partly rounded, and then solved again for the pieces that are left. Each rounding is
+    judged by completing it with those pieces; one that would waste sequences is taken back and the solving goes on.
     The capacity is the last index of `demand`. The same demand always gives the same plan.
     """
     capacity, lengths = len(demand) - 1, np.arange(len(demand))
     plan: Counter[Configuration] = Counter({(capacity,): int(demand[capacity])})
     left = np.where(lengths < capacity, demand, 0)
     prices, sharpness, random = lengths / capacity, FIRST_SOLVE, np.random.default_rng(0)
-    while left @ lengths > 2 * capacity:
+    fewest_possible, to_match = -(-(demand @ lengths) // capacity), _best_fit(+plan, left).total()
+    completed, retries = [], RETRIES
+    while left.any():
         weights, prices = solve_relaxation(left, prices, sharpness, random)
-        rounded, left = _round(weights, left)
-        if not rounded:
+        rounded, rest = _round(weights, left)
+        completed.append(_best_fit(plan + rounded, rest))
+        sequences, sharpness = completed[-1].total(), LATER_SOLVES
+        if not rounded or sequences <= (1 + NEGLIGIBLE_WASTE) * fewest_possible:
             break
-        plan, sharpness = plan + rounded, LATER_SOLVES
-    return _best_fit(+plan, left)
+        if retries and sequences > (1 + NEGLIGIBLE_WASTE) * to_match:
+            retries -= 1
+        else:
+            plan, left, to_match = plan + rounded, rest, min(to_match, sequences)
+    return min(completed, key=Counter.total, default=+plan)
 
 
 def solve_relaxation(

@@ -90,6 +90,15 @@ def test_the_plan_is_near_the_optimum_where_greedy_packing_wastes_a_fifth(copies
     assert planned_sequences(demand) <= 1.001 * (1.5 * copies) + 1
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_short_pieces_are_kept_for_the_long_ones_that_need_them(seed):
+    lengths, rooms = np.random.default_rng(seed).integers(1, 257, 600), []
+    for length in sorted(lengths, reverse=True):
+        room = min((room for room in rooms if room >= length), default=256)
+        rooms = [*(Counter(rooms) - Counter([room])).elements(), room - length]
+    assert planned_sequences(np.bincount(lengths, minlength=257)) <= len(rooms) + 1
+
+
 @pytest.mark.parametrize("seed", range(12))
 def test_any_demand_is_placed_exactly(seed):
     random = np.random.default_rng(seed)
