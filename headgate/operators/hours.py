@@ -38,8 +38,9 @@ class Period:
     def end(self) -> datetime:
         return self.start + self.hours * HOUR
 
-    def starts(self) -> list[datetime]:
-        return [self.start + index * HOUR for index in range(self.hours)]
+    @property
+    def last_start(self) -> datetime:
+        return self.end - HOUR
 
     def contains(self, time: Column) -> Column:
         return (time >= instant(self.start)) & (time < instant(self.end))

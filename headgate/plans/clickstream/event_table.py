@@ -5,6 +5,7 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headgate.functions.timestamps import instant
 from headgate.operators.events import date_versions, event_date, one_per_event_id, validate_days
 from headgate.operators.keys import join_on
 from headgate.operators.quality import MAX_NULL_RATE, MIN_ROWS, Gate
@@ -75,14 +76,15 @@ def clickstream_daily_validation(
 ) -> DataFrame:
     """Write one verdict per event date on its row count and its share of events without a user.
 
-    With `since`, only the dates from then on are judged again; the others keep their stored verdicts.
+    With `since`, only the dates from then on and the events without a time are judged again.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    events = read_since(spark, source, "clickstream_raw", "event_timestamp", since and datetime.combine(since, time()))
+    events, at = read_table(spark, source, "clickstream_raw"), F.col("event_timestamp")
+    if since:
+        events = events.where(at.isNull() | (at >= instant(datetime.combine(since, time()))))
     verdicts = validate_days(events, Gate(min_rows, max_null_rate))
     if since and warehouse.table(DAY_VERDICTS).exists():
-        not_judged = F.col("event_date").isNull() | (F.col("event_date") < since)
-        verdicts = verdicts.unionByName(warehouse.read(DAY_VERDICTS).where(not_judged))
+        verdicts = verdicts.unionByName(warehouse.read(DAY_VERDICTS).where(F.col("event_date") < since))
     return warehouse.publish(DAY_VERDICTS, verdicts)
 
 

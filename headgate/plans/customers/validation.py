@@ -134,8 +134,8 @@ def hourly_validation(
     published = warehouse.table("customer_hours_published", partition_by="landing_hour")
     held = warehouse.table("customer_hours_held", partition_by="landing_hour")
     draft = published.stage(landings.join(passing, "landing_hour", "left_semi"))
-    held.replace_partitions(landings.join(passing, "landing_hour", "left_anti"), period.starts())
-    published.replace_partitions(draft, period.starts())
+    held.replace_partitions(landings.join(passing, "landing_hour", "left_anti"), period.start, period.last_start)
+    published.replace_partitions(draft, period.start, period.last_start)
 
     written = draft.rows.groupBy("landing_hour").agg(F.count("*").alias("published_rows"))
     verdicts = warehouse.table("customer_hour_verdicts", key=["landing_hour"])

@@ -30,7 +30,7 @@ def user_features_backfill(
     snapshots = feature_snapshots(read_table(spark, source, "clickstream_raw"), first_run, days)
     table = (warehouse or Warehouse.scratch(spark)).table("clickstream_feature_snapshots", partition_by="run_day")
     draft = table.stage(snapshots.withColumn("run_day", F.col("as_of").cast("date")))
-    table.replace_partitions(draft, [(first_run + day * DAY).date() for day in range(days)])
+    table.replace_partitions(draft, first_run.date(), last_run.date())
     return draft.rows.drop("run_day")
 
 

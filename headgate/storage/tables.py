@@ -12,6 +12,7 @@ No load rewrites stored rows. Merging the files of many loads is a job of its ow
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 from typing import Any
 from uuid import uuid4
 
@@ -151,10 +152,11 @@ class Table:
         if self._is_new(load):
             self._commit(self._draft(rows), (), load, notes)
 
-    def replace_partitions(self, rows: DataFrame | Draft, values: Iterable[Any]) -> None:
-        """Replace the partitions in `rows` and those with these `values`, which may thereby become empty."""
+    def replace_partitions(self, rows: DataFrame | Draft, first: date, last: date) -> None:
+        """Replace the partitions in `rows`, and those of the days or hours from `first` to `last` even if empty."""
         draft = self._draft(rows)
-        replaced = {str(value) for value in values} | set(map(partition_value, draft.folders))
+        replaced = {value for value in map(partition_value, draft.base.folders) if str(first) <= value <= str(last)}
+        replaced.update(map(partition_value, draft.folders))
         self._commit(draft, [name for name in draft.base.folders if partition_value(name) not in replaced])
 
     def replace_folders(self, draft: Draft, folders: Iterable[str]) -> None:

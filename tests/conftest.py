@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from headgate.session import build_session
 from headgate.storage.warehouse import Warehouse
@@ -56,6 +57,30 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plans of all that the test writes, which is where a job with a warehouse does its work."""
+    plans = []
+
+    def recorded(write):
+        def record_and_write(writer, *arguments, **options):
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+            return write(writer, *arguments, **options)
+
+        return record_and_write
+
+    for name in ("parquet", "saveAsTable"):
+        monkeypatch.setattr(DataFrameWriter, name, recorded(getattr(DataFrameWriter, name)))
+    return plans
+
+
+@pytest.fixture
+def two_partitions(spark):
+    """For tests that run a job many times, where most time goes to the files of state stores and buckets."""
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 @pytest.fixture
 def as_on_a_cluster(spark):
     """Small inputs take the paths of large ones: many partitions, and no broadcast that is not asked for."""

@@ -5,6 +5,8 @@ from datetime import date, datetime
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pytest
+
 from headgate import jobs
 from headgate.cli import main
 from headgate.equivalent_sql import equivalent_sql
@@ -22,6 +24,8 @@ from tests.support import (
     run_with_a_stop_after_every_commit,
 )
 
+pytestmark = pytest.mark.usefixtures("two_partitions")
+
 START = datetime(2024, 2, 3, 6)
 
 

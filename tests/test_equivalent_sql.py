@@ -1,5 +1,7 @@
 """Every job that has equivalent SQL returns the same rows as that SQL."""
 
+import re
+
 import pytest
 
 from headgate.equivalent_sql import equivalent_sql
@@ -13,8 +15,9 @@ def test_on_sample_tables(spark, sample_source, job):
     assert_matches_sql(job(spark, sample_source), job, sample_source)
 
 
-def test_on_awkward_tables(spark, awkward_source, as_on_a_cluster, job):
+def test_on_awkward_tables(spark, awkward_source, as_on_a_cluster, written_plans, job):
     assert_matches_sql(job(spark, awkward_source), job, awkward_source)
+    assert not re.search(r"Cartesian|NestedLoop|EvalPython|InPandas|InArrow", "".join(written_plans))
 
 
 def test_on_empty_tables(spark, empty_source, job):

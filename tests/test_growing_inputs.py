@@ -18,6 +18,8 @@ from headgate.storage.warehouse import Warehouse
 from tests.awkward_tables import awkward_tables
 from tests.support import Stopped, StreamStopped, assert_matches_sql, assert_same_rows, rows_of
 
+pytestmark = pytest.mark.usefixtures("two_partitions")
+
 STREAMS = {
     jobs.clickstream_stream_ingest: "stream_records",
     jobs.stream_customer_summary: "customer_landings",

@@ -134,7 +134,7 @@ def test_only_recent_days_are_judged_again(spark, make_source, warehouse):
     jobs.clickstream_daily_validation(spark, make_source(clickstream_raw=events), warehouse=warehouse)
     source = make_source(clickstream_raw=events * 2)
     verdicts = jobs.clickstream_daily_validation(spark, source, warehouse=warehouse, since=date(2024, 2, 2))
-    assert [row[:2] for row in rows_of(verdicts)] == [(None, 1), (date(2024, 2, 1), 1), (date(2024, 2, 2), 2)]
+    assert [row[:2] for row in rows_of(verdicts)] == [(None, 2), (date(2024, 2, 1), 1), (date(2024, 2, 2), 2)]
 
 
 def test_date_versions_change_only_with_content(spark, make_source, warehouse):

@@ -66,6 +66,12 @@ def test_the_end_of_the_horizon_reaches_the_scan(spark, awkward_source, plan_of)
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(event_timestamp", plan)
 
 
+def test_features_at_purchase_scan_the_events_three_times(spark, awkward_source, written_plans):
+    result = jobs.user_features_at_purchase(spark, awkward_source)
+    assert len(re.findall(r"FileScan parquet \[[^\]]*event_timestamp", "".join(written_plans))) == 3
+    assert not any("clickstream_raw" in file for file in result.inputFiles())
+
+
 def test_stored_state_is_never_shuffled_even_without_broadcasts(spark, warehouse, plan_of, as_on_a_cluster):
     def shuffled_scans(rows):
         """For each scan of stored files, whether an exchange lies above it."""

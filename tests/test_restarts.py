@@ -9,6 +9,8 @@ from headgate.storage.warehouse import Warehouse
 from headgate.streaming.ingest import EventIngest
 from tests.support import assert_matches_sql, query, rows_of, run_with_a_stop_after_every_commit
 
+pytestmark = pytest.mark.usefixtures("two_partitions")
+
 
 def run_with_stops(job, spark, source, root, **options):
     """Run a job to its end through all stops, each time as a new process would, and check its result."""

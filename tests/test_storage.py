@@ -131,10 +131,11 @@ def test_appended_and_upserted_tables_can_be_read_through_the_catalog(spark, tmp
     assert rows_of(spark.sql("SELECT * FROM loaded.keyed")) == [("kept", 1), (None, 2)]
 
     hours, columns = warehouse.table("hours", partition_by="hour"), "hour timestamp_ntz, value bigint"
-    skipped_by_daylight_saving = datetime(2024, 3, 10, 2)
-    hours.append(frame(spark, [(skipped_by_daylight_saving, 1), (None, 1)], columns))
-    hours.replace_partitions(frame(spark, [(skipped_by_daylight_saving, 2)], columns), [])
-    assert rows_of(spark.sql("SELECT * FROM loaded.hours")) == [(None, 1), (skipped_by_daylight_saving, 2)]
+    # The session's zone skips this hour for daylight saving.
+    hour = datetime(2024, 3, 10, 2)
+    hours.append(frame(spark, [(hour, 1), (None, 1)], columns))
+    hours.replace_partitions(frame(spark, [(hour, 2)], columns), hour, hour)
+    assert rows_of(spark.sql("SELECT * FROM loaded.hours")) == [(None, 1), (hour, 2)]
 
 
 def test_only_the_named_partitions_are_replaced(spark, warehouse):
@@ -142,7 +143,7 @@ def test_only_the_named_partitions_are_replaced(spark, warehouse):
     first, second, third = (datetime(2024, 3, 10, hour) for hour in (1, 2, 3))
     table = warehouse.table("hours", partition_by="hour")
     table.replace(frame(spark, [(first, 1), (second, 1), (third, 1), (None, 1)], columns))
-    table.replace_partitions(frame(spark, [(third, 2)], columns), [second, third])
+    table.replace_partitions(frame(spark, [(third, 2)], columns), second, third)
     assert rows_of(table.read()) == [(None, 1), (first, 1), (third, 2)]
 
 
