@@ -39,6 +39,8 @@ _ROLE_WORDS = {
 }
 _ROLE_OF = {word: role for role, words in _ROLE_WORDS.items() for word in words.split()}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Class names such as `has-sidebar` or `tag-social` tell what stands beside an element or what it is about.
+_DESCRIBING_NAME = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Far beyond the last code point, and too long for `int`.
 _ABSURD_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
@@ -81,7 +83,7 @@ def _role(tag: str, attributes: list[tuple[str, str | None]]) -> str | None:
         if name == "hidden" or (name == "style" and _HIDING_STYLE.search(value or "")):
             return "hidden"
         if name in ("class", "id", "role", "itemprop") and tag in BLOCK_TAGS:
-            names += _NAME_WORD.findall(value or "")
+            names += _NAME_WORD.findall(_DESCRIBING_NAME.sub("", value or ""))
     if not names:
         return _ROLE_OF.get(tag)
     roles = {_ROLE_OF.get(name.lower()) for name in [tag, *names]}
@@ -113,6 +115,9 @@ class _BlockParser(HTMLParser):
         if is_block:
             self._elements += 1
             block_tag, path = tag, (self._elements, *path[:7])
+        if tag == "main":
+            # The page's own word for its main content outweighs the names of the wrappers around it.
+            roles &= {"hidden"}
         if role := _role(tag, attributes):
             roles, nearest_role = roles | {role}, role
         if is_block or tag == "a" or tag in UNSHOWN_TAGS:

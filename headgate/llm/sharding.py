@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from headgate.functions.text import quoted
 from headgate.llm.literals import integer_array
 from headgate.storage.scratch import materialize
 
@@ -50,7 +51,7 @@ def assign_shards(rows: DataFrame, key: Column, size: Column, shards: int, toler
     ranges = _refined_histogram(materialize(rows.select(key, size.alias("size"))), shards, tolerance, tasks)
     lows, shard_of, first_slot = zip(*_cells(ranges, shards, tasks), strict=True)
 
-    keyed = rows.select(key, F.struct(*[rows[f"`{name}`"] for name in rows.drop("shard", "slot").columns]).alias("row"))
+    keyed = rows.select(key, F.struct(*map(quoted, rows.drop("shard", "slot").columns)).alias("row"))
     in_cell = F.row_number().over(Window.partitionBy("cell").orderBy("key", F.xxhash64(F.to_json("row"))))
     return keyed.withColumn("cell", _last_at_most(lows, F.col("key"))).select(
         "row.*",

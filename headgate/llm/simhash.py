@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headgate.llm.batches import count_bits, map_texts, ranges, running_total
+from headgate.llm.batches import count_bits, map_texts, ranges
 from headgate.llm.stars import contract_to_stars
 from headgate.llm.words import NON_SPACE, Words
 from headgate.operators.frames import union_all

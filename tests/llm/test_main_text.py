@@ -25,6 +25,8 @@ LAYOUTS = [
         </div><div class="comment">{REMARK}</div><div id="footer">Harbour Press</div></form>""",
     f"<table><tr><td>{MENU}<td>{STORY}<tr><td>&copy; 2021 Harbour Press. All rights reserved.</table>",
     f"<div>{MENU}</div><div>{STORY}</div><form><p>Write to us<input><button>Send</button></form><div>{MENU}</div>",
+    f'<div class="has-sidebar"><article class="post tag-social">{STORY}</article><aside>{REMARK}</aside></div>',
+    f'<div class="content-sidebar-wrap"><main>{STORY}</main><div>{REMARK}</div></div>',
     STORY,
 ]
 
