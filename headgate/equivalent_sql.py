@@ -6,10 +6,10 @@ for DuckDB, for clarity rather than scale, and the tests compare the two.
 
 import inspect
 from collections.abc import Callable
-from importlib.resources import files
+from pathlib import Path
 
 
 def equivalent_sql(job: Callable) -> str | None:
     """The job's SQL over views named after the input tables, or None if it has none."""
-    statement = files(inspect.getmodule(job).__package__) / f"{job.__name__}.sql"
+    statement = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

@@ -4,7 +4,6 @@ import inspect
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from headgate import jobs
 from headgate.ml.examples import labelled_examples
