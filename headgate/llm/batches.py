@@ -37,6 +37,7 @@ def map_texts(
         for texts in batches:
             results = [pa.array(compute(texts[rows]), arrow_type) for rows in slices(texts, slice_bytes)]
             yield pa.chunked_array(results, arrow_type).combine_chunks()
+        _release_memory()
 
     return F.arrow_udf(over_texts, spark_type)(as_text(text))
 
@@ -69,6 +70,13 @@ def summed(tables: Iterable[pa.Table], keys: Sequence[str], max_rows: int = 2_00
             held, rows = [], 0
     if held:
         yield from add_up(held)
+        held.clear()
+    _release_memory()
+
+
+def _release_memory() -> None:
+    """Spark keeps a worker for later tasks, and Arrow's allocator would keep all that it ever had meanwhile."""
+    pa.default_memory_pool().release_unused()
 
 
 def running_total(counts: np.ndarray) -> np.ndarray:
