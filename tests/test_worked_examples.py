@@ -157,3 +157,11 @@ def test_churn_training_set(spark, make_source):
         ("leaves", 1, 0, 0, 1, 0, 1, MONDAY, MONDAY, 1),
         ("stays", 1, 0, 1, 0, 0, 1, CUTOFF, CUTOFF, 0),
     ]
+
+
+def test_feature_label_statistics(spark, make_source):
+    events = [event("a", CUTOFF - DAY), event("b", CUTOFF - 3 * DAY), event("c", CUTOFF - DAY), event("c", RUN_TIME)]
+    rows = jobs.feature_label_statistics(spark, make_source(clickstream_raw=events)).collect()
+    statistics = {row.feature: row[1:] for row in rows}
+    assert statistics["idle_days"] == (2, 1, 2.0, 1.0, 0.75)
+    assert statistics["clicks"] == (2, 1, 1.0, 1.0, 0.5)
