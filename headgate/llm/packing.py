@@ -5,43 +5,20 @@ of both depends on the capacity and not on the corpus.
 """
 
 from collections import Counter
-from functools import partial
-from itertools import chain, groupby
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from headgate.llm.batches import map_texts, running_total
+from headgate.llm.batches import running_total
 from headgate.llm.literals import integer_array
 from headgate.llm.packing_plan import Configuration, plan_sequences
-from headgate.llm.vocabularies import vocabulary_file
-from headgate.llm.words import NON_SPACE_CASED, SPACE, Words, concatenated
+from headgate.llm.tokens import ID_TYPE, TOKENIZER, token_ids
 from headgate.storage.scratch import materialize
 
 CAPACITY = 2048
-TOKENIZER = "word_bpe_49k.json"
-ID_TYPE = np.dtype("<u4")
-# The words whose ids one worker remembers, at about 40 bytes each.
-REMEMBERED_WORDS = 500_000
-
-
-def token_ids(spark: SparkSession, text: Column | str, tokenizer_file: str = TOKENIZER) -> Column:
-    """The ids of a text, without special tokens added, as little-endian 32-bit numbers. Null is the empty text.
-
-    If the tokenizer discards white space, a text's ids are those of its words, and each distinct word is encoded once.
-    """
-    tokenizer = Tokenizer.from_file(str(vocabulary_file(tokenizer_file)))
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    # A worker loads a broadcast once, so the words that it remembers there serve all of its tasks.
-    shared = spark.sparkContext.broadcast((tokenizer, [pa.array([], pa.string()), pa.array([], pa.binary())]))
-    if _encodes_word_by_word(tokenizer):
-        return map_texts(text, "binary", lambda: partial(_encode_by_word, *shared.value), slice_bytes=4 << 20)
-    return map_texts(text, "binary", lambda: partial(_encode_whole, shared.value[0]))
 
 
 def cut_into_pieces(
@@ -138,49 +115,3 @@ def _slots(spark: SparkSession, plan: Counter[Configuration]) -> DataFrame:
         sequence += copies
     names = ["run_length", "first_rank", "sequences", "per_sequence", "first_sequence", "first_offset"]
     return spark.createDataFrame(pa.table(list(np.array(runs, np.int64).reshape(-1, len(names)).T), names))
-
-
-def _encodes_word_by_word(tokenizer: Tokenizer) -> bool:
-    """Whether it drops white space and parts words from their punctuation, judged by every kind of boundary."""
-    text = "It's a  Test,\n12\t3\r\né ! ? end."
-    words = _detached(pa.array([text]))[0].as_py().split()
-    whole, *by_word = (tokenizer.encode(part, add_special_tokens=False).ids for part in [text, *words])
-    return tokenizer.pre_tokenizer is not None and whole == list(chain(*by_word))
-
-
-def _detached(texts: pa.Array) -> pa.Array:
-    """A space before each full stop or comma that follows a-z, so that these make no further distinct words."""
-    raw, before = np.frombuffer(concatenated(texts), np.uint8), running_total(pc.binary_length(texts).to_numpy())
-    marks = np.flatnonzero((raw == ord(".")) | (raw == ord(",")))
-    marks = marks[(raw[marks - 1] >= ord("a")) & (raw[marks - 1] <= ord("z"))]
-    buffers = (before + np.searchsorted(marks, before)).astype(np.int32), np.insert(raw, marks, SPACE)
-    return pa.Array.from_buffers(pa.string(), len(texts), [None, *map(pa.py_buffer, buffers)])
-
-
-def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> list[bytes]:
-    encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-    return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-
-
-def _encode_by_word(tokenizer: Tokenizer, remembered: list[pa.Array], texts: pa.Array) -> pa.Array:
-    """`remembered` holds distinct words and their ids. They are numbered first, so the new words come last."""
-    known_words, known_ids = remembered
-    words = Words.of(_detached(texts.cast(pa.string())), NON_SPACE_CASED)
-    coded = pa.concat_arrays([known_words, words.to_arrow()]).dictionary_encode()
-    new = (coded.dictionary[at : at + 512] for at in range(len(known_words), len(coded.dictionary), 512))
-    ids = pa.concat_arrays([known_ids, *(_encode_each(tokenizer, some) for some in new)])
-    remembered[:] = coded.dictionary[:REMEMBERED_WORDS], ids[:REMEMBERED_WORDS]
-    _, offsets, data = ids.take(coded.indices[len(known_words) :]).buffers()
-    return _binaries(np.frombuffer(offsets, np.int32)[words.first], data)
-
-
-def _encode_each(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
-    """The ids of words that end in a space, from one call to the tokenizer."""
-    encoding = tokenizer.encode(concatenated(words).decode(), add_special_tokens=False)
-    token_starts = [start for start, _ in encoding.offsets]
-    first_tokens = np.searchsorted(token_starts, running_total(pc.utf8_length(words).to_numpy()))
-    return _binaries(first_tokens * ID_TYPE.itemsize, pa.py_buffer(np.array(encoding.ids, ID_TYPE)))
-
-
-def _binaries(offsets: np.ndarray, data: pa.Buffer) -> pa.Array:
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), data])

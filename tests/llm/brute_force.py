@@ -5,6 +5,9 @@ from collections.abc import Iterable, Sequence
 
 import numpy as np
 import xxhash
+from tokenizers import Tokenizer
+
+from headgate.llm.vocabularies import vocabulary_file
 
 _A_TO_Z = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
 
@@ -86,3 +89,12 @@ def maximal_segments(scores: Sequence[float], offset: int = 0) -> list[tuple[int
         return []
     before, after = maximal_segments(scores[:first], offset), maximal_segments(scores[end:], offset + end)
     return [*before, (offset + first, offset + end, score), *after]
+
+
+def token_ids(texts, name="word_bpe_49k.json"):
+    tokenizer = Tokenizer.from_file(str(vocabulary_file(name)))
+    return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+
+
+def id_bytes(ids):
+    return np.array(ids, "<u4").tobytes()

@@ -3,30 +3,20 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer
 
-from headgate.llm.packing import assemble_sequences, cut_into_pieces, place_pieces, token_ids
+from headgate.llm.packing import assemble_sequences, cut_into_pieces, place_pieces
 from headgate.llm.packing_plan import plan_sequences
 from headgate.llm.queries import best_fit_packing, packing_report
-from headgate.llm.vocabularies import vocabulary_file
+from tests.llm.brute_force import id_bytes, token_ids
 from tests.llm.corpus import applied, odd_documents, stored, table
 from tests.support import ordered, rows_of
 
 
-def encoded(texts, name="word_bpe_49k.json"):
-    tokenizer = Tokenizer.from_file(str(vocabulary_file(name)))
-    return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
-
-
-def as_bytes(ids):
-    return np.array(ids, "<u4").tobytes()
-
-
 def expected_pieces(documents, capacity):
-    for (doc_id, _), ids in zip(documents, encoded(text for _, text in documents), strict=True):
+    for (doc_id, _), ids in zip(documents, token_ids(text for _, text in documents), strict=True):
         ids.append(0)
         for piece, start in enumerate(range(0, len(ids), capacity)):
-            yield doc_id, piece, start, len(ids[start : start + capacity]), as_bytes(ids[start : start + capacity])
+            yield doc_id, piece, start, len(ids[start : start + capacity]), id_bytes(ids[start : start + capacity])
 
 
 def sequences_without_gaps(placed, capacity):
@@ -55,12 +45,6 @@ def test_sample_is_cut_exactly_and_packed_almost_without_waste(spark, sample_sou
     assert sequences_without_gaps(placed, 2048) <= sum(piece[3] for piece in pieces) / 2048 + 2
 
 
-@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_ids_equal_those_of_the_whole_text(spark, name):
-    texts = [text for _, text in odd_documents() if len(text or "") < 1000] + ["a\x0bb\x1cc\x85d ́e ' s 'll"]
-    assert applied(spark, token_ids(spark, "text", name), texts) == list(map(as_bytes, encoded(texts, name)))
-
-
 def test_odd_rows_come_back_from_their_sequences(odd_frame, as_on_a_cluster):
     placed = place_pieces(cut_into_pieces(odd_frame, capacity=128), 128)
     sequences_without_gaps(placed, 128)
