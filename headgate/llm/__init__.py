@@ -11,7 +11,8 @@
     packing           token sequences of a fixed length, by a configuration linear program
     sharding          shards of equal bytes, by histogram sort
 
-`queries` applies each of them to the tables of a source. Nothing else in the library imports this package.
+`queries` applies each of them to the tables of a source, and `python -m headgate.llm` writes those reports. Nothing
+else in the library imports this package.
 """
 
 from pyspark import cloudpickle
