@@ -19,6 +19,7 @@ from pyspark.sql import SparkSession
 from headgate.jobs import JOBS
 from headgate.operators.quality import CheckFailed, Rule
 from headgate.plans.operations.compaction import compact
+from headgate.plans.operations.refresh import refresh
 from headgate.session import build_session
 from headgate.storage.warehouse import Warehouse
 
@@ -80,7 +81,7 @@ _READERS = {
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="headgate", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in (*JOBS, compact):
+    for job in (*JOBS, compact, refresh):
         description = inspect.getdoc(job)
         _add_options(commands.add_parser(job.__name__, help=description.splitlines()[0], description=description), job)
     return parser

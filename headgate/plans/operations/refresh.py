@@ -9,9 +9,9 @@ from headgate.functions.fingerprints import content_version
 from headgate.operators.customers import gate_totals, status_counts, status_report
 from headgate.operators.features import build_features
 from headgate.operators.frames import literal_frame, union_all
-from headgate.operators.quality import MAX_NULL_RATE, MIN_ROWS, PASSED, Gate
+from headgate.operators.quality import MAX_NULL_RATE, MIN_ROWS, PASSED, CheckFailed, Gate
 from headgate.plans.customers.report import REPORT
-from headgate.plans.customers.validation import decide_gate
+from headgate.plans.customers.validation import GATE_VERDICT, decide_gate
 from headgate.plans.features.table import FEATURE_TABLE
 from headgate.sources.schemas import CUSTOMER_COLUMNS
 from headgate.sources.tables import read_all_events, read_base, read_table
@@ -36,12 +36,33 @@ def refresh_tables(warehouse: Warehouse, run_no: int, customers: DataFrame, even
         return status_report(counts, F.lit(verdict.row_count)) if verdict.validation == PASSED else None
 
     outcomes = [
-        _refresh(warehouse, run_no, REPORT, customers, report),
-        _refresh(warehouse, run_no, FEATURE_TABLE, events, lambda: build_features(events)),
+        _refresh_table(warehouse, run_no, REPORT, customers, report),
+        _refresh_table(warehouse, run_no, FEATURE_TABLE, events, lambda: build_features(events)),
     ]
     return literal_frame(warehouse.spark, outcomes, _OUTCOME)
 
 
+def refresh(
+    spark: SparkSession,
+    source: str,
+    *,
+    warehouse: Warehouse,
+    run_no: int,
+    min_rows: int = MIN_ROWS,
+    max_null_rate: float = MAX_NULL_RATE,
+    strict: bool = False,
+) -> DataFrame:
+    """Rebuild the report and the features from the raw tables as they stand, each only if its input has changed.
+
+    This is the run to schedule. A blocked report does not hold up the features; with `strict` it then fails the run.
+    """
+    customers, events = (read_table(spark, source, name) for name in ("customers_raw", "clickstream_raw"))
+    outcomes = refresh_tables(warehouse, run_no, customers, events, Gate(min_rows, max_null_rate))
+    if strict and not outcomes.where("action = 'blocked'").isEmpty():
+        raise CheckFailed(warehouse.read(GATE_VERDICT).first().message)
+    return outcomes
+
+
 def versioned_refresh_job(
     spark: SparkSession,
     source: str,
@@ -53,6 +74,7 @@ def versioned_refresh_job(
     """Refresh the report and the features three times: on the raw tables, with the arrivals, and with the landings.
 
     Returns per run and table whether it was published, skipped or blocked, and the versions of what is then readable.
+    The first two runs publish past states of the input, so keep live tables current with `refresh` instead.
     """
     warehouse, gate = warehouse or Warehouse.scratch(spark), Gate(min_rows, max_null_rate)
     customers, events = (read_base(spark, source, name) for name in ("customers_raw", "clickstream_raw"))
@@ -62,7 +84,7 @@ def versioned_refresh_job(
     return union_all([refresh_tables(warehouse, number, *tables, gate) for number, tables in enumerate(inputs, 1)])
 
 
-def _refresh(
+def _refresh_table(
     warehouse: Warehouse, run_no: int, name: str, rows: DataFrame, build: Callable[[], DataFrame | None]
 ) -> tuple:
     input_rows, input_version = rows.agg(F.count("*"), content_version(rows.schema)).first()

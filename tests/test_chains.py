@@ -122,6 +122,21 @@ def test_a_changed_value_or_another_publisher_prevents_skipping(spark, empty_sou
     assert action("/a", "/c") == "published"
 
 
+def test_scheduled_refreshes_rebuild_only_what_has_grown(spark, growing_source, warehouse, capsys):
+    def run(number, **grown):
+        places = ["--source", growing_source.add(**grown), "--warehouse", warehouse.root]
+        status = main(["refresh", *places, "--run-no", str(number), "--min-rows", "2"])
+        tables = map(warehouse.table, ("customer_summary_latest", "clickstream_features"))
+        return status, *(table.version().notes.get("built_in_run") for table in tables)
+
+    customer, event = ("c", "n", "n@example.com", "active", START), ("e", "u", "click", "/", START)
+    assert run(1, customers_raw=[customer], clickstream_raw=[event]) == (1, None, 1)
+    assert "Row count 1 is below minimum threshold of 2" in capsys.readouterr().err
+    assert run(2, customers_raw=[customer]) == (0, 2, 1)
+    assert run(3, clickstream_raw=[event]) == (0, 2, 3)
+    assert warehouse.read("clickstream_features").first().total_events == 2
+
+
 def test_compaction_merges_only_crowded_dates_and_can_be_rerun(spark, make_source, warehouse):
     def event(user, time):
         return "e", user, "click", "/", time
