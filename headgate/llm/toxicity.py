@@ -36,7 +36,7 @@ PRIOR_TEXTS = 1.0
 # A marker needs these log-odds, and this log-likelihood ratio against being equally common in both classes.
 MIN_LOG_ODDS = 3.0
 MIN_LIKELIHOOD_RATIO = 7.0
-# A marker makes up this share of the toxic terms, so there are never more markers than its inverse.
+# A marker makes up this share of the toxic terms, so its inverse bounds the marker words, and the marker stems too.
 MIN_TOXIC_SHARE = 1e-6
 
 _SEGMENTS = "n_words long, segments array<struct<start: long, end: long, score: double>>"
@@ -158,23 +158,23 @@ def _min_hashes(texts: pa.Array) -> list[list[int]]:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per fold and term, the toxic and the clean texts that hold it. Repeating a word in one text adds nothing."""
+    """Per fold and word, the toxic and the clean texts that hold it. Repeating a word in one text adds nothing.
+
+    A stem gets the sum of its words. Counted once per text, many inflections would weigh no more than a stray one.
+    """
 
     def counts() -> Iterator[pa.Table]:
         for part in (batch[rows] for batch in batches for rows in slices(batch["text"], 4 << 20)):
             words = Words.of(folded(part["text"]), ALPHANUMERIC)
             coded = words.to_arrow().dictionary_encode()
-            stems = _stems(coded.dictionary).dictionary_encode().take(coded.indices)
-            rows = np.repeat(np.arange(len(part)), words.counts)
-            for terms in coded, stems:
-                pairs = pa.table({"row": rows, "code": terms.indices}).drop_null()
-                row, code = pairs.group_by(["row", "code"], use_threads=False).aggregate([]).columns
-                held = pa.table({"code": code, "fold": part["fold"].take(row), "toxic": part["toxic"].take(row)})
-                per_term = held.group_by(["code", "fold"], use_threads=False)
-                sums = per_term.aggregate([("toxic", "sum"), ([], "count_all")])
-                clean = pc.subtract(sums["count_all"], sums["toxic_sum"])
-                columns = [terms.dictionary.take(sums["code"]), sums["fold"], sums["toxic_sum"], clean]
-                yield pa.table(columns, ["term", "fold", "toxic", "clean"])
+            pairs = pa.table({"row": np.repeat(np.arange(len(part)), words.counts), "code": coded.indices})
+            row, code = pairs.group_by(["row", "code"], use_threads=False).aggregate([]).columns
+            held = pa.table({"code": code, "fold": part["fold"].take(row), "toxic": part["toxic"].take(row)})
+            sums = held.group_by(["code", "fold"], use_threads=False).aggregate([("toxic", "sum"), ([], "count_all")])
+            figures = [sums["fold"], sums["toxic_sum"], pc.subtract(sums["count_all"], sums["toxic_sum"])]
+            whole = coded.dictionary.take(sums["code"])
+            for terms in whole, _stems(whole):
+                yield pa.table([terms, *figures], ["term", "fold", "toxic", "clean"]).drop_null()
 
     return summed(counts(), ["term", "fold"])
 

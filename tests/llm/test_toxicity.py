@@ -67,6 +67,16 @@ def test_words_of_one_much_copied_text_are_no_markers(spark, model):
     assert plain == with_rare_words and plain.probability < 0.1
 
 
+def test_a_stem_is_learned_although_clean_texts_hold_it_now_and_then(spark):
+    def inflecting(seed, forms):
+        return " ".join([prose(seed, 80), *(f"vrask{seed}x{form}" for form in range(forms))])
+
+    toxic = [(seed, inflecting(seed, 12), 1) for seed in range(40)]
+    clean = [(seed, inflecting(seed, int(seed % 5 == 0)), 0) for seed in range(40, 400)]
+    many, stray = applied(spark, fitted(spark, toxic + clean).assess("text"), [inflecting(500, 12), inflecting(501, 1)])
+    assert stray.probability < 0.1 and many.probability >= THRESHOLD
+
+
 def test_only_toxic_rows_are_removed(spark, model):
     toxic = [(seed, insulting(seed)) for seed in range(1000, 1020)]
     documents = table(spark, odd_documents() + toxic, DOCUMENT_COLUMNS)
