@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from headgate.functions.timestamps import HOUR, SECOND, elapsed, instant
+from headgate.functions.timestamps import EPOCH, HOUR, SECOND, elapsed, floor_to, instant
 from headgate.operators.keys import join_on
 
 
@@ -66,6 +66,30 @@ def run_starts(messages: DataFrame, chains: Mapping[str, Sequence[str]]) -> Data
     return in_chains.groupBy("tenant_id", "run_id", "chain").agg(F.min("recorded_at").alias("started_at"))
 
 
+def with_nearby_starts(schedules: DataFrame, hours: Column, starts: DataFrame) -> DataFrame:
+    """Each schedule with the `started_at` of its tenant's and chain's runs in and around `hours` from `first_due`.
+
+    A busy tenant has many schedules and many runs, so they are not all paired. No slot is shorter than an hour, which
+    lets the first and the last start of a clock hour stand for all of them. And each schedule cuts time into bins of
+    the power of two hours just above its own length, so it meets the starts of only one or two such bins.
+    """
+    owner = ["tenant_id", "chain"]
+
+    def hour_of(time: str) -> Column:
+        return F.call_function("div", floor_to(F.col(time), HOUR) - instant(EPOCH), F.lit(HOUR))
+
+    def bin_of(hour: Column) -> Column:
+        return F.call_function("shiftright", hour, F.col("scale"))
+
+    scaled, first = schedules.withColumn("scale", F.length(F.bin(hours))), hour_of("first_due")
+    binned = scaled.withColumn("bin", F.explode(F.sequence(bin_of(first), bin_of(first + hours))))
+    ends = F.array_distinct(F.array(F.min("started_at"), F.max("started_at"))).alias("ends")
+    hourly = starts.groupBy(*owner, hour_of("started_at").alias("hour")).agg(ends)
+    per_scale = join_on(hourly, scaled.select(*owner, "scale").distinct(), owner)
+    met = join_on(per_scale.withColumn("bin", bin_of(F.col("hour"))), binned, [*owner, "scale", "bin"])
+    return met.select(*schedules.columns, F.explode("ends").alias("started_at"))
+
+
 def missed_runs(schedules: DataFrame, starts: DataFrame, until: datetime) -> DataFrame:
     """Per schedule, each longest stretch of slots in which no run of its tenant and chain started.
 
@@ -80,7 +104,7 @@ def missed_runs(schedules: DataFrame, starts: DataFrame, until: datetime) -> Dat
     ever_due = (period >= 1) & (first_due <= instant(until)) & (last_due.isNull() | (last_due >= first_due))
     due = schedules.where(ever_due).withColumn("slots", F.least(slot_of(instant(until)), slot_of(last_due) + 1))
     served = (
-        join_on(starts, due, ["tenant_id", "chain"])
+        with_nearby_starts(due, period * F.col("slots"), starts)
         .withColumn("slot", slot_of(F.col("started_at")))
         .where((F.col("started_at") >= first_due) & (F.col("slot") < F.col("slots")))
     )
