@@ -31,10 +31,10 @@ class Publication:
 
 def publish_features(warehouse: Warehouse, events: DataFrame) -> Publication:
     """Replace the feature table, and record its counts and data version as taken from the written files."""
-    written = warehouse.publish_versioned(FEATURE_TABLE, build_features(events))
-    users, total_events = written.agg(F.count("*"), F.coalesce(F.sum("total_events"), F.lit(0))).first()
-    version = warehouse.table(FEATURE_TABLE).version().number
-    publication = Publication(version, users, len(written.drop("user_id").columns), total_events)
+    total_events = F.coalesce(F.sum("total_events"), F.lit(0)).alias("total_events")
+    written = warehouse.publish_versioned(FEATURE_TABLE, build_features(events), total_events)
+    version, feature_count = warehouse.table(FEATURE_TABLE).version(), len(written.drop("user_id").columns)
+    publication = Publication(version.number, version.notes["row_count"], feature_count, version.notes["total_events"])
     warehouse.log.report("build_features", table=FEATURE_TABLE, **asdict(publication))
     return publication
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import cached_property
 from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headgate.functions.fingerprints import content_version
@@ -68,11 +68,11 @@ class Warehouse:
         if self.schema:
             self._point_catalog_at(name, self.table(name).locations()[0], self.read(name))
 
-    def publish_versioned(self, name: str, rows: DataFrame, **notes: Any) -> DataFrame:
-        """`publish`, with the `row_count` and `data_version` of the written files among the notes."""
+    def publish_versioned(self, name: str, rows: DataFrame, *totals: Column, **notes: Any) -> DataFrame:
+        """`publish`, noting also the `row_count`, `data_version` and any named `totals` of the written files."""
         draft = self.table(name).stage(rows)
-        row_count, data_version = draft.rows.agg(F.count("*"), content_version(rows.schema)).first()
-        return self.publish(name, draft, row_count=row_count, data_version=data_version, **notes)
+        figures = F.count("*").alias("row_count"), content_version(rows.schema).alias("data_version"), *totals
+        return self.publish(name, draft, **draft.rows.agg(*figures).first().asDict(), **notes)
 
     @cached_property
     def _catalog_schema(self) -> str:
